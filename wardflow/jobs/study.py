@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.plans import cohort as C
 from wardflow.plans import features as FT
 from wardflow.plans import outcome as O
+from wardflow.plans import preparation as P
+from wardflow.plans.imputation import fit_chained_imputer
+from wardflow.session import work_dir
+from wardflow.sources.csv import write_single_csv
 from wardflow.presets import AKI, AkiStudy
 from wardflow.sources.stage import publish_stage
 from wardflow.sources.tables import ClinicalTables
@@ -23,6 +27,8 @@ class Study:
         self.preset = preset
         self.t = ClinicalTables(spark, root)
         self._stages: dict[str, DataFrame] = {}
+        self.outputs: dict[str, str] = {}
+        self.fitted: dict[str, object] = {}
 
     def stage(self, name: str, build) -> DataFrame:
         if name not in self._stages:
@@ -48,9 +54,78 @@ class Study:
     @property
     def features(self) -> DataFrame:
         t, p = self.t, self.preset
-        return self.stage("aki_feature_table", lambda: FT.build_feature_table(
+        table = self.stage("aki_feature_table", lambda: FT.build_feature_table(
             self.labelled, t.patients, t.admissions, t.diagnoses_icd, t.labevents,
             t.chartevents, t.outputevents, p))
+        if "feature_csv" not in self.outputs:
+            self.outputs["feature_csv"] = write_single_csv(
+                table, work_dir(self.spark, "aki_feature_table_csv"), ["subject_id"])
+        return table
+
+    @property
+    def coded(self) -> DataFrame:
+        """The feature table with the text columns replaced by their codes."""
+        return self.stage("aki_coded_features", lambda: P.coded_table(self.features, self.preset))
+
+    @property
+    def sparse_report(self) -> DataFrame:
+        return self.stage("aki_sparse_report", lambda: P.sparse_feature_report(self.coded, self.preset))
+
+    @property
+    def kept(self) -> list:
+        if "kept" not in self.fitted:
+            dropped = {r["feature"] for r in self.sparse_report.filter("dropped").collect()}
+            self.fitted["kept"] = [c for c in self.preset.candidate_features if c not in dropped]
+        return self.fitted["kept"]
+
+    @property
+    def imputer(self):
+        if "imputer" not in self.fitted:
+            self.fitted["imputer"] = fit_chained_imputer(self.coded, self.kept)
+        return self.fitted["imputer"]
+
+    @property
+    def prepared(self) -> DataFrame:
+        """Ids, label and the kept features, complete (wide)."""
+        ids = list(self.preset.id_columns) + [self.preset.label]
+
+        def build():
+            return self.imputer.transform(self.coded, keep=ids)
+
+        table = self.stage("aki_prepared", build)
+        if "prepared_csv" not in self.outputs:
+            self.outputs["prepared_csv"] = write_single_csv(
+                table, work_dir(self.spark, "aki_prepared_csv"), ["subject_id"])
+        return table
+
+    @property
+    def split(self) -> DataFrame:
+        """stay_id, aki_outcome, part: the 70/30 stratified split."""
+        return self.stage("aki_split", lambda: P.stratified_split(
+            self.features.select("stay_id", self.preset.label), self.preset.label, "stay_id",
+            0.3, self.preset.seed))
+
+    @property
+    def folds(self) -> DataFrame:
+        return self.stage("aki_folds", lambda: P.stratified_folds(
+            self.split.filter("part = 'train'").select("stay_id", self.preset.label),
+            self.preset.label, "stay_id", 5, self.preset.seed))
+
+    @property
+    def model_features(self) -> list:
+        """Model inputs: the prepared features that carry any information."""
+        return [c for c in self.imputer.features]
+
+    @property
+    def model_input(self) -> DataFrame:
+        """Prepared rows, each feature standardised over all rows, with part."""
+        def build():
+            prep = self.prepared
+            feats = self.model_features
+            stats = P.fit_standardizer(prep, feats)
+            z = P.standardize_columns(prep, stats, keep=["stay_id", self.preset.label])
+            return z.join(self.split.select("stay_id", "part"), "stay_id")
+        return self.stage("aki_model_input", build)
 
 
 _STUDIES: dict[tuple, Study] = {}

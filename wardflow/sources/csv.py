@@ -18,6 +18,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: list | None = None) ->
     (out.coalesce(1).write.mode("overwrite")
         .option("header", True).option("nullValue", "").option("emptyValue", '""')
         .option("quoteAll", False).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
     return path
 
@@ -26,7 +27,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read a headed CSV by its header; with ``schema`` columns get those types
     (matched by name), else types are inferred. Empty fields read as NULL."""
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("nullValue", ""))
+              .option("multiLine", True).option("nullValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.option("enforceSchema", False).schema(schema).csv(path)
