@@ -290,3 +290,15 @@ JOIN admissions a ON a.hadm_id = c.hadm_id
 """)
 BUILD_FEATURE_TABLE_SQL = _q(_ALL, "SELECT * FROM features")
 FEATURE_TABLE_CTES = _ALL
+
+STREAM_LAB_RESULTS_SQL = "SELECT DISTINCT * FROM labevents"
+
+STREAM_COHORT_ENTRY_SQL = _q(_COHORT, """
+SELECT subject_id, hadm_id, stay_id, intime, outtime, admission_age FROM cohort
+""")
+
+STREAM_CREATININE_ALERTS_SQL = _q(_SCORED, """
+SELECT c.subject_id, c.stay_id, s.onset_time AS alert_time,
+       CAST(epoch_us(s.onset_time) - epoch_us(c.intime) AS DOUBLE) / 3600000000.0::DOUBLE AS hours_after_intime
+FROM cohort c JOIN summary s ON c.stay_id = s.stay_id WHERE s.aki = 1
+""")
