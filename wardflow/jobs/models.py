@@ -229,3 +229,33 @@ def replicate_paper_gbm(spark, root):
                                                             "specificity")}
     imp = _importances(s).filter(F.col("model") == "gbm_shallow")
     return imp.filter(F.col("rank") <= 15).select("rank", "feature", "importance")
+
+
+def tune_gbm_grid(spark, root):
+    """Five-fold grid search of gradient boosting over 192 settings; the best
+    setting is refitted on all training rows and its test AUC recorded."""
+    from wardflow.models.tuning import GRID, cross_validate_grid, grid_settings
+
+    s = study_for(spark, root)
+    train, test, feats, label = _parts(s)
+    folded = train.join(s.folds.select("stay_id", "fold"), "stay_id")
+    per_setting, _ = cross_validate_grid(folded, feats, label, "fold", GRID)
+    w = Window.orderBy(F.col("mean_auc").desc())
+    ranked = per_setting.withColumn("rank", F.rank().over(w).cast("int")).select(
+        F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), "learning_rate",
+        F.col("min_leaf").cast("int"), "mean_auc", "rank").persist()
+    # Refit the best setting (first in grid order on a tie) on all training rows.
+    best = {(r["n_trees"], r["max_depth"], r["learning_rate"], r["min_leaf"])
+            for r in ranked.filter("rank = 1").collect()}
+    order = [g for g in grid_settings(GRID)
+             if (g["n_trees"], g["max_depth"], g["learning_rate"], g["min_leaf"]) in best]
+    if order:
+        g = order[0]
+        model = fit_boosted(train, feats, label, [BoostParams(
+            n_trees=g["n_trees"], max_depth=g["max_depth"], learning_rate=g["learning_rate"],
+            gain="count", init="prior", min_rows_leaf=g["min_leaf"])])[0]
+        scored = score_frame(test, [model], ["stay_id", label], names=["score"])
+        auc = E.roc_auc(scored.withColumn("model", F.lit("tuned_gbm")).withColumnRenamed(
+            label, "outcome")).first()["auc"]
+        s.outputs["tuned_gbm"] = {"setting": g, "test_auc": auc}
+    return ranked
