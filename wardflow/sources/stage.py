@@ -14,7 +14,10 @@ from wardflow.session import checkpoint_root
 def publish_stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` reliably and register it as view ``name``."""
     checkpoint_root(df.sparkSession)
-    staged = df.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint otherwise recomputes the plan.
+    cached = df.persist()
+    staged = cached.checkpoint(eager=True)
+    cached.unpersist()
     staged.createOrReplaceTempView(name)
     return staged
 
