@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A side is broadcast only when its row count is known to be at most this.
 # Beyond it the join falls back to a shuffle join (with AQE skew handling).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
