@@ -42,6 +42,9 @@ CASES = [
     (jr.encode_categoricals, reports_sql.ENCODE_CATEGORICALS_SQL),
     (jr.drop_sparse_features, reports_sql.DROP_SPARSE_FEATURES_SQL),
     (jr.standardize_features, reports_sql.STANDARDIZE_FEATURES_SQL),
+    (jr.stratified_split, reports_sql.STRATIFIED_SPLIT_SQL),
+    (jr.stratified_folds, reports_sql.STRATIFIED_FOLDS_SQL),
+    (jr.dataset_shape, reports_sql.DATASET_SHAPE_SQL),
     (je.confusion_counts, evaluation_sql.CONFUSION_COUNTS_SQL),
     (je.classification_metrics, evaluation_sql.CLASSIFICATION_METRICS_SQL),
     (je.roc_curve_points, evaluation_sql.ROC_CURVE_POINTS_SQL),

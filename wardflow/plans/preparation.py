@@ -159,7 +159,7 @@ def stratified_split(df: DataFrame, label: str = "aki_outcome", key: str = "stay
     pos = class_positions(df, label, key, seed)
     test_n = F.create_map(*[x for c, (_, t) in sizes.items() for x in (F.lit(c), F.lit(t))])
     return pos.withColumn("part", F.when(F.col("_pos") < test_n[F.col(label)], "test")
-                          .otherwise("train")).drop("_pos")
+                          .otherwise("train")).select(*df.columns, "part")
 
 
 def stratified_folds(train: DataFrame, label: str = "aki_outcome", key: str = "stay_id",
@@ -173,4 +173,5 @@ def stratified_folds(train: DataFrame, label: str = "aki_outcome", key: str = "s
         acc += counts[c]
     pos = class_positions(train, label, key, f"{seed}:folds")
     first = F.create_map(*[x for c, s in start.items() for x in (F.lit(c), F.lit(s))])
-    return pos.withColumn("fold", ((first[F.col(label)] + F.col("_pos")) % k).cast("int")).drop("_pos")
+    return pos.withColumn("fold", ((first[F.col(label)] + F.col("_pos")) % k).cast("int")).select(
+        *train.columns, "fold")

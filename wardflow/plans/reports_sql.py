@@ -69,3 +69,47 @@ SELECT lf.stay_id, lf.feature,
        CASE WHEN lf.value IS NULL THEN NULL WHEN st.s = 0 THEN 0.0 ELSE (lf.value - st.m) / st.s END AS z
 FROM lf JOIN st ON lf.feature = st.feature
 """)
+
+# Split: per class, the first test-size stays in md5("42:<stay_id>") order go
+# to test; sizes follow the floor-and-largest-remainder rule on the train side.
+_SPLIT = FEATURE_TABLE_CTES + """
+cls AS (SELECT aki_outcome AS c, count(*) AS nc FROM features GROUP BY aki_outcome),
+tot AS (SELECT sum(nc) AS n, CAST(ceil(0.3 * sum(nc)) AS BIGINT) AS n_test FROM cls),
+fl AS (SELECT c, nc, (n - n_test) * nc / n AS ex, floor((n - n_test) * nc / n) AS fl_train,
+              n - n_test AS n_train FROM cls, tot),
+extra AS (SELECT c, CASE WHEN row_number() OVER (ORDER BY ex - fl_train DESC, c)
+                             <= (SELECT max(n_train) - sum(fl_train) FROM fl) THEN 1 ELSE 0 END AS add1
+          FROM fl),
+sizes AS (SELECT fl.c, fl.nc - (fl.fl_train + extra.add1) AS test_c
+          FROM fl JOIN extra ON fl.c = extra.c),
+pos AS (SELECT stay_id, aki_outcome,
+               row_number() OVER (PARTITION BY aki_outcome ORDER BY md5('42:' || stay_id), stay_id) - 1 AS p
+        FROM features),
+split AS (SELECT pos.stay_id, pos.aki_outcome,
+                 CASE WHEN pos.p < sizes.test_c THEN 'test' ELSE 'train' END AS part
+          FROM pos JOIN sizes ON pos.aki_outcome = sizes.c),
+"""
+
+STRATIFIED_SPLIT_SQL = _q(_SPLIT, "SELECT stay_id, aki_outcome, part FROM split")
+
+STRATIFIED_FOLDS_SQL = _q(_SPLIT + """
+tr AS (SELECT * FROM split WHERE part = 'train'),
+starts AS (SELECT aki_outcome, coalesce(sum(count(*)) OVER (ORDER BY aki_outcome
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS s
+           FROM tr GROUP BY aki_outcome),
+fp AS (SELECT stay_id, aki_outcome,
+              row_number() OVER (PARTITION BY aki_outcome ORDER BY md5('42:folds:' || stay_id), stay_id) - 1 AS p
+       FROM tr),""", """
+SELECT fp.stay_id, fp.aki_outcome, CAST((starts.s + fp.p) % 5 AS INTEGER) AS fold
+FROM fp JOIN starts ON fp.aki_outcome = starts.aki_outcome
+""")
+
+DATASET_SHAPE_SQL = _q(_SPLIT + _CODED.replace(FEATURE_TABLE_CTES, "") + """
+kept AS (SELECT count(*) AS k FROM (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS f, (count(*) - count({c}))::DOUBLE / count(*) AS r FROM coded"
+    for c in _CANDIDATES) + """) WHERE r <= 0.2),""", """
+SELECT part, count(*) AS n_rows, count(*) FILTER (WHERE aki_outcome = 1) AS n_positive,
+       count(*) FILTER (WHERE aki_outcome = 0) AS n_negative, CAST((SELECT k FROM kept) AS INTEGER) AS n_features
+FROM (SELECT 'all' AS part, aki_outcome FROM split UNION ALL SELECT part, aki_outcome FROM split)
+GROUP BY part
+""")
