@@ -7,12 +7,12 @@ the small cohort against lab events, aggregated per stay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import age_at, code_rule_match, hours_between
 from wardflow.operators.joins import events_in_window
-from wardflow.operators.windows import first_per_group
+from wardflow.operators.windows import bucketed_order, first_per_group
 from wardflow.presets import AKI, AkiStudy
 
 COHORT_COLUMNS = ["subject_id", "hadm_id", "stay_id", "intime", "outtime", "admission_age",
@@ -86,12 +86,13 @@ def _eligible(icustays, patients, diagnoses, study: AkiStudy) -> DataFrame:
 
 
 def eligible_stays(icustays, patients, diagnoses, study: AkiStudy = AKI) -> DataFrame:
-    """All eligible stays, ranked per patient by intime then stay_id."""
-    w = Window.partitionBy("subject_id").orderBy("intime", "stay_id")
-    return (_eligible(icustays, patients, diagnoses, study)
-            .withColumn("stay_rank", F.row_number().over(w))
-            .select("stay_id", "subject_id", "hadm_id", "intime", "admission_age", "los_hours",
-                    "stay_rank"))
+    """All eligible stays, ranked per patient by intime then stay_id. The rank
+    is computed inside calendar-month buckets of intime plus each bucket's
+    offset, so a patient with very many stays is not sorted in one task."""
+    ranked = bucketed_order(_eligible(icustays, patients, diagnoses, study), ["subject_id"],
+                            ["intime", "stay_id"], F.date_trunc("month", F.col("intime")))
+    return ranked.select("stay_id", "subject_id", "hadm_id", "intime", "admission_age", "los_hours",
+                         (F.col("_pos") + 1).cast("int").alias("stay_rank"))
 
 
 def first_stay_per_patient(icustays: DataFrame) -> DataFrame:

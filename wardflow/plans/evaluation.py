@@ -7,10 +7,11 @@ windows that follow run over distinct scores, not rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import guarded_ratio
+from wardflow.operators.windows import bucketed_order
 
 
 def confusion_counts(scored: DataFrame, group="model", label="outcome", pred="predicted") -> DataFrame:
@@ -46,14 +47,30 @@ def score_histogram(scored: DataFrame, group="model", score="score", label="outc
         F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
 
 
+# Scores are probabilities; ordered work is split into this many score buckets
+# per model so no model's distinct scores are sorted in a single task.
+SCORE_BUCKETS = 1024
+
+
+def _score_bucket(score: str):
+    clamped = F.least(F.greatest(F.col(score) * SCORE_BUCKETS, F.lit(-1.0)),
+                      F.lit(float(SCORE_BUCKETS)))
+    return F.floor(clamped).cast("int")
+
+
+def _ordered_histogram(scored, group, score, label, descending):
+    h = score_histogram(scored, group, score, label)
+    return bucketed_order(h, [group], [score], _score_bucket(score), sums=("pos", "neg"),
+                          descending=descending)
+
+
 def roc_auc(scored: DataFrame, group="model", score="score", label="outcome") -> DataFrame:
     """Exact area under the ROC curve (Mann-Whitney, ties one half)."""
-    h = score_histogram(scored, group, score, label)
-    below = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    h = h.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    h = _ordered_histogram(scored, group, score, label, descending=False)
+    neg_below = F.col("_cum_neg") - F.col("neg")
     a = h.groupBy(group).agg(
         F.sum("pos").alias("n_positive"), F.sum("neg").alias("n_negative"),
-        F.sum(F.col("pos").cast("double") * F.col("neg_below")
+        F.sum(F.col("pos").cast("double") * neg_below
               + 0.5 * F.col("pos").cast("double") * F.col("neg")).alias("_pairs"))
     den = F.col("n_positive").cast("double") * F.col("n_negative")
     return a.select(group, F.col("n_positive").cast("long"), F.col("n_negative").cast("long"),
@@ -62,29 +79,33 @@ def roc_auc(scored: DataFrame, group="model", score="score", label="outcome") ->
 
 def roc_curve_points(scored: DataFrame, group="model", score="score", label="outcome") -> DataFrame:
     """ROC points per model: cumulative counts at each distinct score (high to
-    low), collinear interior points dropped, the origin put first."""
-    h = score_histogram(scored, group, score, label)
-    desc = Window.partitionBy(group).orderBy(F.col(score).desc())
-    upto = desc.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group)
-    c = (h.withColumn("tp", F.sum("pos").over(upto)).withColumn("fp", F.sum("neg").over(upto))
-         .withColumn("P", F.sum("pos").over(whole)).withColumn("N", F.sum("neg").over(whole)))
-    prev_fp, next_fp = F.lag("fp").over(desc), F.lead("fp").over(desc)
-    prev_tp, next_tp = F.lag("tp").over(desc), F.lead("tp").over(desc)
-    c = c.withColumn("_drop", prev_fp.isNotNull() & next_fp.isNotNull()
-                     & ((F.col("fp") - prev_fp) == (next_fp - F.col("fp")))
-                     & ((F.col("tp") - prev_tp) == (next_tp - F.col("tp"))))
-    kept = c.filter(~F.col("_drop")).select(group, F.col(score).alias("threshold"), "tp", "fp",
-                                            "P", "N")
-    origin = (kept.groupBy(group).agg(F.first("P").alias("P"), F.first("N").alias("N"))
-              .select(group, F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("tp"),
-                      F.lit(0).cast("long").alias("fp"), "P", "N"))
+    low), collinear interior points dropped, the origin put first.
+
+    A point's steps from the previous point are its own counts (pos, neg), so
+    it is collinear when the next lower score has the same counts; the next
+    point is found by an equi-join on position, not a window over the model."""
+    h = _ordered_histogram(scored, group, score, label, descending=True)
+    totals = h.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                                  F.count(F.lit(1)).alias("_k"))
+    nxt = h.select(group, (F.col("_pos") - 1).alias("_pos"), F.col("pos").alias("_npos"),
+                   F.col("neg").alias("_nneg"))
+    c = h.join(nxt, [group, "_pos"], "left").join(totals, group)
+    interior = (F.col("_pos") > 0) & F.col("_npos").isNotNull()
+    keep = ~(interior & (F.col("pos") == F.col("_npos")) & (F.col("neg") == F.col("_nneg")))
+    kept = c.filter(keep).select(group, F.col(score).alias("threshold"),
+                                 F.col("_cum_pos").alias("tp"), F.col("_cum_neg").alias("fp"),
+                                 "P", "N")
+    origin = totals.select(group, F.lit(float("inf")).alias("threshold"),
+                           F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"),
+                           "P", "N")
     pts = kept.unionByName(origin)
-    order = Window.partitionBy(group).orderBy(F.col("threshold").desc())
-    return pts.select(
-        group, (F.row_number().over(order) - 1).cast("int").alias("point_no"), "threshold",
-        F.when((F.col("N") > 0) & (F.col("P") > 0), F.col("fp") / F.col("N")).alias("fpr"),
-        F.when((F.col("N") > 0) & (F.col("P") > 0), F.col("tp") / F.col("P")).alias("tpr"))
+    numbered = bucketed_order(pts, [group], ["threshold"], _score_bucket("threshold"),
+                              descending=True)
+    ok = (F.col("N") > 0) & (F.col("P") > 0)
+    return numbered.select(
+        group, F.col("_pos").cast("int").alias("point_no"), "threshold",
+        F.when(ok, F.col("fp") / F.col("N")).alias("fpr"),
+        F.when(ok, F.col("tp") / F.col("P")).alias("tpr"))
 
 
 def leaderboard(scored: DataFrame, group="model") -> DataFrame:

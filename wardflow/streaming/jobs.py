@@ -183,7 +183,7 @@ def _alert_fn(study: AkiStudy):
 
 def run_creatinine_alerts(spark, root, cohort: DataFrame, out: str, checkpoint: str,
                           study: AkiStudy = AKI) -> None:
-    """Judge every arriving creatinine result against the stay's earlier and
+    """Evaluate every arriving creatinine result against the stay's earlier and
     later measurements (kept as per-stay state, bounded by the 7-day window);
     a late row can create an alert or move it earlier."""
     labs = (table_stream(spark, root, "labevents")
