@@ -178,7 +178,7 @@ def _scored_union(s: Study, names: list) -> DataFrame:
 
 def _write_roc(s: Study, scored: DataFrame, name: str) -> str:
     path = work_dir(s.spark, name)
-    E.roc_curve_points(scored).coalesce(1).write.mode("overwrite").parquet(path)
+    E.roc_curve_points(scored).coalesce(1).write.parquet(path)
     s.outputs[name] = path
     return path
 
@@ -203,7 +203,7 @@ def compare_baseline_models(spark, root):
     if top is not None and top["model"] in ("random_forest", "gbm_default"):
         imp = _importances(s).filter(F.col("model") == top["model"]).orderBy("rank")
         path = work_dir(spark, "baseline_winner_importances")
-        imp.coalesce(1).write.mode("overwrite").parquet(path)
+        imp.coalesce(1).write.parquet(path)
         s.outputs["baseline_winner_importances"] = path
     return board
 

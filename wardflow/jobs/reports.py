@@ -111,7 +111,11 @@ def chained_imputation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_model_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Coded, sparse-pruned and imputed study table (long form)."""
+    """Coded, sparse-pruned and imputed study table (long form). Along the way
+    the dropped features and their missing shares are staged
+    (``aki_sparse_report``) and the wide prepared table is written as a headed
+    CSV (ids, label, kept features in input order; ``Study.outputs``)."""
     s = study_for(spark, root)
+    s.prepared                      # stages the wide table and writes its CSV
     keep = list(s.preset.id_columns) + [s.preset.label]
     return s.imputer.transform(s.coded, keep=keep, long=True)

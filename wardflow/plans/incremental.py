@@ -1,10 +1,11 @@
 """Incremental maintenance of the labelled cohort and the feature table as
 raw rows arrive in batches, merging changes by key instead of rebuilding.
 
-Storage is merge-on-read: a keyed table is a folder of change records, one
-``version=<n>`` folder per applied batch, each row an upsert or a delete; the
-current table is the latest record per key that is not a delete. Rows of
-keys a batch does not affect are never rewritten.
+Storage is merge-on-read and append-only: a keyed table is a folder of change
+records, one new ``version=<n>`` folder per batch that changed anything, each
+row an upsert or a delete; the current table is the latest record per key
+that is not a delete. Rows of keys a batch does not affect are never
+rewritten, and no stored file is ever replaced.
 
 Every study stage is a function of one patient's rows (inclusion, exclusion,
 first stay, baseline, label, first-day features and flags), so a batch is
@@ -48,7 +49,14 @@ class KeyedTable:
             self.key, *[F.col(f"_r.{c}").alias(c) for c in self.columns if c != self.key]
         ).select(*self.columns)
 
-    def merge(self, fresh: DataFrame, scope: DataFrame, scope_col: str, version: int) -> dict:
+    def _next_version(self) -> int:
+        rec = self._records()
+        if rec is None:
+            return 0
+        last = rec.agg(F.max("version")).collect()[0][0]
+        return 0 if last is None else int(last) + 1
+
+    def merge(self, fresh: DataFrame, scope: DataFrame, scope_col: str) -> dict:
         """Replace the rows of the affected scope (``scope`` holds the distinct
         ``scope_col`` values) by ``fresh``: write only changed rows (upserts)
         and rows that disappeared (deletes). Returns the change counts."""
@@ -61,7 +69,7 @@ class KeyedTable:
         counts = {r["_op"]: r["n"] for r in changes.groupBy("_op").agg(
             F.count(F.lit(1)).alias("n")).collect()}
         if counts:
-            changes.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+            changes.write.parquet(f"{self.path}/version={self._next_version()}")
         changes.unpersist()
         return {"upserts": counts.get("upsert", 0), "deletes": counts.get("delete", 0)}
 
@@ -72,10 +80,12 @@ class InputLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def add(self, batch: dict, version: int) -> None:
+    def add(self, batch: dict) -> None:
+        """Append the batch's rows (a repeated batch adds only exact copies,
+        which readers collapse)."""
         for name, df in batch.items():
-            df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode("overwrite").parquet(
-                f"{self.path}/{name}/version={version}")
+            df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode("append").parquet(
+                f"{self.path}/{name}")
 
     def table(self, name: str, patients: DataFrame | None = None) -> DataFrame:
         try:
@@ -135,12 +145,14 @@ class IncrementalStudy:
             self._features = KeyedTable(self.spark, f"{self.path}/feature_table", "stay_id", schema)
         return self._features
 
-    def apply_cohort_batch(self, batch: dict, version: int) -> dict:
-        self.inputs.add(batch, version)
+    def apply_cohort_batch(self, batch: dict) -> dict:
+        """Merge one batch into the labelled cohort; returns change counts."""
+        self.inputs.add(batch)
         who = touched_patients(batch).persist()
-        return self.cohort_table().merge(self._labelled(who), who, "subject_id", version)
+        return self.cohort_table().merge(self._labelled(who), who, "subject_id")
 
-    def apply_feature_batch(self, batch: dict, version: int) -> dict:
-        self.inputs.add(batch, version)
+    def apply_feature_batch(self, batch: dict) -> dict:
+        """Merge one batch into the feature table; returns change counts."""
+        self.inputs.add(batch)
         who = touched_patients(batch).persist()
-        return self.feature_table().merge(self._features_for(who), who, "subject_id", version)
+        return self.feature_table().merge(self._features_for(who), who, "subject_id")

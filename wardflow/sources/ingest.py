@@ -8,6 +8,8 @@ summary counts come from one aggregate per table."""
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,7 @@ def _reasons(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFr
     return out.withColumn("_reason", reason).drop(*[c for c in out.columns if c.startswith("_has_")])
 
 
-def ingest_table(spark: SparkSession, root: str, name: str, out_dir: str) -> DataFrame:
+def ingest_table(spark: SparkSession, root: str, name: str, run_dir: str) -> DataFrame:
     """Validate and write one table; returns its one-row summary."""
     raw = read_table(spark, root, name)
     cols = raw.columns
@@ -57,9 +59,9 @@ def ingest_table(spark: SparkSession, root: str, name: str, out_dir: str) -> Dat
     good = checked.filter(F.col("_reason") == "").select(*cols)
     clean = good.distinct()
     (bad.select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), *cols)
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}"))
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-    written = spark.read.parquet(f"{out_dir}/clean/{name}").count()
+     .write.parquet(f"{run_dir}/quarantine/{name}"))
+    clean.write.parquet(f"{run_dir}/clean/{name}")
+    written = spark.read.parquet(f"{run_dir}/clean/{name}").count()
     summary = checked.agg(F.count(F.lit(1)).alias("rows_read"),
                           F.count(F.when(F.col("_reason") != "", 1)).alias("rows_bad"))
     out = summary.select(F.lit(name).alias("table_name"), "rows_read", "rows_bad",
@@ -71,7 +73,19 @@ def ingest_table(spark: SparkSession, root: str, name: str, out_dir: str) -> Dat
 
 
 def ingest_clinical_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Ingest all nine tables into ``out_dir`` (clean/ and quarantine/); a
-    rerun overwrites the earlier output."""
-    parts = [ingest_table(spark, root, n, out_dir) for n in INGEST_TABLES]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Ingest all nine tables into a new run folder below ``out_dir``
+    (clean/<table>, quarantine/<table>) and append the run to ``out_dir/_runs``.
+    A rerun supersedes the earlier output: ``latest_run`` names the newest
+    complete run, and nothing already written is deleted."""
+    run_dir = f"{out_dir.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    parts = [ingest_table(spark, root, n, run_dir) for n in INGEST_TABLES]
+    summary = reduce(lambda a, b: a.unionByName(b), parts)
+    spark.createDataFrame([(run_dir, time.time())], "run_dir string, finished double") \
+        .write.mode("append").parquet(f"{out_dir.rstrip('/')}/_runs")
+    return summary
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the newest complete ingestion run below ``out_dir``."""
+    runs = spark.read.parquet(f"{out_dir.rstrip('/')}/_runs")
+    return runs.orderBy(F.col("finished").desc()).first()["run_dir"]

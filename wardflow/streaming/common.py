@@ -2,9 +2,10 @@
 
 Sources read one raw table of a table root as a file stream, in file order,
 with the declared schema. Keyed results go through an idempotent update
-sink: micro-batch ``n`` writes the rows it changed under ``batch=n`` (a
-replayed batch overwrites its own folder), and readers take the latest row
-per key. That makes a restart from the checkpoint exactly-once."""
+sink: micro-batch ``n`` appends the rows it changed under ``batch=n``, and
+readers take the latest row per key. A batch replayed after a restart
+recomputes the same rows for the same ``n``, so the result is exactly-once
+without deleting anything."""
 
 from __future__ import annotations
 
@@ -34,9 +35,9 @@ def from_micros(col: str):
 
 
 def keyed_update_sink(path: str):
-    """foreachBatch writer: the batch's rows go to ``path/batch=<id>``."""
+    """foreachBatch writer: the batch's rows are appended to ``path/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
     return write
 
 
