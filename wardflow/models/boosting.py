@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.operators.joins import right_sized
 from wardflow.session import checkpoint_root
 
 
@@ -211,7 +212,9 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
         models.append(BoostedModel(params=p, features=list(features), cuts=cuts, init_margin=init,
                                    gains=np.zeros((0, d))))
     inits = np.array([m.init_margin for m in models])
-    state = base.withColumn("_m", F.array(*[F.lit(float(v)) for v in inits])).persist()
+    n_rows = sum(v[0] for v in fold_stats.values())
+    state = right_sized(base.withColumn("_m", F.array(*[F.lit(float(v)) for v in inits])),
+                        n_rows).persist()
     state.count()
     mask_arr = np.array([-10**9 if mk is None else mk for mk in masks])
     checkpoint_root(spark)

@@ -36,3 +36,19 @@ def events_in_window(episodes: DataFrame, events: DataFrame, key: str, ts: str,
 
     cond = (epcol(key) == F.col(f"ev.{key}")) & F.col(f"ev.{ts}").between(lo(epcol), hi(epcol))
     return ep.join(ev, cond, "inner")
+
+
+# Rows per partition for iterative jobs that pass over the same cached rows
+# many times (boosting, imputation): enough to amortise a task, small enough
+# to spread the data over the cluster.
+ROWS_PER_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Coalesce ``df`` to about ``n_rows / rows_per_partition`` partitions when
+    it has more (no shuffle); never increases the partition count."""
+    import math
+
+    want = max(1, math.ceil(n_rows / rows_per_partition))
+    have = df.rdd.getNumPartitions()
+    return df.coalesce(want) if want < have else df

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.operators.joins import right_sized
+
 
 # ---- Bayesian ridge from sufficient statistics ----------------------------------
 
@@ -189,7 +191,9 @@ def fit_chained_imputer(df: DataFrame, features: list, max_rounds: int = 10,
     if not order:
         return model
     largest = max(float(stats[f"a_{c}"] or 0.0) for c in feats)
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in feats]).persist()
+    n_rows = df.count()
+    base = right_sized(df.select(*[F.col(c).cast("double").alias(c) for c in feats]),
+                       n_rows).persist()
     shift = np.asarray(means)
     try:
         for rnd in range(max_rounds):
