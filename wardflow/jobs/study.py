@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators.joins import right_sized
 from wardflow.plans import cohort as C
 from wardflow.plans import features as FT
 from wardflow.plans import outcome as O
@@ -124,7 +125,9 @@ class Study:
             feats = self.model_features
             stats = P.fit_standardizer(prep, feats)
             z = P.standardize_columns(prep, stats, keep=["stay_id", self.preset.label])
-            return z.join(self.split.select("stay_id", "part"), "stay_id")
+            rows = z.join(self.split.select("stay_id", "part"), "stay_id")
+            # Model fits scan these rows many times: size partitions to the data.
+            return right_sized(rows, prep.count())
         return self.stage("aki_model_input", build)
 
 

@@ -226,7 +226,7 @@ class RandomFeatureSvm:
     def _svc(self, train: DataFrame):
         n = train.count()
         svc = LinearSVC(featuresCol="rff", labelCol=self.label, regParam=1.0 / (self.C * n),
-                        standardization=False, maxIter=200, tol=1e-6, fitIntercept=True)
+                        standardization=False, maxIter=100, tol=1e-4, fitIntercept=True)
         return svc.fit(train.withColumn(self.label, F.col(self.label).cast("double")))
 
     def fit(self, train: DataFrame, folds: DataFrame | None = None):
@@ -241,7 +241,7 @@ class RandomFeatureSvm:
         self.svc = self._svc(mapped)
         # Out-of-fold decision values for the calibration curve.
         if folds is not None:
-            f = mapped.join(folds.select(KEY, "fold"), KEY)
+            f = mapped.join(folds.select(KEY, "fold"), KEY).persist()
             parts = []
             for k in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
                 m = self._svc(f.filter(F.col("fold") != k))
