@@ -50,6 +50,8 @@ CASES = [
     (je.roc_curve_points, evaluation_sql.ROC_CURVE_POINTS_SQL),
     (je.roc_auc, evaluation_sql.ROC_AUC_SQL),
     (je.leaderboard_from_scores, evaluation_sql.LEADERBOARD_FROM_SCORES_SQL),
+    (je.calibration_bins, evaluation_sql.CALIBRATION_BINS_SQL),
+    (jr.cohort_characteristics, reports_sql.COHORT_CHARACTERISTICS_SQL),
 ]
 
 

@@ -37,3 +37,9 @@ def leaderboard_from_scores(spark: SparkSession, root: str) -> DataFrame:
 def best_model(spark: SparkSession, root: str) -> DataFrame:
     """The model with the highest hold-out AUC."""
     return E.best_model(leaderboard_from_scores(spark, root))
+
+
+def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Observed outcome rate against mean predicted probability per model and
+    score decile (the data of a reliability plot)."""
+    return E.calibration_bins(study_for(spark, root).t.model_scores)

@@ -119,3 +119,8 @@ def prepare_model_dataset(spark: SparkSession, root: str) -> DataFrame:
     s.prepared                      # stages the wide table and writes its CSV
     keep = list(s.preset.id_columns) + [s.preset.label]
     return s.imputer.transform(s.coded, keep=keep, long=True)
+
+
+def cohort_characteristics(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and shares of each text attribute's values by outcome."""
+    return R.cohort_characteristics(study_for(spark, root).features)

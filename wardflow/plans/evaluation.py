@@ -119,3 +119,17 @@ def leaderboard(scored: DataFrame, group="model") -> DataFrame:
 def best_model(board: DataFrame, group="model") -> DataFrame:
     """The top row of the leaderboard (a top-1 report: the limit is the feature)."""
     return board.orderBy(F.col("auc").desc_nulls_last(), group).limit(1).select(group, "auc")
+
+
+def calibration_bins(scored: DataFrame, group="model", score="score", label="outcome",
+                     n_bins: int = 10) -> DataFrame:
+    """Per model and equal-width probability bin (a score of 1 falls in the
+    last bin): rows, mean predicted probability and observed outcome rate."""
+    b = F.least(F.floor(F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0)) * n_bins),
+                F.lit(n_bins - 1)).cast("int")
+    agg = scored.withColumn("bin", b).groupBy(group, "bin").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"))
+    return agg.select(group, "bin", (F.col("bin") / F.lit(float(n_bins))).alias("bin_lo"),
+                      ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("bin_hi"),
+                      "n_rows", "mean_score", "observed_rate")

@@ -64,3 +64,11 @@ LEADERBOARD_FROM_SCORES_SQL = ("WITH cc AS (" + CONFUSION_COUNTS_SQL + "), r AS
 SELECT r.model, sensitivity, specificity, ppv, npv, accuracy, a.auc
 FROM r JOIN a ON r.model = a.model ORDER BY a.auc DESC, r.model
 """)
+
+CALIBRATION_BINS_SQL = """
+WITH b AS (SELECT model, CAST(least(floor(least(greatest(score, 0.0), 1.0) * 10), 9) AS INTEGER) AS bin,
+                  score, outcome FROM model_scores)
+SELECT model, bin, bin / 10.0::DOUBLE AS bin_lo, (bin + 1) / 10.0::DOUBLE AS bin_hi,
+       count(*) AS n_rows, avg(score) AS mean_score, avg(outcome::DOUBLE) AS observed_rate
+FROM b GROUP BY model, bin
+"""

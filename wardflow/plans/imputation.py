@@ -28,6 +28,10 @@ from pyspark.sql import types as T
 from wardflow.operators.joins import right_sized
 
 
+# Largest number of partial sums added up on the driver instead of by Spark.
+DIRECT_SUM_ENTRIES = 2_000_000
+
+
 # ---- Bayesian ridge from sufficient statistics ----------------------------------
 
 def bayesian_ridge_from_gram(n: float, mean_x: np.ndarray, mean_y: float, gxx: np.ndarray,
@@ -147,10 +151,14 @@ def _gram_pass(base: DataFrame, feats: list, model: ChainedImputerModel, n_steps
         yield pd.DataFrame({"i": np.arange(vals.size, dtype=np.int64), "v": vals})
 
     parts = base.mapInPandas(partial, "i long, v double")
-    sums = parts.groupBy("i").agg(F.sum("v").alias("v")).collect()
     vals = np.zeros(1 + d + d * d)
-    for r in sums:
-        vals[r["i"]] = r["v"]
+    if base.rdd.getNumPartitions() * vals.size <= DIRECT_SUM_ENTRIES:
+        # few partials: add them up on the driver (no shuffle stage)
+        pdf = parts.toPandas()
+        np.add.at(vals, pdf["i"].to_numpy(), pdf["v"].to_numpy())
+    else:
+        for r in parts.groupBy("i").agg(F.sum("v").alias("v")).collect():
+            vals[r["i"]] = r["v"]
     return vals[0], vals[1:1 + d], vals[1 + d:].reshape(d, d)
 
 

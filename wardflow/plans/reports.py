@@ -4,7 +4,7 @@ prevalence, per-feature summaries and missingness. Each is one aggregate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.presets import AKI, AkiStudy
@@ -63,3 +63,25 @@ def missing_rates(table: DataFrame, columns: list) -> DataFrame:
     long = row.unpivot(["_n"], columns, "feature", "n_missing")
     return long.select("feature", F.col("n_missing").cast("long"),
                        F.when(F.col("_n") > 0, F.col("n_missing") / F.col("_n")).alias("missing_rate"))
+
+
+def cohort_characteristics(table: DataFrame, study: AkiStudy = AKI, label="aki_outcome") -> DataFrame:
+    """Categorical part of a study's first table: for each text attribute and
+    each value as stored (NULL is its own value), counts overall and by
+    outcome, and the value's share within each outcome group."""
+    cols = list(study.text_columns)
+    pieces = ", ".join(f"'{c}', {c}" for c in cols)
+    long = table.selectExpr(label, f"stack({len(cols)}, {pieces}) AS (attribute, value)")
+    agg = long.groupBy("attribute", "value").agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.count(F.when(F.col(label) == 1, 1)).alias("n_aki"),
+        F.count(F.when(F.col(label) == 0, 1)).alias("n_no_aki"))
+    # every row appears once per attribute, so an attribute's counts add up
+    # to the outcome group sizes
+    per_attr = Window.partitionBy("attribute")
+    totals = agg.withColumn("_t1", F.sum("n_aki").over(per_attr)).withColumn(
+        "_t0", F.sum("n_no_aki").over(per_attr))
+    return totals.select(
+        "attribute", "value", "n_all", "n_aki", "n_no_aki",
+        F.when(F.col("_t1") > 0, F.col("n_aki") / F.col("_t1")).alias("share_aki"),
+        F.when(F.col("_t0") > 0, F.col("n_no_aki") / F.col("_t0")).alias("share_no_aki"))

@@ -113,3 +113,17 @@ SELECT part, count(*) AS n_rows, count(*) FILTER (WHERE aki_outcome = 1) AS n_po
 FROM (SELECT 'all' AS part, aki_outcome FROM split UNION ALL SELECT part, aki_outcome FROM split)
 GROUP BY part
 """)
+
+COHORT_CHARACTERISTICS_SQL = _q(FEATURE_TABLE_CTES + """
+lv AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS attribute, {c} AS value, aki_outcome FROM features"
+    for c in ["gender", "race", "insurance", "admission_type"]) + """),
+tot AS (SELECT count(*) FILTER (WHERE aki_outcome = 1) AS t1,
+               count(*) FILTER (WHERE aki_outcome = 0) AS t0 FROM features),""", """
+SELECT attribute, value, count(*) AS n_all,
+       count(*) FILTER (WHERE aki_outcome = 1) AS n_aki,
+       count(*) FILTER (WHERE aki_outcome = 0) AS n_no_aki,
+       CASE WHEN max(t1) > 0 THEN (count(*) FILTER (WHERE aki_outcome = 1))::DOUBLE / max(t1) END AS share_aki,
+       CASE WHEN max(t0) > 0 THEN (count(*) FILTER (WHERE aki_outcome = 0))::DOUBLE / max(t0) END AS share_no_aki
+FROM lv, tot GROUP BY attribute, value
+""")
