@@ -97,3 +97,19 @@ def test_single_stump_matches_newton_formula(spark):
     assert tree.value[tree.right[0]] == pytest.approx(-g_right / (h_right + 1))
     imp = m.feature_importances()
     assert imp.tolist() == [1.0]
+
+
+def test_driver_and_executor_split_search_agree(planted, monkeypatch):
+    from wardflow.models import boosting as B
+
+    train, _, _, _ = planted
+    ps = [BoostParams(n_trees=3, max_depth=3, gain="count"),
+          BoostParams(n_trees=3, max_depth=3, gain="hessian", init="zero", reg_lambda=1.0,
+                      min_hessian_leaf=1.0)]
+    direct = fit_boosted(train, FEATS, "aki_outcome", ps)
+    monkeypatch.setattr(B, "DIRECT_SUM_ENTRIES", 0)     # force the executor-side search
+    spread = fit_boosted(train, FEATS, "aki_outcome", ps)
+    for a, b in zip(direct, spread):
+        for ta, tb in zip(a.trees, b.trees):
+            assert ta.feature == tb.feature and ta.threshold == tb.threshold
+            assert np.allclose(ta.value, tb.value)

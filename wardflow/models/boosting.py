@@ -240,14 +240,14 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
                 p, tree = params[i], trees[i]
                 cands = []
                 for node in nodes:
-                    Gh, Hh, Ch = hist.get((i, node), (np.zeros((d, n_bins)),) * 3)
+                    r = hist.get((i, node))
+                    if r is None:            # no training row reached the node
+                        continue
                     if node == 0:
-                        tree.value[0] = _leaf_value(Gh[0].sum(), Hh[0].sum(), p)
-                    gain, f, b = _best_split(Gh, Hh, Ch, p)
-                    if gain > 1e-12 and f >= 0:
-                        sums = ((Gh[f, :b + 1].sum(), Hh[f, :b + 1].sum(), Ch[f, :b + 1].sum()),
-                                (Gh[f, b + 1:].sum(), Hh[f, b + 1:].sum(), Ch[f, b + 1:].sum()))
-                        cands.append((gain, node, f, b, sums))
+                        tree.value[0] = _leaf_value(r["Gt"], r["Ht"], p)
+                    if r["gain"] > 1e-12 and r["f"] >= 0:
+                        sums = ((r["GL"], r["HL"], r["CL"]), (r["GR"], r["HR"], r["CR"]))
+                        cands.append((r["gain"], node, int(r["f"]), int(r["b"]), sums))
                 cands.sort(key=lambda c: (-c[0], c[1]))
                 n_leaves = sum(1 for k in range(len(tree.feature)) if tree.feature[k] < 0)
                 for gain, node, f, b, sums in cands:
@@ -339,24 +339,54 @@ def _histogram_pass(state: DataFrame, features, cuts, n_bins, trees, want, mask_
 
     schema = "model int, node int, feat int, bin int, G double, H double, C double"
     partials = state.mapInPandas(run, schema)
-    # Partial histograms are bounded by partitions x (nodes x features x bins);
-    # when that bound is small they are summed on the driver, else by Spark.
+    # Partial histograms are bounded by partitions x (nodes x features x bins).
+    # When that bound is small they are summed and searched on the driver;
+    # otherwise Spark sums them per (model, node, feature, bin) and every
+    # (model, node) histogram - at most features x bins rows - is searched for
+    # its best split on an executor, so one row per node reaches the driver.
     bound = state.rdd.getNumPartitions() * sum(len(n) for n in want.values()) * d * n_bins
     if bound <= DIRECT_SUM_ENTRIES:
         rows = partials.toPandas().groupby(["model", "node", "feat", "bin"], as_index=False)[
             ["G", "H", "C"]].sum()
+        found = [_node_split(int(i), int(node), g, d, n_bins, params[int(i)])
+                 for (i, node), g in rows.groupby(["model", "node"])]
     else:
-        rows = (partials.groupBy("model", "node", "feat", "bin")
-                .agg(F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("C").alias("C"))
-                .toPandas())
-    out = {}
-    for (i, node), grp in rows.groupby(["model", "node"]):
-        G = np.zeros((d, n_bins))
-        H = np.zeros((d, n_bins))
-        C = np.zeros((d, n_bins))
-        fi, bi = grp["feat"].to_numpy(), grp["bin"].to_numpy()
-        G[fi, bi], H[fi, bi], C[fi, bi] = grp["G"], grp["H"], grp["C"]
-        out[(int(i), int(node))] = (G, H, C)
+        summed = partials.groupBy("model", "node", "feat", "bin").agg(
+            F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("C").alias("C"))
+
+        def split_group(key, pdf):
+            return pd.DataFrame([_node_split(int(key[0]), int(key[1]), pdf, d, n_bins,
+                                             params[int(key[0])])])
+
+        found = summed.groupBy("model", "node").applyInPandas(split_group, SPLIT_SCHEMA) \
+            .toPandas().to_dict("records")
+    return {(int(r["model"]), int(r["node"])): r for r in found}
+
+
+SPLIT_SCHEMA = ("model int, node int, Gt double, Ht double, Ct double, gain double, f int, "
+                "b int, GL double, HL double, CL double, GR double, HR double, CR double")
+
+
+def _node_split(model: int, node: int, g: pd.DataFrame, d: int, n_bins: int,
+                p: BoostParams) -> dict:
+    """Best split of one node from its histogram rows (feat, bin, G, H, C)."""
+    G = np.zeros((d, n_bins))
+    H = np.zeros((d, n_bins))
+    C = np.zeros((d, n_bins))
+    fi, bi = g["feat"].to_numpy(), g["bin"].to_numpy()
+    np.add.at(G, (fi, bi), g["G"].to_numpy())
+    np.add.at(H, (fi, bi), g["H"].to_numpy())
+    np.add.at(C, (fi, bi), g["C"].to_numpy())
+    # every row of the node falls in one bin of every feature
+    out = {"model": model, "node": node, "Gt": float(G[0].sum()), "Ht": float(H[0].sum()),
+           "Ct": float(C[0].sum()), "gain": -np.inf, "f": -1, "b": -1,
+           "GL": 0.0, "HL": 0.0, "CL": 0.0, "GR": 0.0, "HR": 0.0, "CR": 0.0}
+    gain, f, b = _best_split(G, H, C, p)
+    if f >= 0 and np.isfinite(gain):
+        out.update(gain=float(gain), f=int(f), b=int(b),
+                   GL=float(G[f, :b + 1].sum()), HL=float(H[f, :b + 1].sum()),
+                   CL=float(C[f, :b + 1].sum()), GR=float(G[f, b + 1:].sum()),
+                   HR=float(H[f, b + 1:].sum()), CR=float(C[f, b + 1:].sum()))
     return out
 
 
