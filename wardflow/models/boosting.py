@@ -154,30 +154,6 @@ def quantile_cuts(df: DataFrame, features: list, max_bins: int = 256) -> list:
             for c in features]
 
 
-def _best_split(G, H, C, p: BoostParams):
-    """Best (gain, feature, bin) for one node from its d x B histograms."""
-    lam = p.reg_lambda
-    GL, HL, CL = np.cumsum(G, 1)[:, :-1], np.cumsum(H, 1)[:, :-1], np.cumsum(C, 1)[:, :-1]
-    Gt, Ht, Ct = G[0].sum(), H[0].sum(), C[0].sum()
-    GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
-    with np.errstate(divide="ignore", invalid="ignore"):
-        def score(g, h, c):
-            if p.gain == "count":
-                return np.where(c > 0, g * g / np.maximum(c, 1), 0.0)
-            return g * g / (h + lam)
-
-        gain = score(GL, HL, CL) + score(GR, HR, CR) - score(Gt, Ht, Ct)
-    ok = (CL >= p.min_rows_leaf) & (CR >= p.min_rows_leaf) & (CL > 0) & (CR > 0)
-    if p.min_hessian_leaf > 0:
-        ok &= (HL >= p.min_hessian_leaf) & (HR >= p.min_hessian_leaf)
-    gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
-    if gain.size == 0:
-        return -np.inf, -1, -1
-    flat = int(np.argmax(gain))
-    f, b = divmod(flat, gain.shape[1])
-    return float(gain[f, b]), f, b
-
-
 def _leaf_value(G, H, p: BoostParams) -> float:
     den = H + p.reg_lambda
     return float(-G / den) if abs(den) > 1e-150 else 0.0
@@ -341,24 +317,23 @@ def _histogram_pass(state: DataFrame, features, cuts, n_bins, trees, want, mask_
     partials = state.mapInPandas(run, schema)
     # Partial histograms are bounded by partitions x (nodes x features x bins).
     # When that bound is small they are summed and searched on the driver;
-    # otherwise Spark sums them per (model, node, feature, bin) and every
-    # (model, node) histogram - at most features x bins rows - is searched for
-    # its best split on an executor, so one row per node reaches the driver.
+    # otherwise Spark sums them per (model, node, feature, bin) and each model's
+    # histograms - at most frontier nodes x features x bins rows - are searched
+    # for the best splits on an executor, so one row per node reaches the driver.
     bound = state.rdd.getNumPartitions() * sum(len(n) for n in want.values()) * d * n_bins
     if bound <= DIRECT_SUM_ENTRIES:
         rows = partials.toPandas().groupby(["model", "node", "feat", "bin"], as_index=False)[
             ["G", "H", "C"]].sum()
-        found = [_node_split(int(i), int(node), g, d, n_bins, params[int(i)])
-                 for (i, node), g in rows.groupby(["model", "node"])]
+        found = [r for i, g in rows.groupby("model")
+                 for r in _model_splits(int(i), g, d, n_bins, params[int(i)])]
     else:
         summed = partials.groupBy("model", "node", "feat", "bin").agg(
             F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("C").alias("C"))
 
         def split_group(key, pdf):
-            return pd.DataFrame([_node_split(int(key[0]), int(key[1]), pdf, d, n_bins,
-                                             params[int(key[0])])])
+            return pd.DataFrame(_model_splits(int(key[0]), pdf, d, n_bins, params[int(key[0])]))
 
-        found = summed.groupBy("model", "node").applyInPandas(split_group, SPLIT_SCHEMA) \
+        found = summed.groupBy("model").applyInPandas(split_group, SPLIT_SCHEMA) \
             .toPandas().to_dict("records")
     return {(int(r["model"]), int(r["node"])): r for r in found}
 
@@ -367,26 +342,47 @@ SPLIT_SCHEMA = ("model int, node int, Gt double, Ht double, Ct double, gain doub
                 "b int, GL double, HL double, CL double, GR double, HR double, CR double")
 
 
-def _node_split(model: int, node: int, g: pd.DataFrame, d: int, n_bins: int,
-                p: BoostParams) -> dict:
-    """Best split of one node from its histogram rows (feat, bin, G, H, C)."""
-    G = np.zeros((d, n_bins))
-    H = np.zeros((d, n_bins))
-    C = np.zeros((d, n_bins))
-    fi, bi = g["feat"].to_numpy(), g["bin"].to_numpy()
-    np.add.at(G, (fi, bi), g["G"].to_numpy())
-    np.add.at(H, (fi, bi), g["H"].to_numpy())
-    np.add.at(C, (fi, bi), g["C"].to_numpy())
-    # every row of the node falls in one bin of every feature
-    out = {"model": model, "node": node, "Gt": float(G[0].sum()), "Ht": float(H[0].sum()),
-           "Ct": float(C[0].sum()), "gain": -np.inf, "f": -1, "b": -1,
-           "GL": 0.0, "HL": 0.0, "CL": 0.0, "GR": 0.0, "HR": 0.0, "CR": 0.0}
-    gain, f, b = _best_split(G, H, C, p)
-    if f >= 0 and np.isfinite(gain):
-        out.update(gain=float(gain), f=int(f), b=int(b),
-                   GL=float(G[f, :b + 1].sum()), HL=float(H[f, :b + 1].sum()),
-                   CL=float(C[f, :b + 1].sum()), GR=float(G[f, b + 1:].sum()),
-                   HR=float(H[f, b + 1:].sum()), CR=float(C[f, b + 1:].sum()))
+def _model_splits(model: int, g: pd.DataFrame, d: int, n_bins: int, p: BoostParams) -> list:
+    """Best split of every node of one model from its histogram rows
+    (node, feat, bin, G, H, C), all nodes at once."""
+    nodes, slot = np.unique(g["node"].to_numpy(), return_inverse=True)
+    k = len(nodes)
+    G = np.zeros((k, d, n_bins))
+    H = np.zeros((k, d, n_bins))
+    C = np.zeros((k, d, n_bins))
+    idx = (slot, g["feat"].to_numpy(), g["bin"].to_numpy())
+    np.add.at(G, idx, g["G"].to_numpy())
+    np.add.at(H, idx, g["H"].to_numpy())
+    np.add.at(C, idx, g["C"].to_numpy())
+    # every row of a node falls in one bin of every feature
+    Gt, Ht, Ct = G[:, 0, :].sum(1), H[:, 0, :].sum(1), C[:, 0, :].sum(1)
+    GL, HL, CL = np.cumsum(G, 2)[:, :, :-1], np.cumsum(H, 2)[:, :, :-1], np.cumsum(C, 2)[:, :, :-1]
+    GR, HR, CR = Gt[:, None, None] - GL, Ht[:, None, None] - HL, Ct[:, None, None] - CL
+
+    def score(g_, h_, c_):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if p.gain == "count":
+                return np.where(c_ > 0, g_ * g_ / np.maximum(c_, 1), 0.0)
+            return g_ * g_ / (h_ + p.reg_lambda)
+
+    gain = score(GL, HL, CL) + score(GR, HR, CR) - score(Gt, Ht, Ct)[:, None, None]
+    ok = (CL >= p.min_rows_leaf) & (CR >= p.min_rows_leaf) & (CL > 0) & (CR > 0)
+    if p.min_hessian_leaf > 0:
+        ok &= (HL >= p.min_hessian_leaf) & (HR >= p.min_hessian_leaf)
+    gain = np.where(ok & np.isfinite(gain), gain, -np.inf).reshape(k, -1)
+    out = []
+    for j in range(k):
+        r = {"model": model, "node": int(nodes[j]), "Gt": float(Gt[j]), "Ht": float(Ht[j]),
+             "Ct": float(Ct[j]), "gain": -np.inf, "f": -1, "b": -1,
+             "GL": 0.0, "HL": 0.0, "CL": 0.0, "GR": 0.0, "HR": 0.0, "CR": 0.0}
+        if gain.shape[1]:
+            flat = int(np.argmax(gain[j]))
+            if np.isfinite(gain[j, flat]):
+                f, b = divmod(flat, n_bins - 1)
+                r.update(gain=float(gain[j, flat]), f=int(f), b=int(b),
+                         GL=float(GL[j, f, b]), HL=float(HL[j, f, b]), CL=float(CL[j, f, b]),
+                         GR=float(GR[j, f, b]), HR=float(HR[j, f, b]), CR=float(CR[j, f, b]))
+        out.append(r)
     return out
 
 
