@@ -159,23 +159,25 @@ def _alert_fn(study: AkiStudy):
     def update(key, batches, state):
         if state.exists:
             ids, ts, vals, alert = state.get
-            ids, ts, vals = list(ids), list(ts), list(vals)
         else:
             ids, ts, vals, alert = [], [], [], None
-        seen = set(ids)
+        parts = [pd.DataFrame({"labevent_id": np.asarray(ids, dtype=np.int64),
+                               "ts_us": np.asarray(ts, dtype=np.int64),
+                               "valuenum": np.asarray(vals, dtype=float)})]
         subject = intime = baseline = None
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                subject, intime, baseline = r.subject_id, r.intime_us, r.baseline_scr
-                if r.labevent_id not in seen:
-                    seen.add(r.labevent_id)
-                    ids.append(int(r.labevent_id))
-                    ts.append(int(r.ts_us))
-                    vals.append(float(r.valuenum))
-        new_alert = first_firing(np.asarray(ts, dtype=np.int64), np.asarray(vals, dtype=float),
+            if len(pdf):
+                subject, intime = pdf["subject_id"].iloc[-1], pdf["intime_us"].iloc[-1]
+                baseline = pdf["baseline_scr"].iloc[-1]
+                parts.append(pdf[["labevent_id", "ts_us", "valuenum"]])
+        # re-sent copies share the labevent_id: keep the first seen
+        seen = pd.concat(parts, ignore_index=True).drop_duplicates("labevent_id")
+        new_alert = first_firing(seen["ts_us"].to_numpy(dtype=np.int64),
+                                 seen["valuenum"].to_numpy(dtype=float),
                                  None if baseline is None or pd.isna(baseline) else float(baseline))
-        state.update((ids, ts, vals, new_alert))
-        if new_alert is not None and new_alert != alert:
+        state.update((seen["labevent_id"].tolist(), seen["ts_us"].tolist(),
+                      seen["valuenum"].tolist(), new_alert))
+        if new_alert is not None and new_alert != alert and subject is not None:
             yield pd.DataFrame({"subject_id": [int(subject)], "stay_id": [int(key[0])],
                                 "alert_us": [new_alert], "intime_us": [int(intime)]})
     return update
