@@ -99,17 +99,23 @@ def test_single_stump_matches_newton_formula(spark):
     assert imp.tolist() == [1.0]
 
 
-def test_driver_and_executor_split_search_agree(planted, monkeypatch):
+def test_split_search_paths_agree(planted, monkeypatch):
+    """One partition (search inside the histogram task), several partitions
+    summed on the driver, and several partitions searched on executors must
+    grow the same trees."""
     from wardflow.models import boosting as B
 
     train, _, _, _ = planted
     ps = [BoostParams(n_trees=3, max_depth=3, gain="count"),
           BoostParams(n_trees=3, max_depth=3, gain="hessian", init="zero", reg_lambda=1.0,
                       min_hessian_leaf=1.0)]
-    direct = fit_boosted(train, FEATS, "aki_outcome", ps)
-    monkeypatch.setattr(B, "DIRECT_SUM_ENTRIES", 0)     # force the executor-side search
-    spread = fit_boosted(train, FEATS, "aki_outcome", ps)
-    for a, b in zip(direct, spread):
-        for ta, tb in zip(a.trees, b.trees):
-            assert ta.feature == tb.feature and ta.threshold == tb.threshold
-            assert np.allclose(ta.value, tb.value)
+    fused = fit_boosted(train, FEATS, "aki_outcome", ps)
+    monkeypatch.setattr(B, "right_sized", lambda df, n: df.repartition(3))
+    on_driver = fit_boosted(train, FEATS, "aki_outcome", ps)
+    monkeypatch.setattr(B, "DIRECT_SUM_ENTRIES", 0)
+    on_executors = fit_boosted(train, FEATS, "aki_outcome", ps)
+    for other in (on_driver, on_executors):
+        for a, b in zip(fused, other):
+            for ta, tb in zip(a.trees, b.trees):
+                assert ta.feature == tb.feature and ta.threshold == tb.threshold
+                assert np.allclose(ta.value, tb.value)

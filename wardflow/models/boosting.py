@@ -293,26 +293,40 @@ def _histogram_pass(state: DataFrame, features, cuts, n_bins, trees, want, mask_
                     continue
                 b, g, h, s = b[keep], g[keep], h[keep], s[keep]
                 idx = ((s[:, None] * d + np.arange(d)[None, :]) * n_bins + b).reshape(-1)
-                size = len(nodes) * d * n_bins
-                G = np.bincount(idx, np.repeat(g, d), size)
-                H = np.bincount(idx, np.repeat(h, d), size)
-                C = np.bincount(idx, None, size).astype(float)
-                if i in acc:
-                    acc[i][0] += G
-                    acc[i][1] += H
-                    acc[i][2] += C
-                else:
-                    acc[i] = [G, H, C]
+                # only cells that rows fall in are kept (rows x features, not
+                # nodes x features x bins)
+                cells, inv = np.unique(idx, return_inverse=True)
+                G = np.bincount(inv, np.repeat(g, d), len(cells))
+                H = np.bincount(inv, np.repeat(h, d), len(cells))
+                C = np.bincount(inv, None, len(cells)).astype(float)
+                acc.setdefault(i, []).append((cells, G, H, C))
         parts = []
-        for i, (G, H, C) in acc.items():
-            nz = np.nonzero(C)[0]
-            s, rem = np.divmod(nz, d * n_bins)
+        for i, chunks in acc.items():
+            cells = np.concatenate([c[0] for c in chunks])
+            uniq, inv = np.unique(cells, return_inverse=True)
+            G = np.bincount(inv, np.concatenate([c[1] for c in chunks]), len(uniq))
+            H = np.bincount(inv, np.concatenate([c[2] for c in chunks]), len(uniq))
+            C = np.bincount(inv, np.concatenate([c[3] for c in chunks]), len(uniq))
+            s_, rem = np.divmod(uniq, d * n_bins)
             f, b = np.divmod(rem, n_bins)
-            parts.append(pd.DataFrame({"model": i, "node": want_nodes[i][s], "feat": f, "bin": b,
-                                       "G": G[nz], "H": H[nz], "C": C[nz]}))
+            parts.append(pd.DataFrame({"model": i, "node": want_nodes[i][s_], "feat": f, "bin": b,
+                                       "G": G, "H": H, "C": C}))
         if parts:
             yield pd.concat(parts, ignore_index=True)
 
+    def run_and_split(batches):
+        # A single partition holds every row, so its histograms are complete:
+        # search the splits here and return one row per node.
+        for hist in run(batches):
+            rows = [r for i, g in hist.groupby("model")
+                    for r in _model_splits(int(i), g, d, n_bins, params[int(i)])]
+            if rows:
+                yield pd.DataFrame(rows)
+
+    if state.rdd.getNumPartitions() == 1:
+        found = state.mapInPandas(run_and_split, SPLIT_SCHEMA).toPandas().to_dict("records")
+        return {(int(r["model"]), int(r["node"])): r for r in found}
+
     schema = "model int, node int, feat int, bin int, G double, H double, C double"
     partials = state.mapInPandas(run, schema)
     # Partial histograms are bounded by partitions x (nodes x features x bins).
@@ -344,44 +358,54 @@ SPLIT_SCHEMA = ("model int, node int, Gt double, Ht double, Ct double, gain doub
 
 def _model_splits(model: int, g: pd.DataFrame, d: int, n_bins: int, p: BoostParams) -> list:
     """Best split of every node of one model from its histogram rows
-    (node, feat, bin, G, H, C), all nodes at once."""
-    nodes, slot = np.unique(g["node"].to_numpy(), return_inverse=True)
-    k = len(nodes)
-    G = np.zeros((k, d, n_bins))
-    H = np.zeros((k, d, n_bins))
-    C = np.zeros((k, d, n_bins))
-    idx = (slot, g["feat"].to_numpy(), g["bin"].to_numpy())
-    np.add.at(G, idx, g["G"].to_numpy())
-    np.add.at(H, idx, g["H"].to_numpy())
-    np.add.at(C, idx, g["C"].to_numpy())
-    # every row of a node falls in one bin of every feature
-    Gt, Ht, Ct = G[:, 0, :].sum(1), H[:, 0, :].sum(1), C[:, 0, :].sum(1)
-    GL, HL, CL = np.cumsum(G, 2)[:, :, :-1], np.cumsum(H, 2)[:, :, :-1], np.cumsum(C, 2)[:, :, :-1]
-    GR, HR, CR = Gt[:, None, None] - GL, Ht[:, None, None] - HL, Ct[:, None, None] - CL
-
-    def score(g_, h_, c_):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            if p.gain == "count":
-                return np.where(c_ > 0, g_ * g_ / np.maximum(c_, 1), 0.0)
-            return g_ * g_ / (h_ + p.reg_lambda)
-
-    gain = score(GL, HL, CL) + score(GR, HR, CR) - score(Gt, Ht, Ct)[:, None, None]
-    ok = (CL >= p.min_rows_leaf) & (CR >= p.min_rows_leaf) & (CL > 0) & (CR > 0)
-    if p.min_hessian_leaf > 0:
-        ok &= (HL >= p.min_hessian_leaf) & (HR >= p.min_hessian_leaf)
-    gain = np.where(ok & np.isfinite(gain), gain, -np.inf).reshape(k, -1)
+    (node, feat, bin, G, H, C), evaluated at the bins that hold rows only: an
+    empty bin never changes the cumulative sums, so the first best split is
+    always at a present bin."""
+    g = g.sort_values(["node", "feat", "bin"], kind="stable")
+    node = g["node"].to_numpy()
+    feat = g["feat"].to_numpy()
+    gg, hh, cc = g["G"].to_numpy(float), g["H"].to_numpy(float), g["C"].to_numpy(float)
+    nodes, node_start = np.unique(node, return_index=True)
     out = []
-    for j in range(k):
-        r = {"model": model, "node": int(nodes[j]), "Gt": float(Gt[j]), "Ht": float(Ht[j]),
-             "Ct": float(Ct[j]), "gain": -np.inf, "f": -1, "b": -1,
+    for j, nd in enumerate(nodes):
+        lo = node_start[j]
+        hi = node_start[j + 1] if j + 1 < len(nodes) else len(node)
+        f = feat[lo:hi]
+        first = f == f[0]                      # every row falls in one bin of every feature
+        Gt, Ht, Ct = gg[lo:hi][first].sum(), hh[lo:hi][first].sum(), cc[lo:hi][first].sum()
+        r = {"model": model, "node": int(nd), "Gt": float(Gt), "Ht": float(Ht), "Ct": float(Ct),
+             "gain": -np.inf, "f": -1, "b": -1,
              "GL": 0.0, "HL": 0.0, "CL": 0.0, "GR": 0.0, "HR": 0.0, "CR": 0.0}
-        if gain.shape[1]:
-            flat = int(np.argmax(gain[j]))
-            if np.isfinite(gain[j, flat]):
-                f, b = divmod(flat, n_bins - 1)
-                r.update(gain=float(gain[j, flat]), f=int(f), b=int(b),
-                         GL=float(GL[j, f, b]), HL=float(HL[j, f, b]), CL=float(CL[j, f, b]),
-                         GR=float(GR[j, f, b]), HR=float(HR[j, f, b]), CR=float(CR[j, f, b]))
+        # cumulative sums restarted at each feature
+        starts = np.r_[0, np.nonzero(np.diff(f))[0] + 1]
+        seg = np.repeat(starts, np.diff(np.r_[starts, len(f)]))
+
+        def cum(x):
+            c = np.cumsum(x)
+            return c - np.r_[0, c][seg]
+
+        GL, HL, CL = cum(gg[lo:hi]), cum(hh[lo:hi]), cum(cc[lo:hi])
+        GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if p.gain == "count":
+                def score(a, h_, c_):
+                    return np.where(c_ > 0, a * a / np.maximum(c_, 1), 0.0)
+            else:
+                def score(a, h_, c_):
+                    return a * a / (h_ + p.reg_lambda)
+            gain = score(GL, HL, CL) + score(GR, HR, CR) - score(Gt, Ht, Ct)
+        ok = (CL >= p.min_rows_leaf) & (CR >= p.min_rows_leaf) & (CL > 0) & (CR > 0)
+        if p.min_hessian_leaf > 0:
+            ok &= (HL >= p.min_hessian_leaf) & (HR >= p.min_hessian_leaf)
+        gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
+        if len(gain) and np.isfinite(gain.max()):
+            # equal gains (up to rounding) go to the first feature and bin
+            best = gain.max()
+            k = int(np.argmax(gain >= best - 1e-12 * max(1.0, abs(best))))
+            if np.isfinite(gain[k]):
+                r.update(gain=float(gain[k]), f=int(f[k]), b=int(g["bin"].to_numpy()[lo + k]),
+                         GL=float(GL[k]), HL=float(HL[k]), CL=float(CL[k]),
+                         GR=float(GR[k]), HR=float(HR[k]), CR=float(CR[k]))
         out.append(r)
     return out
 
