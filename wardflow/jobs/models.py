@@ -85,57 +85,57 @@ def _scores(s: Study, name: str) -> DataFrame:
     return _cached(s, f"scores_{name}", build)
 
 
-def logistic_regression_model(spark, root):
+def logistic_regression_model(spark: SparkSession, root: str) -> DataFrame:
     """L2 logistic regression (C = 1, 1000 iterations): test-stay scores."""
     return _scores(study_for(spark, root), "logistic")
 
 
-def random_forest_model(spark, root):
+def random_forest_model(spark: SparkSession, root: str) -> DataFrame:
     """100-tree random forest: test-stay scores."""
     return _scores(study_for(spark, root), "random_forest")
 
 
-def gradient_boosting_model(spark, root):
+def gradient_boosting_model(spark: SparkSession, root: str) -> DataFrame:
     """Gradient boosting, 100 trees of depth 3, rate 0.1: test-stay scores."""
     return _scores(study_for(spark, root), "gbm_default")
 
 
-def shallow_boosting_model(spark, root):
+def shallow_boosting_model(spark: SparkSession, root: str) -> DataFrame:
     """Shallow gradient boosting (50 trees, depth 2, leaves >= 10 rows)."""
     return _scores(study_for(spark, root), "gbm_shallow")
 
 
-def kernel_svm_model(spark, root):
+def kernel_svm_model(spark: SparkSession, root: str) -> DataFrame:
     """RBF-kernel SVM (random Fourier features) with Platt probabilities."""
     return _scores(study_for(spark, root), "svm_rbf")
 
 
-def knn_classifier(spark, root):
+def knn_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Exact 5-nearest-neighbour vote over the whole training set."""
     return _scores(study_for(spark, root), "knn")
 
 
-def approx_knn_classifier(spark, root):
+def approx_knn_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5-nearest-neighbour vote among random-projection bucket mates."""
     return _scores(study_for(spark, root), "approx_knn")
 
 
-def gaussian_nb_model(spark, root):
+def gaussian_nb_model(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian naive Bayes: test-stay posteriors."""
     return _scores(study_for(spark, root), "naive_bayes")
 
 
-def newton_boosting_model(spark, root):
+def newton_boosting_model(spark: SparkSession, root: str) -> DataFrame:
     """Second-order boosting (100 trees, depth 3, rate 0.1, L2 1)."""
     return _scores(study_for(spark, root), "newton_boost")
 
 
-def leafwise_boosting_model(spark, root):
+def leafwise_boosting_model(spark: SparkSession, root: str) -> DataFrame:
     """Leaf-wise boosting (100 trees, depth 3, rate 0.1, leaves >= 20 rows)."""
     return _scores(study_for(spark, root), "leafwise_boost")
 
 
-def soft_vote_ensemble(spark, root):
+def soft_vote_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Mean probability of logistic, shallow and second-order boosting."""
     return _scores(study_for(spark, root), "soft_vote")
 
@@ -155,12 +155,12 @@ def _importances(s: Study) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def feature_importances(spark, root):
+def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Normalised impurity importances of the forest and both GBMs, ranked."""
     return _importances(study_for(spark, root))
 
 
-def top_features(spark, root):
+def top_features(spark: SparkSession, root: str) -> DataFrame:
     """Fifteen most important features of each tree ensemble."""
     imp = _importances(study_for(spark, root))
     return imp.filter(F.col("rank") <= 15).select("model", "rank", "feature", "importance")
@@ -183,13 +183,13 @@ def _write_roc(s: Study, scored: DataFrame, name: str) -> str:
     return path
 
 
-def train_model_leaderboard(spark, root):
+def train_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """All ten models on one split: the five ratios and AUC, best AUC first."""
     s = study_for(spark, root)
     return E.leaderboard(_scored_union(s, MODEL_NAMES))
 
 
-def compare_baseline_models(spark, root):
+def compare_baseline_models(spark: SparkSession, root: str) -> DataFrame:
     """Six baselines compared by AUC, accuracy, sensitivity, specificity."""
     s = study_for(spark, root)
     names = ["logistic", "random_forest", "gbm_default", "svm_rbf", "knn", "naive_bayes"]
@@ -208,7 +208,7 @@ def compare_baseline_models(spark, root):
     return board
 
 
-def compare_boosting_and_voting(spark, root):
+def compare_boosting_and_voting(spark: SparkSession, root: str) -> DataFrame:
     """AUC of logistic, shallow, second-order and leaf-wise boosting, and
     their soft vote."""
     s = study_for(spark, root)
@@ -218,7 +218,7 @@ def compare_boosting_and_voting(spark, root):
     return E.roc_auc(scored).select("model", "auc")
 
 
-def replicate_paper_gbm(spark, root):
+def replicate_paper_gbm(spark: SparkSession, root: str) -> DataFrame:
     """The published shallow GBM: top-15 features; metrics and ROC points are
     written beside the run."""
     s = study_for(spark, root)
@@ -231,7 +231,7 @@ def replicate_paper_gbm(spark, root):
     return imp.filter(F.col("rank") <= 15).select("rank", "feature", "importance")
 
 
-def tune_gbm_grid(spark, root):
+def tune_gbm_grid(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold grid search of gradient boosting over 192 settings; the best
     setting is refitted on all training rows and its test AUC recorded."""
     from wardflow.models.tuning import GRID, cross_validate_grid, grid_settings
