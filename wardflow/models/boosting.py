@@ -358,54 +358,62 @@ SPLIT_SCHEMA = ("model int, node int, Gt double, Ht double, Ct double, gain doub
 
 def _model_splits(model: int, g: pd.DataFrame, d: int, n_bins: int, p: BoostParams) -> list:
     """Best split of every node of one model from its histogram rows
-    (node, feat, bin, G, H, C), evaluated at the bins that hold rows only: an
-    empty bin never changes the cumulative sums, so the first best split is
-    always at a present bin."""
-    g = g.sort_values(["node", "feat", "bin"], kind="stable")
-    node = g["node"].to_numpy()
-    feat = g["feat"].to_numpy()
-    gg, hh, cc = g["G"].to_numpy(float), g["H"].to_numpy(float), g["C"].to_numpy(float)
-    nodes, node_start = np.unique(node, return_index=True)
+    (node, feat, bin, G, H, C), all nodes at once. Splits are evaluated at the
+    bins that hold rows only: an empty bin never changes the cumulative sums,
+    so the first best split is always at a present bin. Equal gains (up to
+    rounding) go to the first feature and bin."""
+    if not len(g):
+        return []
+    order = np.lexsort((g["bin"].to_numpy(), g["feat"].to_numpy(), g["node"].to_numpy()))
+    node = g["node"].to_numpy()[order]
+    feat = g["feat"].to_numpy()[order]
+    bins = g["bin"].to_numpy()[order]
+    gg, hh, cc = (g[c].to_numpy(float)[order] for c in ("G", "H", "C"))
+    n = len(node)
+    nodes, nstart, nidx = np.unique(node, return_index=True, return_inverse=True)
+    # cumulative sums restarted at every (node, feature) segment
+    seg_new = np.r_[True, (node[1:] != node[:-1]) | (feat[1:] != feat[:-1])]
+    seg_first = np.maximum.accumulate(np.where(seg_new, np.arange(n), 0))
+
+    def cum(x):
+        c = np.cumsum(x)
+        return c - np.r_[0.0, c][seg_first]
+
+    GL, HL, CL = cum(gg), cum(hh), cum(cc)
+    # node totals from the node's first feature (every row is in one bin of it)
+    first_feat = feat[nstart][nidx]
+    in_first = feat == first_feat
+    Gt = np.bincount(nidx[in_first], gg[in_first], len(nodes))
+    Ht = np.bincount(nidx[in_first], hh[in_first], len(nodes))
+    Ct = np.bincount(nidx[in_first], cc[in_first], len(nodes))
+    GR, HR, CR = Gt[nidx] - GL, Ht[nidx] - HL, Ct[nidx] - CL
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        if p.gain == "count":
+            def score(a, h_, c_):
+                return np.where(c_ > 0, a * a / np.maximum(c_, 1), 0.0)
+        else:
+            def score(a, h_, c_):
+                return a * a / (h_ + p.reg_lambda)
+        gain = score(GL, HL, CL) + score(GR, HR, CR) - score(Gt, Ht, Ct)[nidx]
+    ok = (CL >= p.min_rows_leaf) & (CR >= p.min_rows_leaf) & (CL > 0) & (CR > 0)
+    if p.min_hessian_leaf > 0:
+        ok &= (HL >= p.min_hessian_leaf) & (HR >= p.min_hessian_leaf)
+    gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
+    best = np.maximum.reduceat(gain, nstart)
+    tol = 1e-12 * np.maximum(1.0, np.abs(np.where(np.isfinite(best), best, 0.0)))
+    cand = np.isfinite(best[nidx]) & (gain >= (best - tol)[nidx])
+    pick = np.minimum.reduceat(np.where(cand, np.arange(n), n), nstart)
     out = []
     for j, nd in enumerate(nodes):
-        lo = node_start[j]
-        hi = node_start[j + 1] if j + 1 < len(nodes) else len(node)
-        f = feat[lo:hi]
-        first = f == f[0]                      # every row falls in one bin of every feature
-        Gt, Ht, Ct = gg[lo:hi][first].sum(), hh[lo:hi][first].sum(), cc[lo:hi][first].sum()
-        r = {"model": model, "node": int(nd), "Gt": float(Gt), "Ht": float(Ht), "Ct": float(Ct),
-             "gain": -np.inf, "f": -1, "b": -1,
+        r = {"model": model, "node": int(nd), "Gt": float(Gt[j]), "Ht": float(Ht[j]),
+             "Ct": float(Ct[j]), "gain": -np.inf, "f": -1, "b": -1,
              "GL": 0.0, "HL": 0.0, "CL": 0.0, "GR": 0.0, "HR": 0.0, "CR": 0.0}
-        # cumulative sums restarted at each feature
-        starts = np.r_[0, np.nonzero(np.diff(f))[0] + 1]
-        seg = np.repeat(starts, np.diff(np.r_[starts, len(f)]))
-
-        def cum(x):
-            c = np.cumsum(x)
-            return c - np.r_[0, c][seg]
-
-        GL, HL, CL = cum(gg[lo:hi]), cum(hh[lo:hi]), cum(cc[lo:hi])
-        GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
-        with np.errstate(divide="ignore", invalid="ignore"):
-            if p.gain == "count":
-                def score(a, h_, c_):
-                    return np.where(c_ > 0, a * a / np.maximum(c_, 1), 0.0)
-            else:
-                def score(a, h_, c_):
-                    return a * a / (h_ + p.reg_lambda)
-            gain = score(GL, HL, CL) + score(GR, HR, CR) - score(Gt, Ht, Ct)
-        ok = (CL >= p.min_rows_leaf) & (CR >= p.min_rows_leaf) & (CL > 0) & (CR > 0)
-        if p.min_hessian_leaf > 0:
-            ok &= (HL >= p.min_hessian_leaf) & (HR >= p.min_hessian_leaf)
-        gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
-        if len(gain) and np.isfinite(gain.max()):
-            # equal gains (up to rounding) go to the first feature and bin
-            best = gain.max()
-            k = int(np.argmax(gain >= best - 1e-12 * max(1.0, abs(best))))
-            if np.isfinite(gain[k]):
-                r.update(gain=float(gain[k]), f=int(f[k]), b=int(g["bin"].to_numpy()[lo + k]),
-                         GL=float(GL[k]), HL=float(HL[k]), CL=float(CL[k]),
-                         GR=float(GR[k]), HR=float(HR[k]), CR=float(CR[k]))
+        k = int(pick[j])
+        if k < n:
+            r.update(gain=float(gain[k]), f=int(feat[k]), b=int(bins[k]),
+                     GL=float(GL[k]), HL=float(HL[k]), CL=float(CL[k]),
+                     GR=float(GR[k]), HR=float(HR[k]), CR=float(CR[k]))
         out.append(r)
     return out
 
