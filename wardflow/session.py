@@ -57,7 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="wardflow-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     # getCheckpointDir returns a per-application subfolder; keep that one.
