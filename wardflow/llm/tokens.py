@@ -40,7 +40,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Words of these characters need no Unicode normalisation, and WORD_PATTERN splits them, in lower case, as PLAIN_PARTS does.
 PLAIN_WORD = r"^[!-~À-ÖØ-öø-ÿ]+$"
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|\n|[^a-z0-9ß-öø-ÿ\n]+")
-BLOCK_BYTES = 8 << 20
+#: Larger blocks repeat more words; a block's arrays take about ten times its size.
+BLOCK_BYTES = 16 << 20
 MAX_PARTS = 300_000
 
 
@@ -202,7 +203,7 @@ def decode_ids(df: DataFrame, spec: str, ids: str = "ids", text: str = "decoded"
         pieces = piece_table(shared.value)
         for batch in batches:
             at = 0
-            for part in blocks(batch.column(len(keep))):
+            for part in blocks(batch.column(len(keep)), BLOCK_BYTES // 2):
                 rows = batch.slice(at, len(part))
                 at += len(part)
                 flat, starts = unpacked(part)

@@ -1,7 +1,7 @@
 """Token ids in compressed wavelet-matrix files.
 
 Documents are put in ascending order of their ids over the whole output, encoded
-and cut into shards of about a million tokens; no document is cut. A shard is one
+and cut into shards of up to 16 MB of text; no document is cut. A shard is one
 row of one Parquet file, so any store that Spark writes to can hold it. It has a
 wavelet matrix of the shard's tokens: one plane of bits for each binary digit,
 most significant first, each ordered by the digits before, with the number of set
@@ -25,10 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import read_input
-from wardflow.llm.tokens import blocks, tokenizer_json, word_table
+from wardflow.llm.tokens import BLOCK_BYTES, blocks, tokenizer_json, word_table
 from wardflow.session import work_dir
 
-SHARD_TOKENS = 1 << 20
 RANK_BITS = 512
 SHARD_SCHEMA = ("shard long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, alphabet binary, "
                 "planes array<binary>, ranks array<binary>")
@@ -45,19 +44,19 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
-        alphabet, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
-        place = np.empty(len(order), np.uint16 if len(order) <= 1 << 16 else np.uint32)
-        place[order] = np.arange(len(order))
-        level, planes, ranks = place[codes], [], []
-        for digit in reversed(range(max(1, (len(order) - 1).bit_length()))):
+        counts = np.bincount(tokens)
+        alphabet = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+        place = np.zeros(len(counts), np.uint16 if len(alphabet) <= 1 << 16 else np.uint32)
+        place[alphabet] = np.arange(len(alphabet))
+        level, planes, ranks = place[tokens], [], []
+        for digit in reversed(range(max(1, (len(alphabet) - 1).bit_length()))):
             ones = (level >> digit & 1).astype(bool)
             bits = np.packbits(ones)
             planes.append(bits.tobytes())
             blocks_of_bits = np.add.reduceat(np.bitwise_count(bits), np.arange(0, len(bits), RANK_BITS // 8), dtype=np.uint32)
             ranks.append(np.concatenate([[0], np.cumsum(blocks_of_bits)]).astype("<u4").tobytes())
             level = np.concatenate([level[~ones], level[ones]])
-        return cls(len(tokens), alphabet[order].astype("<u4").tobytes(), planes, ranks)
+        return cls(len(tokens), alphabet.astype("<u4").tobytes(), planes, ranks)
 
     def _ones(self, plane: int, to: int) -> int:
         """Set bits among the first ``to`` of a plane."""
@@ -128,40 +127,27 @@ class WaveletMatrix:
         return self.alphabet[level]
 
 
-def write_token_shards(docs: DataFrame, spec: str, end_token: int, path: str, shard_tokens: int = SHARD_TOKENS) -> None:
+def write_token_shards(docs: DataFrame, spec: str, end_token: int, path: str, shard_bytes: int = BLOCK_BYTES) -> None:
     """Encode ``docs`` (doc_id, text), close each document with ``end_token`` and write one file a shard."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(spec)
     ordered = docs.select("doc_id", F.col("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
-    def row(number, ids, lengths, tokens):
-        flat = np.concatenate(tokens)
-        matrix = WaveletMatrix.build(flat)
-        return pa.RecordBatch.from_pylist([{
-            "shard": (TaskContext.get().partitionId() << 32) + number, "n_tokens": len(flat), "doc_ids": np.concatenate(ids),
-            "doc_tokens": np.concatenate(lengths), "alphabet": matrix.alphabet.tobytes(),
-            "planes": [x.tobytes() for x in matrix.planes], "ranks": [x.tobytes() for x in matrix.ranks]}], schema=out)
-
     out = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
                      ("alphabet", pa.binary()), ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
 
     def run(batches):
-        table = word_table(shared.value)
-        number, held, ids, lengths, tokens = 0, 0, [], [], []
+        table, shard = word_table(shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             at = 0
-            for part in blocks(batch.column(1), 2 * shard_tokens):
+            for part in blocks(batch.column(1), shard_bytes):
                 flat, starts = table.encode(part)
-                ids.append(batch.column(0).slice(at, len(part)).to_numpy(zero_copy_only=False))
-                lengths.append(np.diff(starts) + 1)
-                tokens.append(np.insert(flat, starts[1:], end_token))
-                at += len(part)
-                held += len(tokens[-1])
-                if held >= shard_tokens:
-                    yield row(number, ids, lengths, tokens)
-                    number, held, ids, lengths, tokens = number + 1, 0, [], [], []
-        if held:
-            yield row(number, ids, lengths, tokens)
+                matrix = WaveletMatrix.build(np.insert(flat, starts[1:], end_token))
+                yield pa.RecordBatch.from_pylist([{
+                    "shard": shard, "n_tokens": matrix.n, "doc_ids": batch.column(0).slice(at, len(part)), "doc_tokens": np.diff(starts) + 1,
+                    "alphabet": matrix.alphabet.tobytes(), "planes": [x.tobytes() for x in matrix.planes],
+                    "ranks": [x.tobytes() for x in matrix.ranks]}], schema=out)
+                shard, at = shard + 1, at + len(part)
 
     ordered.mapInArrow(run, SHARD_SCHEMA).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
