@@ -9,11 +9,13 @@ each shingle; its product with its own transpose has the sizes of all overlaps.
   shingles, so only these entries take part. The order comes from hashed counts over
   all texts; it decides how much work there is, never what is found.
 * Columns are dealt out in blocks by shingle. A set first meets one leader in each
-  column; the pairs' overlaps are summed over the blocks, pairs whose sizes or
-  partial overlaps rule out a link are discarded, and the rest are compared whole.
-  That joins a group of thousands of copies with as many links.
+  column; the pairs' overlaps are summed over the blocks, pairs whose sizes rule out
+  a link are discarded, and each set is compared whole with its best leader.
+  That joins a group of thousands of copies with a few links for each. Sets that miss
+  it are compared with some other leaders.
 * Then, in columns where sets of different components still meet, the product is
-  formed for the pairs of different components, so no link between them is lost.
+  formed for the pairs of different components whose sizes and places in the column
+  still allow enough overlap, so no link between them is lost.
 
 Texts with equal sets are one row of the matrix throughout. Words are split at ASCII
 white space, and A to Z count as lower case. Shingles are held as 64-bit hashes.
@@ -38,6 +40,8 @@ from wardflow.llm.tokens import blocks
 
 WORDS, PERCENT = 5, 75
 SLOT_BITS = 22
+#: Rounds of comparing sets with leaders of other groups, and partners of a set in each, before all other pairs.
+LEADER_ROUNDS, PARTNERS = 2, 4
 #: Counts below this within a block of texts are left out of the hashed counts.
 LEAST_COUNT = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -145,12 +149,11 @@ def shared_entries(sets: DataFrame) -> DataFrame:
         (F.col("set") != F.col("leader.set")) | F.col("next").isNotNull()).drop("next")
 
 
-def surviving(pairs: DataFrame) -> DataFrame:
-    """Sum the overlaps of pairs (a, b, n, m, left, right: the places of a column) and keep those that may link."""
-    first = F.max(may_link(F.col("n"), F.col("m"), F.least(F.col("n") - F.col("left"), F.col("m") - F.col("right"))))
-    rest = F.greatest(F.ceil(F.col("n") * PERCENT / 100), F.ceil(F.col("m") * PERCENT / 100)) - 1
-    return pairs.groupBy("a", "b", "n", "m").agg(F.count("*").alias("overlap"), first.alias("first")).filter(
-        F.col("first") & may_link(F.col("n"), F.col("m"), F.col("overlap") + rest))
+def could_be_first(n, m, left, right):
+    """Whether sets can link if a column at these places is the first that they share: all else they share comes after it.
+
+    Linked sets pass this at their first common column, so asking for it in each column loses none."""
+    return may_link(n, m, F.least(n - left, m - right))
 
 
 @F.arrow_udf(T.LongType())
@@ -160,13 +163,12 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(left, right)], pa.int64())
 
 
-def linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that link, compared whole."""
-    spark = texts.sparkSession
-    slot = F.explode(F.array(*[F.shiftrightunsigned(x, 64 - SLOT_BITS) for x in "ab"]))
-    wanted = np.zeros(1 << SLOT_BITS, bool)  # at most a row for each slot comes to the driver
-    wanted[pairs.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    shared = spark.sparkContext.broadcast(np.packbits(wanted))
+def whole_sets(texts: DataFrame, wanted_sets: DataFrame) -> DataFrame:
+    """set and all (its packed, sorted shingles) for the sets wanted, and a few others."""
+    slots = wanted_sets.select(F.shiftrightunsigned("set", 64 - SLOT_BITS).alias("slot")).distinct().toPandas()
+    wanted = np.zeros(1 << SLOT_BITS, bool)  # at most a row for each slot has come to the driver
+    wanted[slots["slot"].to_numpy(np.int64)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def run(batches):
         chosen = np.unpackbits(shared.value).astype(bool)
@@ -178,34 +180,56 @@ def linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep = keep[chosen[names[keep].view(np.uint64) >> np.uint64(64 - SLOT_BITS)]]
                 yield pa.RecordBatch.from_arrays([pa.array(names[keep]), pa.array([hashes[starts[i]:starts[i + 1]].tobytes() for i in keep], pa.binary())], names=["set", "all"])
 
-    sets = staged(texts.select("text").mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
+    return staged(texts.select("text").mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
+
+
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b, n, m) that link, compared whole."""
     left, right = (sets.select(F.col("set").alias(f"{x}_set"), F.col("all").alias(f"{x}_all")) for x in "ab")
     both = pairs.join(left, F.col("a") == F.col("a_set")).join(right, F.col("b") == F.col("b_set"))
     return both.filter(may_link(F.col("n"), F.col("m"), overlap("a_all", "b_all"))).select("a", "b")
 
 
+def grouped(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of columns in which sets of several groups meet, with their group."""
+    groups = connected_components(links)
+    known = entries.join(groups, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("component", "set").alias("group"))
+    several = known.groupBy(F.col("column").alias("c")).agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("c")
+    return staged(known.join(several, F.col("column") == F.col("c"), "left_semi"), "open-shingles")
+
+
+def other_leaders(entries: DataFrame, number: int) -> DataFrame:
+    """A few pairs for each set: with sets of other groups that lead its columns in an order that changes with ``number``."""
+    order = F.struct(F.xxhash64("set", "column", F.lit(number)).alias("h"), F.col("set"), F.col("n"), F.col("group"))
+    led = entries.withColumn("leader", F.min(order).over(Window.partitionBy("column"))).filter(
+        (F.col("leader.group") != F.col("group")) & may_link(F.col("n"), F.col("leader.n"), F.least("n", "leader.n")))
+    pairs = led.select(F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m")).groupBy("a", "b", "n", "m").count()
+    best = Window.partitionBy("b").orderBy(F.desc("count"), F.xxhash64("a", F.lit(number)))
+    return pairs.withColumn("at", F.row_number().over(best)).filter(F.col("at") <= PARTNERS).select("a", "b", "n", "m")
+
+
 def near_duplicate_groups(texts: DataFrame) -> DataFrame:
     """Per row of ``texts`` (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id of its group."""
     levels = texts.sparkSession.sparkContext.broadcast(column_levels(texts))
     rows = staged(set_rows(texts, levels), "shingle-heads")
-    sets = rows.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("head").alias("head"))
-    entries = staged(shared_entries(sets), "shared-shingles")
-
-    with_leader = entries.filter("set <> leader.set").select(
-        F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m"), F.col("leader.place").alias("left"), F.col("place").alias("right"))
-    nearest = surviving(with_leader).groupBy("b").agg(F.max_by(F.struct("a", "n", "m"), F.struct("overlap", "a")).alias("x"))
-    links = staged(linked(texts, staged(nearest.select("x.a", "b", "x.n", "x.m"), "leader-pairs")), "leader-links")
-    groups = connected_components(links)
-
-    known = entries.join(groups, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("component", "set").alias("group"))
-    several = known.groupBy(F.col("column").alias("c")).agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("c")
-    open_columns = staged(known.join(several, F.col("column") == F.col("c"), "left_semi"), "open-shingles")
-    left = open_columns.select("column", F.col("set").alias("a"), F.col("n"), F.col("place").alias("left"), F.col("group").alias("g"))
-    right = open_columns.select(F.col("column").alias("c"), F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("right"), F.col("group").alias("h"))
-    across = left.join(right, (F.col("column") == F.col("c")) & (F.col("a") < F.col("b")) & (F.col("g") != F.col("h")) & (
-        F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT))
-    more = linked(texts, staged(surviving(across).select("a", "b", "n", "m"), "open-pairs"))
-    groups = connected_components(links.unionAll(more))
+    heads = rows.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("head").alias("head"))
+    entries = staged(shared_entries(heads), "shared-shingles")
+    sets = whole_sets(texts, entries)
+
+    with_leader = entries.filter("set <> leader.set").filter(may_link(F.col("n"), F.col("leader.n"), F.least("n", "leader.n"))).groupBy(
+        F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m")).agg(F.count("*").alias("overlap"))
+    nearest = with_leader.groupBy("b").agg(F.max_by(F.struct("a", "n", "m"), F.struct("overlap", "a")).alias("x"))
+    links = staged(linked(nearest.select("x.a", "b", "x.n", "x.m"), sets), "leader-links")
+    still_open = grouped(entries, links)
+    for number in range(LEADER_ROUNDS):
+        links = links.unionAll(staged(linked(other_leaders(still_open, number), sets), "leader-links"))
+        still_open = grouped(still_open, links)
+
+    left = still_open.select("column", F.col("set").alias("a"), F.col("n"), F.col("place").alias("left"), F.col("group").alias("g"))
+    right = still_open.select(F.col("column").alias("c"), F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("right"), F.col("group").alias("h"))
+    across = left.join(right, (F.col("column") == F.col("c")) & (F.col("a") < F.col("b")) & (F.col("g") != F.col("h")) & could_be_first(
+        F.col("n"), F.col("m"), F.col("left"), F.col("right")))
+    groups = connected_components(links.unionAll(linked(across.select("a", "b", "n", "m").distinct(), sets)))
 
     named = rows.join(groups, F.col("set") == F.col("node"), "left").select("doc_id", "n", F.coalesce("component", "set").alias("group"))
     least = named.filter("n > 0").groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("first"))

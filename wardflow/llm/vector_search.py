@@ -131,7 +131,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
     def searched(asking: DataFrame, blocks: DataFrame) -> DataFrame:
         # New names for Spark's analyser: both sides come from the same table.
         asking = asking.select(*[F.col(x).alias(x) for x in ("id", "v", "dim", "block", "part", "floor")])
-        blocks = blocks.select("id", "v", "dim", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long").alias("part"))
+        blocks = blocks.select("id", "v", "dim", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
         return asking.groupBy("dim", "block", "part").cogroup(blocks.groupBy("dim", "block", "part")).applyInArrow(compare, FOUND)
 
     def merged(found: DataFrame) -> DataFrame:
