@@ -178,7 +178,15 @@ def _scored_union(s: Study, names: list) -> DataFrame:
 
 def _write_roc(s: Study, scored: DataFrame, name: str) -> str:
     path = work_dir(s.spark, name)
-    E.roc_curve_points(scored).coalesce(1).write.parquet(path)
+    E.roc_curve_points(scored).write.parquet(path)
+    s.outputs[name] = path
+    return path
+
+
+def _write_report(s: Study, report: DataFrame, name: str) -> str:
+    """Store a result table; ``s.outputs`` tells where."""
+    path = work_dir(s.spark, name)
+    report.write.parquet(path)
     s.outputs[name] = path
     return path
 
@@ -186,7 +194,9 @@ def _write_roc(s: Study, scored: DataFrame, name: str) -> str:
 def train_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """All ten models on one split: the five ratios and AUC, best AUC first."""
     s = study_for(spark, root)
-    return E.leaderboard(_scored_union(s, MODEL_NAMES))
+    board = E.leaderboard(_scored_union(s, MODEL_NAMES))
+    return s.spark.read.schema(board.schema).parquet(_write_report(s, board, "model_leaderboard")).orderBy(
+        F.col("auc").desc(), "model")
 
 
 def compare_baseline_models(spark: SparkSession, root: str) -> DataFrame:
@@ -224,9 +234,7 @@ def replicate_paper_gbm(spark: SparkSession, root: str) -> DataFrame:
     s = study_for(spark, root)
     scored = _scored_union(s, ["gbm_shallow"])
     _write_roc(s, scored, "paper_gbm_roc_points")
-    board = E.leaderboard(scored).first()
-    s.outputs["paper_gbm_metrics"] = {k: board[k] for k in ("auc", "accuracy", "sensitivity",
-                                                            "specificity")}
+    _write_report(s, E.leaderboard(scored), "paper_gbm_metrics")
     imp = _importances(s).filter(F.col("model") == "gbm_shallow")
     return imp.filter(F.col("rank") <= 15).select("rank", "feature", "importance")
 
@@ -257,5 +265,5 @@ def tune_gbm_grid(spark: SparkSession, root: str) -> DataFrame:
         scored = score_frame(test, [model], ["stay_id", label], names=["score"])
         auc = E.roc_auc(scored.withColumn("model", F.lit("tuned_gbm")).withColumnRenamed(
             label, "outcome")).first()["auc"]
-        s.outputs["tuned_gbm"] = {"setting": g, "test_auc": auc}
+        _write_report(s, s.spark.createDataFrame([{**g, "test_auc": auc}]), "tuned_gbm")
     return ranked

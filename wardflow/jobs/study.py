@@ -6,6 +6,8 @@ the stage instead of recomputing the upstream plan."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators.joins import right_sized
@@ -28,12 +30,13 @@ class Study:
         self.preset = preset
         self.t = ClinicalTables(spark, root)
         self._stages: dict[str, DataFrame] = {}
+        self.suffix = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:8]  # keeps the views of two studies apart
         self.outputs: dict[str, str] = {}
         self.fitted: dict[str, object] = {}
 
     def stage(self, name: str, build) -> DataFrame:
         if name not in self._stages:
-            self._stages[name] = publish_stage(build(), name)
+            self._stages[name] = publish_stage(build(), f"{name}_{self.suffix}")
         return self._stages[name]
 
     @property
@@ -134,9 +137,16 @@ class Study:
 _STUDIES: dict[tuple, Study] = {}
 
 
+def folder_state(spark: SparkSession, root: str) -> tuple:
+    """Changes when files are added to the folder or replaced by others of another size."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    summary = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def study_for(spark: SparkSession, root: str, preset: AkiStudy = AKI) -> Study:
     """The shared Study of (session, root, preset)."""
-    key = (id(spark), root.rstrip("/"), preset)
+    key = (id(spark), root.rstrip("/"), preset, folder_state(spark, root))
     s = _STUDIES.get(key)
     if s is None or s.spark.sparkContext._jsc is None:
         s = Study(spark, root, preset)

@@ -98,22 +98,12 @@ class BoostedModel:
         return m
 
     def feature_importances(self) -> np.ndarray:
-        """Impurity decrease per feature, normalised within each tree, averaged
-        over trees, normalised to sum 1 (all 0 if no split was made)."""
-        d = len(self.features)
+        """Impurity decrease per feature, summed over the model's trees and
+        divided by the total (all 0 if no split was made)."""
         if self.gains is None or not len(self.gains):
-            return np.zeros(d)
-        per_tree = []
-        for g in self.gains:
-            s = g.sum()
-            if s > 0:
-                per_tree.append(g / s)
-        if not per_tree:
-            return np.zeros(d)
-        imp = np.mean(per_tree, axis=0) if len(per_tree) == len(self.gains) else \
-            np.sum(per_tree, axis=0) / len(self.gains)
-        s = imp.sum()
-        return imp / s if s > 0 else imp
+            return np.zeros(len(self.features))
+        gains = np.sum(self.gains, axis=0)
+        return gains / gains.sum() if gains.sum() > 0 else gains
 
     def transform(self, df: DataFrame, keep: list, n_trees: int | None = None) -> DataFrame:
         """Adds score (probability of class 1) to ``keep`` columns."""
@@ -171,7 +161,8 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
     base = data.select(F.col(label).cast("double").alias("_y"),
                        (F.col(fold_col) if fold_col in data.columns else F.lit(-1)).cast("int").alias("_fold"),
                        *[F.col(c).cast("double").alias(c) for c in features])
-    max_bins = max(p.max_bins for p in params)
+    # All models share one binning, so none gets more value ranges than it allows.
+    max_bins = min(p.max_bins for p in params)
     cuts = quantile_cuts(base, features, max_bins)
     n_bins = max(len(c) for c in cuts) + 1
     d = len(features)

@@ -25,12 +25,12 @@ def lab_quantiles(labevents: DataFrame, percents=(5, 25, 50, 75, 95)) -> DataFra
                       *[F.col("_q")[i].alias(f"p{p:02d}") for i, p in enumerate(percents)])
 
 
-def patients_per_code(diagnoses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (version, upper-cased code): exact rows and a HyperLogLog++ estimate
-    of distinct patients."""
+def patients_per_code(diagnoses: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per (version, upper-cased code): exact rows and an estimate of distinct
+    patients from mergeable sketches, which are exact for small groups."""
     return (diagnoses.groupBy("icd_version", F.upper("icd_code").alias("icd_code"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("subject_id", rsd).cast("double").alias("patients_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", sketch_bits)).cast("double").alias("patients_estimate")))
 
 
 def feature_quantile_bins(table: DataFrame, study: AkiStudy = AKI, n_bins: int = 256) -> DataFrame:

@@ -23,6 +23,7 @@ from wardflow.plans import features as FT
 from wardflow.plans import outcome as O
 from wardflow.presets import AKI, AkiStudy
 from wardflow.sources.schemas import SCHEMAS
+from wardflow.sources.tables import read_if_written
 
 
 class KeyedTable:
@@ -33,10 +34,7 @@ class KeyedTable:
         self.columns = [f.name for f in schema.fields]
 
     def _records(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return read_if_written(self.spark, self.path)
 
     def current(self) -> DataFrame:
         rec = self._records()
@@ -88,9 +86,8 @@ class InputLog:
                 f"{self.path}/{name}")
 
     def table(self, name: str, patients: DataFrame | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}")
-        except Exception:
+        df = read_if_written(self.spark, f"{self.path}/{name}", SCHEMAS[name])
+        if df is None:
             df = self.spark.createDataFrame([], SCHEMAS[name])
         df = df.select(*[f.name for f in SCHEMAS[name].fields]).distinct()
         if patients is not None and "subject_id" in df.columns:
@@ -117,16 +114,27 @@ class IncrementalStudy:
         self.path = path
         self._cohort = None
         self._features = None
+        self._held: list = []
+
+    def _hold(self, df: DataFrame) -> DataFrame:
+        """Keep a frame that a merge uses several times, until ``_release``."""
+        self._held.append(df.persist())
+        return df
+
+    def _release(self, counts: dict) -> dict:
+        while self._held:
+            self._held.pop().unpersist()
+        return counts
 
     def _labelled(self, who: DataFrame) -> DataFrame:
         t = {n: self.inputs.table(n, who) for n in
              ("icustays", "patients", "diagnoses_icd", "labevents")}
-        cohort = C.build_cohort(t["icustays"], t["patients"], t["diagnoses_icd"], t["labevents"],
-                                self.study).persist()
+        cohort = self._hold(C.build_cohort(t["icustays"], t["patients"], t["diagnoses_icd"],
+                                           t["labevents"], self.study))
         return O.label_outcome(cohort, t["labevents"], self.study)
 
     def _features_for(self, who: DataFrame) -> DataFrame:
-        lab = self._labelled(who).persist()
+        lab = self._hold(self._labelled(who))
         t = {n: self.inputs.table(n, who) for n in SCHEMAS if n not in ("d_items", "model_scores")}
         # admissions are keyed by hadm_id; restrict through their subject_id
         return FT.build_feature_table(lab, t["patients"], t["admissions"], t["diagnoses_icd"],
@@ -148,11 +156,11 @@ class IncrementalStudy:
     def apply_cohort_batch(self, batch: dict) -> dict:
         """Merge one batch into the labelled cohort; returns change counts."""
         self.inputs.add(batch)
-        who = touched_patients(batch).persist()
-        return self.cohort_table().merge(self._labelled(who), who, "subject_id")
+        who = self._hold(touched_patients(batch))
+        return self._release(self.cohort_table().merge(self._labelled(who), who, "subject_id"))
 
     def apply_feature_batch(self, batch: dict) -> dict:
         """Merge one batch into the feature table; returns change counts."""
         self.inputs.add(batch)
-        who = touched_patients(batch).persist()
-        return self.feature_table().merge(self._features_for(who), who, "subject_id")
+        who = self._hold(touched_patients(batch))
+        return self._release(self.feature_table().merge(self._features_for(who), who, "subject_id"))

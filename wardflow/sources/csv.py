@@ -13,10 +13,12 @@ from pyspark.sql import types as T
 def write_single_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     """Write ``df`` as one headed CSV file in the new folder ``path`` (an
     existing folder is an error, never replaced), rows ordered by
-    ``order_by``. A single ordered file is a sink-side requirement; the sort
-    itself is a distributed range sort merged in order into one writer."""
-    out = df.orderBy(*order_by) if order_by else df
-    (out.coalesce(1).write.mode("errorifexists")
+    ``order_by``. A single ordered file is a sink-side requirement, so one task
+    sorts (spilling to disk if need be) and writes."""
+    out = df.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
+    (out.write.mode("errorifexists")
         .option("header", True).option("nullValue", "").option("emptyValue", '""')
         .option("quoteAll", False).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

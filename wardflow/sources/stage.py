@@ -20,7 +20,3 @@ def publish_stage(df: DataFrame, name: str) -> DataFrame:
     cached.unpersist()
     staged.createOrReplaceTempView(name)
     return staged
-
-
-def drop_stage(spark, name: str) -> None:
-    spark.catalog.dropTempView(name)

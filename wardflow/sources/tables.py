@@ -3,6 +3,7 @@ declared schema (no inference), so scans prune columns and push filters."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.schemas import SCHEMAS
@@ -17,6 +18,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a folder."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory()
+
+
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet.
+    Any other failure to read is an error: it must not pass for an empty table."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class ClinicalTables:
     """Lazily read raw tables of one export. Attribute access by table name."""
 

@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.sources.schemas import SCHEMAS
+from wardflow.sources.tables import is_folder, read_if_written, table_path
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(root))
+    """A table stored as a folder grows by new part files; one stored as a single
+    file is picked out of the root by its name."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, table_path(root, name)):
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def micros(col: str):
@@ -29,11 +32,6 @@ def micros(col: str):
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), F.col(col))
 
 
-def from_micros(col: str):
-    return F.expr(EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
-                                              F.col(col).cast("decimal(20,0)") / F.lit(1_000_000))
-
-
 def keyed_update_sink(path: str):
     """foreachBatch writer: the batch's rows are appended to ``path/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -43,9 +41,8 @@ def keyed_update_sink(path: str):
 
 def read_latest(spark: SparkSession, path: str, key: list, columns: list, schema) -> DataFrame:
     """Latest written row per key across all batches (empty when none)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    df = read_if_written(spark, path)
+    if df is None:
         return spark.createDataFrame([], schema)
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in columns if c not in key])

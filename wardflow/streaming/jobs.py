@@ -44,9 +44,12 @@ def stream_lab_results(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- first-day aggregates over a stream, per cohort stay ---------------------------
 
-def _first_day_stream(spark, root, table, stays, study: AkiStudy):
+def _first_day_stream(spark, root, table, stays, study: AkiStudy, wanted=None):
+    """Events of the stays' first day without copies. What is not ``wanted`` goes before
+    copies are looked for, so no state is kept for it."""
     ev = table_stream(spark, root, table)
-    st = F.broadcast(stays.select("stay_id", "intime"))
+    ev = ev if wanted is None else ev.filter(wanted)
+    st = stays.select("stay_id", "intime")
     j = ev.join(st, "stay_id").filter(
         F.col("charttime").between(F.col("intime"), F.col("intime") + F.expr(study.feature_window)))
     return j.drop("intime").dropDuplicates()
@@ -54,8 +57,8 @@ def _first_day_stream(spark, root, table, stays, study: AkiStudy):
 
 def run_first_day_vitals(spark, root, stays: DataFrame, out: str, checkpoint: str,
                          study: AkiStudy = AKI) -> None:
-    rows = _first_day_stream(spark, root, "chartevents", stays, study).filter(
-        F.col("itemid").isin(list(study.vital_items)) & F.col("valuenum").isNotNull())
+    rows = _first_day_stream(spark, root, "chartevents", stays, study,
+                             F.col("itemid").isin(list(study.vital_items)) & F.col("valuenum").isNotNull())
     agg = rows.groupBy("stay_id").agg(*[
         F.avg(F.when(F.col("itemid") == item, F.col("valuenum"))).alias(name)
         for name, item in study.vitals])
