@@ -40,6 +40,8 @@ from wardflow.llm.tokens import blocks
 
 WORDS, PERCENT = 5, 75
 SLOT_BITS = 22
+#: Bytes of a shingle's hash in whole sets. With 5, two sets of 1,000 seem to share one shingle more than they do once in a million pairs.
+SET_BYTES = 5
 #: Rounds of comparing sets with leaders of other groups, and partners of a set in each, before all other pairs.
 LEADER_ROUNDS, PARTNERS = 2, 4
 #: Counts below this within a block of texts are left out of the hashed counts.
@@ -129,7 +131,9 @@ def set_rows(texts: DataFrame, levels) -> DataFrame:
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
-    """Entries of columns that several sets have: column, set, n, place, and the column's leader, its first set."""
+    """Entries of columns that several sets have: column, set, n, place, and the column's leader, its first set.
+
+    Most columns have two sets; if their sizes and places rule out a link, the column is left out."""
     names = ["column", "set", "n", "place"]
 
     def spread(batches):
@@ -145,8 +149,12 @@ def shared_entries(sets: DataFrame) -> DataFrame:
     entries = sets.select("set", "n", "head").mapInArrow(spread, "column long, set long, n long, place long")
     order = Window.partitionBy("column").orderBy("set")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return entries.withColumn("leader", F.first(F.struct("set", "n", "place")).over(so_far)).withColumn("next", F.lead("set").over(order)).filter(
-        (F.col("set") != F.col("leader.set")) | F.col("next").isNotNull()).drop("next")
+    entry = F.struct("set", "n", "place")
+    near = {"before": F.lag(entry), "before2": F.lag("set", 2), "after": F.lead(entry), "after2": F.lead("set", 2)}
+    seen = entries.select("*", F.first(entry).over(so_far).alias("leader"), *[x.over(order).alias(name) for name, x in near.items()])
+    other = F.coalesce("before", "after")
+    more = (F.col("before").isNotNull() & F.col("after").isNotNull()) | F.col("before2").isNotNull() | F.col("after2").isNotNull()
+    return seen.filter(other.isNotNull() & (more | could_be_first(F.col("n"), other["n"], F.col("place"), other["place"]))).drop(*near)
 
 
 def could_be_first(n, m, left, right):
@@ -156,15 +164,25 @@ def could_be_first(n, m, left, right):
     return may_link(n, m, F.least(n - left, m - right))
 
 
+def pack_set(hashes: np.ndarray) -> bytes:
+    """The first ``SET_BYTES`` bytes of each hash. Whole sets are most of what is written and shuffled."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - SET_BYTES:].tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    hashes = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
+    hashes[:, 8 - SET_BYTES:] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
+    return hashes.view("<u8").reshape(-1)
+
+
 @F.arrow_udf(T.LongType())
 def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Shingles that two packed, sorted sets share."""
-    return pa.array([len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True))
-                     for a, b in zip(left, right)], pa.int64())
+    """Shingles that two packed sets share."""
+    return pa.array([len(np.intersect1d(unpack_set(a.as_py()), unpack_set(b.as_py()), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
 
 
 def whole_sets(texts: DataFrame, wanted_sets: DataFrame) -> DataFrame:
-    """set and all (its packed, sorted shingles) for the sets wanted, and a few others."""
+    """set and all (its packed shingles) for the sets wanted, and a few others."""
     slots = wanted_sets.select(F.shiftrightunsigned("set", 64 - SLOT_BITS).alias("slot")).distinct().toPandas()
     wanted = np.zeros(1 << SLOT_BITS, bool)  # at most a row for each slot has come to the driver
     wanted[slots["slot"].to_numpy(np.int64)] = True
@@ -178,7 +196,7 @@ def whole_sets(texts: DataFrame, wanted_sets: DataFrame) -> DataFrame:
                 names = set_names(hashes, starts)
                 keep = np.unique(names, return_index=True)[1]
                 keep = keep[chosen[names[keep].view(np.uint64) >> np.uint64(64 - SLOT_BITS)]]
-                yield pa.RecordBatch.from_arrays([pa.array(names[keep]), pa.array([hashes[starts[i]:starts[i + 1]].tobytes() for i in keep], pa.binary())], names=["set", "all"])
+                yield pa.RecordBatch.from_arrays([pa.array(names[keep]), pa.array([pack_set(hashes[starts[i]:starts[i + 1]]) for i in keep], pa.binary())], names=["set", "all"])
 
     return staged(texts.select("text").mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
 
