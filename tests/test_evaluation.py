@@ -6,8 +6,8 @@ import itertools
 import numpy as np
 import pytest
 
-from wardflow.plans.evaluation import (classification_metrics, confusion_counts, roc_auc,
-                                       roc_curve_points)
+from wardflow.plans.evaluation import (_score_bucket, best_model, classification_metrics,
+                                       confusion_counts, leaderboard, roc_auc, roc_curve_points)
 
 # Published hold-out results: (tp, fn, tn, fp) and
 # (sensitivity, specificity, ppv, npv, accuracy), one row per model.
@@ -59,3 +59,20 @@ def test_auc_equals_pair_count_and_roc_laws(spark):
     assert pts[0]["threshold"] == float("inf") and pts[0]["fpr"] == 0 and pts[0]["tpr"] == 0
     assert pts[-1]["fpr"] == 1 and pts[-1]["tpr"] == 1
     assert all(a["fpr"] <= b["fpr"] and a["tpr"] <= b["tpr"] for a, b in zip(pts, pts[1:]))
+
+
+def test_crowded_scores_spread_over_ordered_buckets(spark):
+    rng = np.random.default_rng(8)
+    tiny = 10.0 ** rng.uniform(-12, -1, 4000)
+    scores = np.sort(np.concatenate([tiny, 1 - tiny, rng.random(2000), [0.0, 1.0, 0.5]]))
+    df = spark.createDataFrame([(float(x),) for x in scores], "score double").withColumn("bucket", _score_bucket("score"))
+    buckets = [r["bucket"] for r in df.orderBy("score").collect()]
+    assert buckets == sorted(buckets)
+    assert max(np.unique(buckets, return_counts=True)[1]) < len(scores) / 100
+
+
+def test_best_model_has_the_highest_auc(spark):
+    rows = [(m, i, s, int(s >= 0.5), y) for m, scores in {"a": (0.9, 0.2, 0.6), "b": (0.1, 0.2, 0.9), "c": (0.9, 0.1, 0.8)}.items()
+            for i, (s, y) in enumerate(zip(scores, (1, 0, 1)))]
+    board = leaderboard(spark.createDataFrame(rows, "model string, stay_id long, score double, predicted int, outcome int"))
+    assert [tuple(r) for r in best_model(board).collect()] == [("a", 1.0)]

@@ -39,5 +39,7 @@ def cohort_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The 52-column study table (stage table ``aki_feature_table``)."""
-    return study_for(spark, root).features
+    """The 52-column study table (stage table ``aki_feature_table``), also written as a headed CSV."""
+    s = study_for(spark, root)
+    s.csv("feature_csv", s.features)
+    return s.features

@@ -37,7 +37,7 @@ def export_feature_csv(spark: SparkSession, root: str) -> DataFrame:
     back by header with the table's types."""
     s = study_for(spark, root)
     table = s.features
-    return read_csv(spark, s.outputs["feature_csv"], table.schema)
+    return read_csv(spark, s.csv("feature_csv", table), table.schema)
 
 
 def approx_lab_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def prepare_model_dataset(spark: SparkSession, root: str) -> DataFrame:
     (``aki_sparse_report``) and the wide prepared table is written as a headed
     CSV (ids, label, kept features in input order; ``Study.outputs``)."""
     s = study_for(spark, root)
-    s.prepared                      # stages the wide table and writes its CSV
+    s.csv("prepared_csv", s.prepared)
     keep = list(s.preset.id_columns) + [s.preset.label]
     return s.imputer.transform(s.coded, keep=keep, long=True)
 

@@ -58,13 +58,15 @@ class Study:
     @property
     def features(self) -> DataFrame:
         t, p = self.t, self.preset
-        table = self.stage("aki_feature_table", lambda: FT.build_feature_table(
+        return self.stage("aki_feature_table", lambda: FT.build_feature_table(
             self.labelled, t.patients, t.admissions, t.diagnoses_icd, t.labevents,
             t.chartevents, t.outputevents, p))
-        if "feature_csv" not in self.outputs:
-            self.outputs["feature_csv"] = write_single_csv(
-                table, work_dir(self.spark, "aki_feature_table_csv"), ["subject_id"])
-        return table
+
+    def csv(self, name: str, table: DataFrame) -> str:
+        """Folder of the table's headed CSV file, ordered by patient; written when first asked for."""
+        if name not in self.outputs:
+            self.outputs[name] = write_single_csv(table, work_dir(self.spark, name), ["subject_id"])
+        return self.outputs[name]
 
     @property
     def coded(self) -> DataFrame:
@@ -96,11 +98,7 @@ class Study:
         def build():
             return self.imputer.transform(self.coded, keep=ids)
 
-        table = self.stage("aki_prepared", build)
-        if "prepared_csv" not in self.outputs:
-            self.outputs["prepared_csv"] = write_single_csv(
-                table, work_dir(self.spark, "aki_prepared_csv"), ["subject_id"])
-        return table
+        return self.stage("aki_prepared", build)
 
     @property
     def split(self) -> DataFrame:

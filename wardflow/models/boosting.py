@@ -5,7 +5,7 @@ NumPy, the sums of gradients G, hessians H and row counts C per (model, node,
 feature, bin) for its rows, and Spark adds them up (a partial + final hash
 aggregate). The driver receives only these histograms, whose size is bounded
 by models x nodes x features x bins, chooses the splits, and broadcasts the
-grown trees in the next pass. Row margins live in an array column that is
+grown trees in the next pass. Features are binned once; row margins live in an array column that is
 refreshed after every tree, with the lineage cut by a reliable checkpoint
 every few trees.
 
@@ -117,6 +117,22 @@ def _bins(x: np.ndarray, cuts: list) -> np.ndarray:
     return out
 
 
+def _row_bins(packed, d: int, n_bins: int) -> np.ndarray:
+    """The bins (rows x features) that ``_binned`` packed."""
+    return np.frombuffer(b"".join(packed), np.min_scalar_type(n_bins - 1)).reshape(-1, d)
+
+
+def _binned(base: DataFrame, features: list, cuts: list, n_bins: int) -> DataFrame:
+    """Label, fold, margins and the packed bins of all features, one byte each
+    for up to 256 bins: what every later pass reads."""
+    def run(batches):
+        for pdf in batches:
+            bins = _bins(pdf[features].to_numpy(dtype=float), cuts).astype(np.min_scalar_type(n_bins - 1))
+            yield pdf[["_y", "_fold", "_m"]].assign(_b=[row.tobytes() for row in bins])
+
+    return base.mapInPandas(run, "_y double, _fold int, _m array<double>, _b binary")
+
+
 def score_frame(df: DataFrame, models: list, keep: list, n_trees=None, names=None) -> DataFrame:
     """One probability column per model (sigmoid of the boosted margin)."""
     feats = models[0].features
@@ -180,8 +196,8 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
                                    gains=np.zeros((0, d))))
     inits = np.array([m.init_margin for m in models])
     n_rows = sum(v[0] for v in fold_stats.values())
-    state = right_sized(base.withColumn("_m", F.array(*[F.lit(float(v)) for v in inits])),
-                        n_rows).persist()
+    start = base.withColumn("_m", F.array(*[F.lit(float(v)) for v in inits]))
+    state = right_sized(_binned(start, features, cuts, n_bins), n_rows).persist()
     state.count()
     mask_arr = np.array([-10**9 if mk is None else mk for mk in masks])
     checkpoint_root(spark)
@@ -200,8 +216,7 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
             want = {i: fr for i, fr in frontier.items() if fr}
             if not want:
                 break
-            hist = _histogram_pass(state, features, cuts, n_bins, trees, want, mask_arr, pending,
-                                   params)
+            hist = _histogram_pass(state, d, n_bins, trees, want, mask_arr, pending, params)
             new_frontier = {i: [] for i in active}
             for i, nodes in want.items():
                 p, tree = params[i], trees[i]
@@ -242,15 +257,13 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
         # Every few trees fold the pending trees into stored margins and cut
         # the lineage with a reliable checkpoint.
         if (t + 1) % checkpoint_every == 0 and t + 1 < max_trees:
-            state = _advance_margins(state, features, cuts, pending, params)
+            state = _advance_margins(state, d, n_bins, pending, params)
             pending = {i: [] for i in range(m_count)}
     state.unpersist()
     return models
 
 
-def _histogram_pass(state: DataFrame, features, cuts, n_bins, trees, want, mask_arr, pending,
-                    params):
-    d = len(features)
+def _histogram_pass(state: DataFrame, d, n_bins, trees, want, mask_arr, pending, params):
     rates = [p.learning_rate for p in params]
     want_nodes = {i: np.asarray(nodes) for i, nodes in want.items()}
 
@@ -259,8 +272,7 @@ def _histogram_pass(state: DataFrame, features, cuts, n_bins, trees, want, mask_
         for pdf in batches:
             if not len(pdf):
                 continue
-            x = pdf[features].to_numpy(dtype=float)
-            bins = _bins(x, cuts)
+            bins = _row_bins(pdf["_b"], d, n_bins)
             y = pdf["_y"].to_numpy(dtype=float)
             fold = pdf["_fold"].to_numpy()
             margins = np.stack(pdf["_m"].to_numpy())
@@ -409,7 +421,7 @@ def _model_splits(model: int, g: pd.DataFrame, d: int, n_bins: int, p: BoostPara
     return out
 
 
-def _advance_margins(state: DataFrame, features, cuts, pending, params) -> DataFrame:
+def _advance_margins(state: DataFrame, d, n_bins, pending, params) -> DataFrame:
     """Fold pending trees into the stored margins; checkpoint the result."""
     rates = [p.learning_rate for p in params]
     schema = state.schema
@@ -419,7 +431,7 @@ def _advance_margins(state: DataFrame, features, cuts, pending, params) -> DataF
             if not len(pdf):
                 yield pdf
                 continue
-            bins = _bins(pdf[features].to_numpy(dtype=float), cuts)
+            bins = _row_bins(pdf["_b"], d, n_bins)
             m = np.stack(pdf["_m"].to_numpy()).copy()
             for i, trees in pending.items():
                 for tree in trees:

@@ -1,34 +1,20 @@
-"""Joins: size-checked broadcast and equi + interval ("events in window") joins."""
+"""The equi + interval ("events in window") join, and partitions for iterative fits."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its row count is known to be at most this.
-# Beyond it the join falls back to a shuffle join (with AQE skew handling).
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    Meant for stage tables that are materialised already (counting is cheap);
-    above the bound the frame is returned unchanged and Spark shuffles."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def events_in_window(episodes: DataFrame, events: DataFrame, key: str, ts: str,
-                     lo, hi, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     lo, hi) -> DataFrame:
     """Inner join of episodes to events on ``key`` with lo <= events.ts <= hi.
 
     ``lo`` and ``hi`` map an episode-column getter to a Column, e.g.
     ``lambda ep: ep("intime") - F.expr("INTERVAL 7 DAYS")``. The equality key
     always stays in the join (an equi-join with a residual range filter,
-    never a nested loop). Episodes are the small side. Event columns keep
-    their names; episode columns are available as ``ep.<name>``."""
-    ep = small_side(episodes, broadcast_rows).alias("ep")
+    never a nested loop). Spark broadcasts the episodes if their size in bytes
+    allows it, and splits hot keys otherwise. Event columns keep their names; episode columns are available as ``ep.<name>``."""
+    ep = episodes.alias("ep")
     ev = events.alias("ev")
 
     def epcol(c):

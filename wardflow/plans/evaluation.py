@@ -47,15 +47,18 @@ def score_histogram(scored: DataFrame, group="model", score="score", label="outc
         F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
 
 
-# Scores are probabilities; ordered work is split into this many score buckets
-# per model so no model's distinct scores are sorted in a single task.
-SCORE_BUCKETS = 1024
+# Ordered work is split into score buckets, so no model's distinct scores are
+# sorted in a single task. A bucket spans this share of the distance to 0 or 1,
+# whichever is nearer, because many models' scores crowd there.
+BUCKETS_PER_FACTOR_E = 128
 
 
 def _score_bucket(score: str):
-    clamped = F.least(F.greatest(F.col(score) * SCORE_BUCKETS, F.lit(-1.0)),
-                      F.lit(float(SCORE_BUCKETS)))
-    return F.floor(clamped).cast("int")
+    """A bucket number that never falls as the score rises."""
+    s = F.col(score)
+    below = F.floor(F.ln(s) * BUCKETS_PER_FACTOR_E)
+    above = F.floor(-F.ln(1 - s) * BUCKETS_PER_FACTOR_E)
+    return F.when(s <= 0, -1_000_000).when(s < 0.5, below).when(s < 1, above).otherwise(1_000_000).cast("int")
 
 
 def _ordered_histogram(scored, group, score, label, descending):

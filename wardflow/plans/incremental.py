@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import small_side
 from wardflow.plans import cohort as C
 from wardflow.plans import features as FT
 from wardflow.plans import outcome as O
@@ -58,7 +57,7 @@ class KeyedTable:
         """Replace the rows of the affected scope (``scope`` holds the distinct
         ``scope_col`` values) by ``fresh``: write only changed rows (upserts)
         and rows that disappeared (deletes). Returns the change counts."""
-        current = self.current().join(small_side(scope), scope_col, "left_semi").select(*self.columns)
+        current = self.current().join(scope, scope_col, "left_semi").select(*self.columns)
         fresh = fresh.select(*self.columns)
         upserts = fresh.subtract(current).withColumn("_op", F.lit("upsert"))
         gone = current.join(fresh.select(self.key), self.key, "left_anti").withColumn(

@@ -3,8 +3,8 @@ rows to a quarantine with their table and reasons, keep one row of each set
 of exact copies, and write clean typed tables.
 
 Validation is column expressions plus left joins to the parent tables' key
-sets; each table is read once and written twice (clean, quarantine). The
-summary counts come from one aggregate per table."""
+sets; each table is written twice (clean, quarantine). The summary counts come
+from the written files, so no raw table is held in memory."""
 
 from __future__ import annotations
 
@@ -54,22 +54,18 @@ def ingest_table(spark: SparkSession, root: str, name: str, run_dir: str) -> Dat
     """Validate and write one table; returns its one-row summary."""
     raw = read_table(spark, root, name)
     cols = raw.columns
-    checked = _reasons(spark, root, name, raw).persist()
+    checked = _reasons(spark, root, name, raw)
     bad = checked.filter(F.col("_reason") != "")
     good = checked.filter(F.col("_reason") == "").select(*cols)
     clean = good.distinct()
     (bad.select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), *cols)
      .write.parquet(f"{run_dir}/quarantine/{name}"))
     clean.write.parquet(f"{run_dir}/clean/{name}")
-    written = spark.read.parquet(f"{run_dir}/clean/{name}").count()
-    summary = checked.agg(F.count(F.lit(1)).alias("rows_read"),
-                          F.count(F.when(F.col("_reason") != "", 1)).alias("rows_bad"))
-    out = summary.select(F.lit(name).alias("table_name"), "rows_read", "rows_bad",
-                         (F.col("rows_read") - F.col("rows_bad") - F.lit(written)).alias("rows_copies"),
-                         F.lit(written).cast("long").alias("rows_written"))
-    result = spark.createDataFrame(out.collect(), out.schema)
-    checked.unpersist()
-    return result
+    read = raw.count()
+    n_bad, written = (spark.read.parquet(f"{run_dir}/{kind}/{name}").count() for kind in ("quarantine", "clean"))
+    return spark.createDataFrame(
+        [(name, read, n_bad, read - n_bad - written, written)],
+        "table_name string, rows_read long, rows_bad long, rows_copies long, rows_written long")
 
 
 def ingest_clinical_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
