@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.tables import read_input
+from wardflow.llm.tables import read_input, staged
 from wardflow.session import work_dir
 
 #: Fields of a record's header line, by version of the ARC format.
@@ -202,5 +202,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Convert all pages from ARC to WARC files and describe the records that the files hold."""
     path = work_dir(spark, "warc")
-    write_warc(read_arc(export_arc(read_input(spark, root, "pages"))), path)
+    # Finding the first record of each payload and writing the archives are two passes; the ARC files are parsed once for both.
+    records = staged(read_arc(export_arc(read_input(spark, root, "pages"))), "arc-records")
+    write_warc(records, path)
     return read_warc(spark, path)
