@@ -29,6 +29,12 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return out.filter("a <> b").distinct()
 
 
+def drawn_together(links: DataFrame) -> DataFrame:
+    """One round over the links (a, b): others with the same components, in which most nodes have their smallest one."""
+    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
+    return staged(_star(_star(ordered, True), False), "links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` has two id columns, a and b. Returns node and component (its smallest node) for every linked node."""
     a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.llm.components import connected_components
+from wardflow.llm.components import connected_components, drawn_together
 from wardflow.llm.tables import read_input, staged
 from wardflow.llm.tokens import blocks
 
@@ -209,9 +209,12 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def grouped(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The entries of columns in which sets of several groups meet, with their group."""
-    groups = connected_components(links)
-    known = entries.join(groups, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("component", "set").alias("group"))
+    """The entries of columns in which sets of several groups meet, with their group.
+
+    A set's group is the smallest set that it has a link to. A component may have several groups for now: their sets
+    are compared once more than needed, and no link is lost."""
+    groups = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+    known = entries.join(groups, F.col("set") == F.col("node"), "left").select("column", "set", "n", "place", F.coalesce("least", "set").alias("group"))
     several = known.groupBy(F.col("column").alias("c")).agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("c")
     return staged(known.join(several, F.col("column") == F.col("c"), "left_semi"), "open-shingles")
 
@@ -237,10 +240,10 @@ def near_duplicate_groups(texts: DataFrame) -> DataFrame:
     with_leader = entries.filter("set <> leader.set").filter(may_link(F.col("n"), F.col("leader.n"), F.least("n", "leader.n"))).groupBy(
         F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m")).agg(F.count("*").alias("overlap"))
     nearest = with_leader.groupBy("b").agg(F.max_by(F.struct("a", "n", "m"), F.struct("overlap", "a")).alias("x"))
-    links = staged(linked(nearest.select("x.a", "b", "x.n", "x.m"), sets), "leader-links")
+    links = drawn_together(staged(linked(nearest.select("x.a", "b", "x.n", "x.m"), sets), "leader-links"))
     still_open = grouped(entries, links)
     for number in range(LEADER_ROUNDS):
-        links = links.unionAll(staged(linked(other_leaders(still_open, number), sets), "leader-links"))
+        links = drawn_together(links.unionAll(staged(linked(other_leaders(still_open, number), sets), "leader-links")))
         still_open = grouped(still_open, links)
 
     left = still_open.select("column", F.col("set").alias("a"), F.col("n"), F.col("place").alias("left"), F.col("group").alias("g"))
