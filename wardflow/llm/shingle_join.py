@@ -10,7 +10,8 @@ each shingle; its product with its own transpose has the sizes of all overlaps.
   all texts; it decides how much work there is, never what is found.
 * Columns are dealt out in blocks by shingle. A set first meets one leader in each
   column; the pairs' overlaps are summed over the blocks, pairs whose sizes rule out
-  a link are discarded, and each set is compared whole with its best leader.
+  a link are discarded, and each set is compared with its best leader: by sketches
+  that bound the overlap from above first, and whole where these allow a link.
   That joins a group of thousands of copies with a few links for each. Sets that miss
   it are compared with some other leaders.
 * Then, in columns where sets of different components still meet, the product is
@@ -114,8 +115,25 @@ def set_names(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of some equal ranges of hashes, two to four on average."""
+    bits = max(1, len(hashes).bit_length() - 2)
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+@F.arrow_udf(T.LongType())
+def most_shared(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The most shingles that sets with these sketches can share: the smaller count of each range, summed."""
+    out = []
+    for a, b in zip(left, right):
+        a, b = np.frombuffer(a.as_py(), np.uint8), np.frombuffer(b.as_py(), np.uint8)
+        ranges = min(len(a), len(b))
+        out.append(int(np.minimum(a.reshape(ranges, -1).sum(1), b.reshape(ranges, -1).sum(1)).sum()))
+    return pa.array(out, pa.int64())
+
+
 def set_rows(texts: DataFrame, levels) -> DataFrame:
-    """Per text: doc_id, n (shingles), set (a hash of them all) and head (the first ones, packed)."""
+    """Per text: doc_id, n (shingles), set (a hash of them all), head (the first ones, packed) and sketch."""
     def run(batches):
         for batch in batches:
             at = 0
@@ -124,10 +142,12 @@ def set_rows(texts: DataFrame, levels) -> DataFrame:
                 n = np.diff(starts)
                 ends = starts[:-1] + np.where(n > 0, first_shingles(n), 0)
                 head = pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(n), pa.array(set_names(hashes, starts)), head], names=["doc_id", "n", "set", "head"])
+                sketches = pa.array([sketch(hashes[a:b]) for a, b in zip(starts, starts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(n), pa.array(set_names(hashes, starts)), head, sketches],
+                                                 names=["doc_id", "n", "set", "head", "sketch"])
                 at += len(part)
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, set long, head binary")
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, set long, head binary, sketch binary")
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
@@ -201,11 +221,18 @@ def whole_sets(texts: DataFrame, wanted_sets: DataFrame) -> DataFrame:
     return staged(texts.select("text").mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b, n, m) that link, compared whole."""
-    left, right = (sets.select(F.col("set").alias(f"{x}_set"), F.col("all").alias(f"{x}_all")) for x in "ab")
-    both = pairs.join(left, F.col("a") == F.col("a_set")).join(right, F.col("b") == F.col("b_set"))
-    return both.filter(may_link(F.col("n"), F.col("m"), overlap("a_all", "b_all"))).select("a", "b")
+def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b, n, m) with a column of both their sets: left and right."""
+    left, right = (sets.select(F.col("set").alias(f"{x}_set"), F.col(column).alias(name)) for x, name in (("a", "left"), ("b", "right")))
+    return pairs.join(left, F.col("a") == F.col("a_set")).join(right, F.col("b") == F.col("b_set"))
+
+
+def linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b, n, m) that link. Sketches rule most others out, so few sets are written and compared whole."""
+    possible = staged(with_both(pairs, sketches, "sketch").filter(
+        may_link(F.col("n"), F.col("m"), most_shared("left", "right"))).select("a", "b", "n", "m"), "possible-links")
+    sets = whole_sets(texts, possible.select(F.explode(F.array("a", "b")).alias("set")))
+    return with_both(possible, sets, "all").filter(may_link(F.col("n"), F.col("m"), overlap("left", "right"))).select("a", "b")
 
 
 def grouped(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,22 +262,22 @@ def near_duplicate_groups(texts: DataFrame) -> DataFrame:
     rows = staged(set_rows(texts, levels), "shingle-heads")
     heads = rows.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("head").alias("head"))
     entries = staged(shared_entries(heads), "shared-shingles")
-    sets = whole_sets(texts, entries)
+    sketches = staged(rows.filter("n > 0").groupBy("set").agg(F.first("sketch").alias("sketch")), "sketches")
 
     with_leader = entries.filter("set <> leader.set").filter(may_link(F.col("n"), F.col("leader.n"), F.least("n", "leader.n"))).groupBy(
         F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m")).agg(F.count("*").alias("overlap"))
     nearest = with_leader.groupBy("b").agg(F.max_by(F.struct("a", "n", "m"), F.struct("overlap", "a")).alias("x"))
-    links = drawn_together(staged(linked(nearest.select("x.a", "b", "x.n", "x.m"), sets), "leader-links"))
+    links = drawn_together(staged(linked(nearest.select("x.a", "b", "x.n", "x.m"), texts, sketches), "leader-links"))
     still_open = grouped(entries, links)
     for number in range(LEADER_ROUNDS):
-        links = drawn_together(links.unionAll(staged(linked(other_leaders(still_open, number), sets), "leader-links")))
+        links = drawn_together(links.unionAll(staged(linked(other_leaders(still_open, number), texts, sketches), "leader-links")))
         still_open = grouped(still_open, links)
 
     left = still_open.select("column", F.col("set").alias("a"), F.col("n"), F.col("place").alias("left"), F.col("group").alias("g"))
     right = still_open.select(F.col("column").alias("c"), F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("right"), F.col("group").alias("h"))
     across = left.join(right, (F.col("column") == F.col("c")) & (F.col("a") < F.col("b")) & (F.col("g") != F.col("h")) & could_be_first(
         F.col("n"), F.col("m"), F.col("left"), F.col("right")))
-    groups = connected_components(links.unionAll(linked(across.select("a", "b", "n", "m").distinct(), sets)))
+    groups = connected_components(links.unionAll(linked(across.select("a", "b", "n", "m").distinct(), texts, sketches)))
 
     named = rows.join(groups, F.col("set") == F.col("node"), "left").select("doc_id", "n", F.coalesce("component", "set").alias("group"))
     least = named.filter("n > 0").groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("first"))
