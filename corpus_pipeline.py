@@ -16,13 +16,13 @@ from wardflow.llm.quality import fit_quality, quality_scorer
 from wardflow.llm.shingle_join import near_duplicate_groups
 from wardflow.llm.tables import read_input, staged
 from wardflow.llm.tokens import encode_texts, tokenizer_json
-from wardflow.llm.toxicity import fit_toxicity, toxicity_scorer
+from wardflow.llm.toxicity import text_id, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents with a toxicity score below one half."""
-    score = toxicity_scorer(spark, fit_toxicity(docs, read_input(spark, sf_dir, "labels")))
-    return docs.filter(score("text") < 0.5)
+    toxic = toxicity_scores(docs, read_input(spark, sf_dir, "labels")).filter("score >= 0.5").select("id")
+    return docs.join(staged(toxic, "toxic-texts").withColumnRenamed("id", "toxic_text"), text_id("text") == F.col("toxic_text"), "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,6 +106,11 @@ def labelled(spark, marked, plain, label):
     return spark.createDataFrame(rows + [(5000, None, None, None), (5001, "", None, None)], DOCS), labels
 
 
+def toxicity_of(docs, labels):
+    scores = toxicity.toxicity_scores(docs, labels)
+    return docs.join(scores, toxicity.text_id("text") == scores["id"]).select("doc_id", toxicity.fold("doc_id", 5).alias("fold"), "score").collect()
+
+
 def test_toxicity_on_held_out_texts(spark):
     def marked(words, rng):
         for at in rng.integers(0, 40, 4):
@@ -113,12 +118,32 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
 
     docs, labels = labelled(spark, marked, " ".join, "toxic")
-    score = toxicity.toxicity_scorer(spark, toxicity.fit_toxicity(docs, labels))
-    rows = docs.select("doc_id", toxicity.fold("doc_id", 5).alias("fold"), score("text").alias("score")).collect()
+    rows = toxicity_of(docs, labels)
     right = [(r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in rows if r["fold"] == 0 and r["doc_id"] < 5000]
     assert np.mean(right) > 0.97 and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def letter_ratios(spark, texts):
+    counts = toxicity.count_letters(spark.createDataFrame(texts, "text string, label int"))
+    return toxicity.log_ratios(counts)
+
+
+def evidence_of(spark, texts, ratios):
+    found = toxicity.text_evidence(spark.createDataFrame([(t,) for t in texts], "text string"), ratios)
+    ids = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.text_id("text").alias("of"))
+    return {r["text"]: r["total"] for r in ids.join(found, ids["of"] == found["id"]).collect()}
+
+
+def test_every_ngram_of_a_large_vocabulary_counts(spark):
+    rng = np.random.default_rng(3)
+    words = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 5))) for _ in range(100_000)]  # made up; 600,000 n-grams, hardly one twice
+    texts = [(" ".join(words[i::1000]), i % 2) for i in range(1000)]
+    ratios = letter_ratios(spark, texts)
+    assert ratios.count() > 800_000
+    found = evidence_of(spark, [t for t, _ in texts], ratios)
+    assert all((found[t] > 0) == bool(label) for t, label in texts)
+
+
 def test_quality_on_held_out_texts(spark):
     docs, labels = labelled(spark, lambda words, rng: "$$$ ".join(words), " ".join, "quality")
     score = quality.quality_scorer(spark, quality.fit_quality(docs, labels))
@@ -135,5 +160,5 @@ def test_empty_tables(spark, spec, docs, tmp_dir):
     assert shingle_join.near_duplicate_groups(none).count() == 0
     wavelet.write_token_shards(none, spec, 2, f"{tmp_dir}/none")
     assert wavelet.read_token_shards(spark, f"{tmp_dir}/none").count() == 0
-    assert toxicity.fit_toxicity(docs, labels).score(pa.array(["a", None])).tolist() == [0, 0]
+    assert [r["score"] for r in toxicity_of(docs, labels)] == [0] * len(ODD)
     assert quality.fit_quality(docs, labels).score(pa.array(["a", None])).tolist() == [1, 1]

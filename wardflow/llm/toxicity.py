@@ -2,17 +2,19 @@
 
 Two models of the letters of words, one of toxic and one of ordinary texts, give
 each letter a probability after the (up to) five letters before it in its word.
-Both discount what they have seen and give the rest to one shared lower-order model,
-whose counts are of distinct continuations over all texts. Where neither class has
-evidence of its own, both therefore say the same and the letter counts for nothing;
-rare words are judged by the beginnings and endings that they share with others.
+Both discount what they have seen and give the rest to one model of all texts, which does
+the same with a lower-order model, whose counts are of distinct continuations. Where
+neither class has evidence of its own, both therefore say the same and the letter counts
+for nothing; rare words are judged by the beginnings and endings that they share with others.
 
-The score of a text is the difference of its two log-likelihoods, normalised by
-length, put through a logistic curve fitted on texts that the models did not see.
+The score of a text is the difference of its two log-likelihoods, as a sum and normalised
+by length, and that of its most toxic word, which a long text would drown out, put through
+a logistic curve fitted on texts that the models did not see.
 
-All labelled training texts are counted, in Spark. Of the n-grams, the
-ones that chance does not explain are kept for scoring, at most ``MAX_NGRAMS``; the
-others count as not distinctive. That bounds what executors hold.
+All labelled training texts are counted, in Spark, and every n-gram counted stays in a
+written table, with what each history leaves to n-grams that never followed it. Texts
+are scored by a join of that table with the distinct n-grams of each block of texts, so
+nothing that grows with the corpus is held by one process.
 
 Defined results: a NULL or empty text has no evidence and gets the score of a text
 whose likelihoods are equal; without any labelled text of one class, every score is
@@ -20,29 +22,31 @@ whose likelihoods are equal; without any labelled text of one class, every score
 
 from __future__ import annotations
 
-import functools
-from dataclasses import dataclass
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardflow.llm.labels import fit_logistic, fold, labelled_texts
 from wardflow.llm.tables import read_input, staged
-from wardflow.llm.tokens import blocks
+from wardflow.llm.tokens import BLOCK_BYTES, blocks
 
 HISTORY = 5
 DISCOUNT = 0.75
-MAX_NGRAMS = 400_000
-#: A log-likelihood ratio that chance seldom gives any of some million n-grams.
-LEAST_EVIDENCE = 12.0
+#: Letters for which a class takes the word of the model of both, besides those discounted. Classes of one language mostly agree.
+STRENGTH = 10.0
 #: Training texts scored to fit the logistic curve, at most.
 CURVE_TEXTS = 20_000
-TABLE_BITS = 21
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Words whose letters are hashed at a time.
+WORDS = 1 << 17
+FACTOR = 0x9E3779B97F4A7C15
+#: Tells the key of a history from that of an n-gram with the same letters.
+HISTORY_MARK = 0x5851F42D4C957F2D
 
 
 def letter_hashes(words: pa.Array, history: int = HISTORY):
@@ -55,16 +59,19 @@ def letter_hashes(words: pa.Array, history: int = HISTORY):
     start = np.maximum.accumulate(np.where(breaks, at, 0))[:-1]  # of the word before each next letter
     longest = np.minimum(at[1:] - start, history)
 
+    # Letters weighted by powers of a factor: a difference of sums has the letters between, and the inverse power moves them to the front.
+    powers, inverse = (np.cumprod(np.full(len(letters) + 1, x, np.uint64)) for x in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * powers[:-1])])
+
     def hashed(length: np.ndarray, end: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(end), np.uint64)
-        for back in range(history, -1, -1):
-            here = back < length
-            out[here] = (out[here] + letters[end[here] - back]) * FACTOR
-            out[here] ^= out[here] >> np.uint64(29)
-        return out
+        first = end + 1 - length
+        out = (sums[end + 1] - sums[first]) * inverse[first]
+        out ^= out >> np.uint64(32)
+        out *= np.uint64(FACTOR)
+        return out ^ (out >> np.uint64(29))
 
     end = at[1:]
-    keep = longest > 0
+    keep = ~(breaks[1:] & breaks[:-1])  # an empty word has no letters and no end
     gram, before = hashed(longest + 1, end), hashed(longest, end - 1)
     return word, keep, gram, before, hashed(longest, end), hashed(longest - 1, end - 1)
 
@@ -104,97 +111,141 @@ def count_letters(texts: DataFrame) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """The log of toxic over ordinary probability of each n-gram with enough evidence: key, ratio, weight (the evidence)."""
-    histories = counts.groupBy(F.col("history").alias("h")).agg(*[
+    """The log of toxic over ordinary probability by key: of each n-gram counted, and after each history of all others.
+
+    An n-gram that neither class has after a history gets what they leave to the shared model, whose own part cancels out."""
+    histories = counts.groupBy(F.col("history").alias("h")).agg(F.count("*").alias("kinds"), *[
         f(x).alias(f"{x}_{name}") for x in ("toxic", "ordinary") for name, f in (("all", F.sum), ("kinds", lambda x: F.count_if(F.col(x) > 0)))])
     lower = counts.groupBy("lower", "lower_history").agg(F.count("*").alias("before"))
-    totals = lower.groupBy(F.col("lower_history").alias("lh")).agg(F.sum("before").alias("all"), F.count("*").alias("kinds"))
+    totals = lower.groupBy(F.col("lower_history").alias("lh")).agg(F.sum("before").alias("all"), F.count("*").alias("lower_kinds"))
     shared = lower.join(totals, F.col("lower_history") == F.col("lh")).select(F.col("lower").alias("l"), (
-        (F.col("before") - DISCOUNT + DISCOUNT * F.col("kinds") / 128) / F.col("all")).alias("shared"))
+        (F.col("before") - DISCOUNT + DISCOUNT * F.col("lower_kinds") / 128) / F.col("all")).alias("shared"))
 
-    def left(name: str):  # what a class leaves to the shared model after a history; all, if it never saw it
-        return F.when(F.col(f"{name}_all") > 0, DISCOUNT * F.col(f"{name}_kinds") / F.col(f"{name}_all")).otherwise(1.0)
+    def left(name: str):  # what a class leaves to the model of both after a history; all, if it never saw it
+        return (STRENGTH + DISCOUNT * F.col(f"{name}_kinds")) / (STRENGTH + F.col(f"{name}_all"))
+
+    both = F.col("toxic_all") + F.col("ordinary_all")
+    of_both = (F.col("toxic") + F.col("ordinary") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("shared")) / both
 
     def probability(name: str):
-        own = F.when(F.col(f"{name}_all") > 0, F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / F.col(f"{name}_all")).otherwise(0.0)
-        return own + left(name) * F.col("shared")
+        return F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / (STRENGTH + F.col(f"{name}_all")) + left(name) * of_both
 
-    share = counts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("ordinary"))).first()[0] or 0.5
+    seen = counts.join(histories, F.col("history") == F.col("h")).join(shared, F.col("lower") == F.col("l"))
+    return seen.select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
 
-    def evidence(toxic, ordinary):  # the log-likelihood ratio of these counts against the classes' overall shares
-        n = toxic + ordinary
-        return sum(F.when(x > 0, x * F.log(x / (n * max(expected, 1e-9)))).otherwise(0.0) for x, expected in ((toxic, share), (ordinary, 1 - share)))
 
-    seen = counts.join(histories, F.col("history") == F.col("h")).join(shared, F.col("lower") == F.col("l"))
-    return seen.select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("ratio"),
-                       evidence(F.col("toxic"), F.col("ordinary")).alias("weight")).filter(F.col("weight") >= LEAST_EVIDENCE)
-
-
-@dataclass
-class ToxicityModel:
-    """Log ratios by hash, and the weights of the logistic curve."""
-
-    keys: np.ndarray
-    ratios: np.ndarray
-    curve: np.ndarray | None = None
-
-    @functools.cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and ratios placed by the last bits of the key; the entries come with the weightiest last, which stays."""
-        keys, ratios = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS, np.float32)
-        place = self.keys & np.uint64((1 << TABLE_BITS) - 1)
-        keys[place], ratios[place] = self.keys, self.ratios
-        return keys, ratios
-
-    def _found(self, wanted: np.ndarray) -> np.ndarray:
-        keys, ratios = self.table
-        place = wanted & np.uint64((1 << TABLE_BITS) - 1)
-        return np.where(keys[place] == wanted, ratios[place], 0)
-
-    def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the log ratio per word, per square root of words and as it is, and the log of the number of words."""
-        out = []
-        for part in blocks(texts):
-            words, codes, starts = block_words(part)
-            totals = np.zeros(len(part))
-            if len(words):
-                word, keep, gram, *_ = letter_hashes(words)
-                by_word = np.bincount(word[keep], self._found(gram[keep]), len(words))
-                totals = np.diff(np.concatenate([[0], np.cumsum(by_word[codes])])[starts])
-            n = np.maximum(np.diff(starts), 1)
-            out.append(np.column_stack([totals / n, totals / np.sqrt(n), totals, np.log(n)]))
-        return np.concatenate(out) if out else np.zeros((0, 4))
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        if self.curve is None:
-            return np.zeros(len(texts))
-        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.curve[:-1] + self.curve[-1], -30, 30)))
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5, label: str = "toxic") -> ToxicityModel:
-    """Learn from the labelled documents outside fold 0: the last fold fits the curve, the others are counted."""
-    known = labelled_texts(docs, labels, label).withColumn("fold", fold("doc_id", held_out_folds)).filter("fold > 0")
-    counts = staged(count_letters(known.filter(F.col("fold") < held_out_folds - 1)), "letter-counts")
-    kept = log_ratios(counts).orderBy(F.desc("weight"), "key").limit(MAX_NGRAMS).toPandas().iloc[::-1]
-    model = ToxicityModel(kept["key"].to_numpy(np.int64).view(np.uint64), kept["ratio"].to_numpy(np.float32))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    evidence = F.arrow_udf(lambda texts: pa.array(list(shared.value.evidence(texts)), pa.list_(pa.float64())), T.ArrayType(T.DoubleType()))
-    sample = known.filter(F.col("fold") == held_out_folds - 1).select("label", evidence("text").alias("x"), F.xxhash64("doc_id").alias("h"))
-    rows = sample.orderBy("h").limit(CURVE_TEXTS).select("label", "x").collect()
-    if len({x["label"] for x in rows}) == 2:
-        model = ToxicityModel(model.keys, model.ratios, fit_logistic(np.array([x["x"] for x in rows]), np.array([x["label"] for x in rows])))
-    return model
+def text_id(text: str | Column) -> Column:
+    """What scores are joined by: a digest of the text, the same for NULL and empty ones."""
+    return F.unhex(F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")))
 
 
-def toxicity_scorer(spark: SparkSession, model: ToxicityModel):
-    """A column function from a text to its score."""
-    shared = spark.sparkContext.broadcast(model)
-    return F.arrow_udf(lambda texts: pa.array(shared.value.score(texts), pa.float64()), T.DoubleType()).asNondeterministic()
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their first, second, third and fourth bytes together."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def word_blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of ``texts`` as distinct words, and per text its id, the number of its distinct words, which they are, and how often each comes."""
+
+    def parts(batches) -> Iterator[pa.Table]:  # larger blocks repeat more n-grams
+        held, size = [], 0
+        for batch in batches:
+            at = 0
+            for part in blocks(batch.column(1)):
+                held.append(batch.slice(at, len(part)))
+                at, size = at + len(part), size + part.nbytes
+                if size >= 2 * BLOCK_BYTES:
+                    yield pa.Table.from_batches(held).combine_chunks()
+                    held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held).combine_chunks()
+
+    def run(batches):
+        for number, part in enumerate(parts(batches)):
+            words, codes, starts = block_words(pa.concat_arrays(part.column(1).chunks))
+            size = max(len(words), 1)
+            pairs, times = np.unique(np.repeat(np.arange(len(part)), np.diff(starts)) * size + codes, return_counts=True)
+            packed = [zlib.compress("\n".join(words.to_pylist()).encode(), 1), b"".join(part.column(0).to_pylist()), pack(np.bincount(pairs // size, minlength=len(part))),
+                      pack(np.diff((pairs % size).astype(np.uint32), prepend=np.uint32(0))), pack(times)]
+            yield pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + number]), *[pa.array([x], pa.binary()) for x in packed]],
+                                             names=["block", "words", "ids", "kinds", "codes", "times"])
+
+    return texts.select(text_id("text").alias("id"), "text").mapInArrow(run, "block long, words binary, ids binary, kinds binary, codes binary, times binary")
+
+
+def word_keys(packed: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """For the letters of packed words, some words at a time: the keys of the n-gram and of its history, the word, and how many words these are."""
+    words = pa.array(zlib.decompress(packed).decode().split("\n"))
+    for at in range(0, len(words), WORDS):
+        part = words[at:at + WORDS]
+        word, keep, gram, history, *_ = letter_hashes(part)
+        yield gram[keep].view(np.int64), history[keep].view(np.int64) ^ HISTORY_MARK, word[keep], len(part)
+
+
+def text_evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Per distinct text: id, the sum of its letters' log ratios (total), that of its most toxic word (strongest; at least 0) and its number of words."""
+    written = staged(word_blocks(texts), "text-words")
+
+    def wanted(batches):
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                keys = np.unique(np.concatenate([np.unique(np.concatenate(x[:2])) for x in word_keys(packed.as_py())]))
+                for at in range(0, len(keys), 1 << 18):
+                    part = keys[at:at + (1 << 18)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(part)], names=["block", "wanted"])
+
+    def add_up(found: pa.Table, block: pa.Table) -> pa.Table:
+        found = found.sort_by("key")
+        # One more entry, so that every place exists.
+        keys, ratios = (np.append(found[x].to_numpy(), y) for x, y in (("key", np.int64(0)), ("ratio", np.float32(0))))
+
+        def look_up(key: np.ndarray, otherwise) -> np.ndarray:
+            place = np.searchsorted(keys[:-1], key)
+            return np.where((keys[place] == key) & (place < len(keys) - 1), ratios[place], otherwise)
+
+        row = {x: block[x][0].as_py() for x in block.column_names}
+        by_word = np.concatenate([np.bincount(word, look_up(gram, look_up(history, 0.0)), size) for gram, history, word, size in word_keys(row["words"])])
+        kinds, times = unpack(row["kinds"]), unpack(row["times"])
+        text, codes = np.repeat(np.arange(len(kinds)), kinds), np.cumsum(unpack(row["codes"]), dtype=np.uint32)
+        strongest = np.zeros(len(kinds))
+        np.maximum.at(strongest, text, by_word[codes])
+        ids = [row["ids"][i:i + 16] for i in range(0, len(row["ids"]), 16)]
+        return pa.table({"id": pa.array(ids, pa.binary()), "total": np.bincount(text, by_word[codes] * times, len(kinds)).astype(float), "strongest": strongest,
+                         "words": np.bincount(text, times, len(kinds)).astype(np.int64)})
+
+    found = written.select("block", "words").mapInArrow(wanted, "block long, wanted long").join(ratios, F.col("wanted") == F.col("key")).select("block", "key", "ratio")
+    sums = found.groupBy("block").cogroup(written.groupBy("block")).applyInArrow(add_up, "id binary, total double, strongest double, words long")
+    return staged(sums.groupBy("id").agg(*[F.max(x).alias(x) for x in ("total", "strongest", "words")]), "text-evidence")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5, label: str = "toxic") -> DataFrame:
+    """id (see ``text_id``) and score of each distinct text of ``docs``.
+
+    Learns from the labelled documents outside fold 0: the last fold fits the curve, the others are counted."""
+    known = labelled_texts(docs, labels, label).withColumn("fold", fold("doc_id", held_out_folds)).filter("fold > 0")
+    counts = staged(count_letters(known.filter(F.col("fold") < held_out_folds - 1)), "letter-counts")
+    evidence = text_evidence(docs, staged(log_ratios(counts), "letter-ratios"))
+    n = F.greatest("words", F.lit(1))
+    features = [F.col("total") / n, F.col("total") / F.sqrt(n), F.col("total"), F.col("strongest"), F.log(n)]
+    sample = known.filter(F.col("fold") == held_out_folds - 1).select("label", text_id("text").alias("of"), F.xxhash64("doc_id").alias("h"))
+    rows = sample.join(evidence, F.col("of") == F.col("id")).select("label", F.array(*features).alias("x"), "h").orderBy("h").limit(CURVE_TEXTS).collect()
+    if len({x["label"] for x in rows}) < 2:
+        return evidence.select("id", F.lit(0.0).alias("score"))
+    x = np.array([x["x"] for x in rows])
+    mean, spread = x.mean(0), x.std(0) + 1e-9
+    *weights, constant = fit_logistic((x - mean) / spread, np.array([x["label"] for x in rows]))
+    weights = weights / spread
+    log_odds = sum((F.lit(float(w)) * f for w, f in zip(weights, features)), F.lit(float(constant - weights @ mean)))
+    return evidence.select("id", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is never learnt from."""
     docs = read_input(spark, root, "documents")
-    score = toxicity_scorer(spark, fit_toxicity(docs, read_input(spark, root, "labels")))
-    return docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), score("text").alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    scores = toxicity_scores(docs, read_input(spark, root, "labels"))
+    return docs.select("doc_id", text_id("text").alias("of")).join(scores, F.col("of") == F.col("id")).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
