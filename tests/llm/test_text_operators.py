@@ -144,6 +144,16 @@ def test_every_ngram_of_a_large_vocabulary_counts(spark):
     assert all((found[t] > 0) == bool(label) for t, label in texts)
 
 
+def test_rare_and_unseen_ngrams_back_off(spark):
+    ratios = letter_ratios(spark, [("plain words here", 0)] * 9 + [("plain grobian here", 1)])
+    found = evidence_of(spark, ["grobian", "grobiax", "words", "", None], ratios)
+    assert found["grobian"] > found["grobiax"] > 0 > found["words"] and found[""] == 0
+    # Only the toxic class has seen a letter after grob, once, and so leaves less to others.
+    history = toxicity.letter_hashes(pa.array(["grobi"]))
+    key = int(history[3].view(np.int64)[4]) ^ toxicity.HISTORY_MARK
+    assert ratios.filter(f"key = {key}").first()["ratio"] == pytest.approx(np.log(10.75 / 11))
+
+
 def test_quality_on_held_out_texts(spark):
     docs, labels = labelled(spark, lambda words, rng: "$$$ ".join(words), " ".join, "quality")
     score = quality.quality_scorer(spark, quality.fit_quality(docs, labels))

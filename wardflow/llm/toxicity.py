@@ -131,7 +131,8 @@ def log_ratios(counts: DataFrame) -> DataFrame:
         return F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / (STRENGTH + F.col(f"{name}_all")) + left(name) * of_both
 
     seen = counts.join(histories, F.col("history") == F.col("h")).join(shared, F.col("lower") == F.col("l"))
-    return seen.select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
+    unseen = histories.select(F.col("h").bitwiseXOR(F.lit(HISTORY_MARK)).alias("key"), F.log(left("toxic") / left("ordinary")).cast("float").alias("ratio"))
+    return seen.select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio")).unionAll(unseen)
 
 
 def text_id(text: str | Column) -> Column:
