@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import regex
 from pyspark.sql import functions as F
 
 from wardflow.llm import archive, extraction, vector_dedup, vector_search
@@ -44,6 +45,14 @@ def test_main_text(spark):
     assert sum(found[i]["matched"] for i in range(30)) >= 25
 
 
+def test_main_text_where_templates_differ():
+    story = "<body><div>Side</div><article><p>Story</p></article></body>"
+    plain = "<body><div>All there is</div></body>"
+    for pages in ([story, plain], [plain, story]):
+        wrapper = regex.compile(extraction.infer_wrapper(pages))
+        assert [extraction.main_text(x, wrapper) for x in (story, plain)] == [("Story", True), ("All there is", True)]
+
+
 def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string, id string")
 
