@@ -20,8 +20,8 @@ from wardflow.llm.toxicity import text_id, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents with a toxicity score below one half."""
-    toxic = toxicity_scores(docs, read_input(spark, sf_dir, "labels")).filter("score >= 0.5").select("id")
+    """Keep the documents with a toxicity score of at most one half."""
+    toxic = toxicity_scores(docs, read_input(spark, sf_dir, "labels")).filter("score > 0.5").select("id")
     return docs.join(staged(toxic, "toxic-texts").withColumnRenamed("id", "toxic_text"), text_id("text") == F.col("toxic_text"), "left_anti")
 
 

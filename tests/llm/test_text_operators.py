@@ -154,6 +154,14 @@ def test_rare_and_unseen_ngrams_back_off(spark):
     assert ratios.filter(f"key = {key}").first()["ratio"] == pytest.approx(np.log(10.75 / 11))
 
 
+def test_toxicity_where_one_fold_lacks_a_class(spark):
+    folds = {r["id"]: r["fold"] for r in spark.range(60).select("id", toxicity.fold("id", 5).alias("fold")).collect()}
+    toxic = [i for i, f in folds.items() if f in (1, 2)]
+    docs = spark.createDataFrame([(i, "you grobian" if i in toxic else "" if i == 0 else "good day", "a", "x") for i in folds], DOCS)
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in folds], "doc_id long, toxic int")
+    assert all((r["score"] > 0.5) == (r["doc_id"] in toxic) for r in toxicity_of(docs, labels))
+
+
 def test_quality_on_held_out_texts(spark):
     docs, labels = labelled(spark, lambda words, rng: "$$$ ".join(words), " ".join, "quality")
     score = quality.quality_scorer(spark, quality.fit_quality(docs, labels))

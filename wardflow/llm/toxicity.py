@@ -226,16 +226,22 @@ def text_evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5, label: str = "toxic") -> DataFrame:
     """id (see ``text_id``) and score of each distinct text of ``docs``.
 
-    Learns from the labelled documents outside fold 0: the last fold fits the curve, the others are counted."""
+    Learns from the labelled documents outside fold 0: the last fold fits the curve, the others are counted. If either
+    part lacks a class that the other has, all are counted, and a text is toxic if its likelihood as a toxic one is higher."""
     known = labelled_texts(docs, labels, label).withColumn("fold", fold("doc_id", held_out_folds)).filter("fold > 0")
-    counts = staged(count_letters(known.filter(F.col("fold") < held_out_folds - 1)), "letter-counts")
+    for_curve = F.col("fold") == held_out_folds - 1
+    classes = {(x["for_curve"], x["label"]) for x in known.select(for_curve.alias("for_curve"), "label").distinct().collect()}
+    if len({label for _, label in classes}) < 2:
+        return docs.select(text_id("text").alias("id")).distinct().withColumn("score", F.lit(0.0))
+    fitted = len(classes) == 4
+    counts = staged(count_letters(known.filter(~for_curve) if fitted else known), "letter-counts")
     evidence = text_evidence(docs, staged(log_ratios(counts), "letter-ratios"))
     n = F.greatest("words", F.lit(1))
+    if not fitted:
+        return evidence.select("id", (1 / (1 + F.exp(-F.col("total") / n))).alias("score"))
     features = [F.col("total") / n, F.col("total") / F.sqrt(n), F.col("total"), F.col("strongest"), F.log(n)]
-    sample = known.filter(F.col("fold") == held_out_folds - 1).select("label", text_id("text").alias("of"), F.xxhash64("doc_id").alias("h"))
+    sample = known.filter(for_curve).select("label", text_id("text").alias("of"), F.xxhash64("doc_id").alias("h"))
     rows = sample.join(evidence, F.col("of") == F.col("id")).select("label", F.array(*features).alias("x"), "h").orderBy("h").limit(CURVE_TEXTS).collect()
-    if len({x["label"] for x in rows}) < 2:
-        return evidence.select("id", F.lit(0.0).alias("score"))
     x = np.array([x["x"] for x in rows])
     mean, spread = x.mean(0), x.std(0) + 1e-9
     *weights, constant = fit_logistic((x - mean) / spread, np.array([x["label"] for x in rows]))
@@ -249,4 +255,4 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_input(spark, root, "documents")
     scores = toxicity_scores(docs, read_input(spark, root, "labels"))
     return docs.select("doc_id", text_id("text").alias("of")).join(scores, F.col("of") == F.col("id")).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score").withColumn("predicted", (F.col("score") > 0.5).cast("int"))
