@@ -50,6 +50,9 @@ class Builder:
     def output(self, sid, hadm, stay, hours, value):
         self.rows["outputevents"].append((sid, hadm, stay, 1, at(hours), at(hours), 226559, value, "ml"))
 
+    def weight(self, sid, hadm, stay, hours, kg):
+        self.rows["weightevents"].append((sid, hadm, stay, 1, at(hours), at(hours), "Daily", kg))
+
     def standard(self, sid, age=60, code="K850", version=10, hours=72.0):
         """A patient with one admission (hadm = sid * 10) and one stay (sid * 100)."""
         self.patient(sid, age=age)

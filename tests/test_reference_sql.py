@@ -8,8 +8,9 @@ import pytest
 from wardflow.jobs import cohort as jc
 from wardflow.jobs import evaluation as je
 from wardflow.jobs import features as jf
+from wardflow.jobs import monitoring as jm
 from wardflow.jobs import reports as jr
-from wardflow.plans import cohort_sql, evaluation_sql, reports_sql
+from wardflow.plans import cohort_sql, evaluation_sql, monitoring_sql, reports_sql
 from wardflow.testing import duckdb_views, frames_equal
 
 CASES = [
@@ -52,6 +53,13 @@ CASES = [
     (je.leaderboard_from_scores, evaluation_sql.LEADERBOARD_FROM_SCORES_SQL),
     (je.calibration_bins, evaluation_sql.CALIBRATION_BINS_SQL),
     (jr.cohort_characteristics, reports_sql.COHORT_CHARACTERISTICS_SQL),
+    (jm.urine_output_rule, monitoring_sql.URINE_OUTPUT_RULE_SQL),
+    (jm.kidney_injury_stages, monitoring_sql.KIDNEY_INJURY_STAGES_SQL),
+    (jm.hourly_vital_series, monitoring_sql.HOURLY_VITAL_SERIES_SQL),
+    (jm.item_coverage, monitoring_sql.ITEM_COVERAGE_SQL),
+    (jm.cohort_table_one_numeric, monitoring_sql.COHORT_TABLE_ONE_NUMERIC_SQL),
+    (jm.auc_difference_tests, monitoring_sql.AUC_DIFFERENCE_TESTS_SQL),
+    (jm.roc_auc_by_group, monitoring_sql.ROC_AUC_BY_GROUP_SQL),
 ]
 
 

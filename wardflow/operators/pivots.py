@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_AGGS = {"avg": F.avg, "mean": F.avg, "max": F.max, "min": F.min, "sum": F.sum}
+from wardflow.functions import exact_mean, exact_sum
+
+_AGGS = {"avg": exact_mean, "max": F.max, "min": F.min, "sum": exact_sum}
 
 
 def pivot_items(df: DataFrame, key: str, item: str, value: str, spec) -> DataFrame:

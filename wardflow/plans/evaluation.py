@@ -53,7 +53,7 @@ def score_histogram(scored: DataFrame, group="model", score="score", label="outc
 BUCKETS_PER_FACTOR_E = 128
 
 
-def _score_bucket(score: str):
+def score_bucket(score: str):
     """A bucket number that never falls as the score rises."""
     s = F.col(score)
     below = F.floor(F.ln(s) * BUCKETS_PER_FACTOR_E)
@@ -63,7 +63,7 @@ def _score_bucket(score: str):
 
 def _ordered_histogram(scored, group, score, label, descending):
     h = score_histogram(scored, group, score, label)
-    return bucketed_order(h, [group], [score], _score_bucket(score), sums=("pos", "neg"),
+    return bucketed_order(h, [group], [score], score_bucket(score), sums=("pos", "neg"),
                           descending=descending)
 
 
@@ -102,7 +102,7 @@ def roc_curve_points(scored: DataFrame, group="model", score="score", label="out
                            F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"),
                            "P", "N")
     pts = kept.unionByName(origin)
-    numbered = bucketed_order(pts, [group], ["threshold"], _score_bucket("threshold"),
+    numbered = bucketed_order(pts, [group], ["threshold"], score_bucket("threshold"),
                               descending=True)
     ok = (F.col("N") > 0) & (F.col("P") > 0)
     return numbered.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions import any_prefix
+from wardflow.functions import any_prefix, exact_sum
 from wardflow.operators.joins import events_in_window
 from wardflow.operators.pivots import pivot_items
 from wardflow.presets import AKI, AkiStudy
@@ -59,7 +59,7 @@ def first_day_urine(stays: DataFrame, outputevents: DataFrame, study: AkiStudy =
     joined = events_in_window(stays.select("stay_id", "intime"), outputevents, "stay_id",
                               "charttime", lo, hi)
     rows = joined.select("ev.*").dropDuplicates()
-    agg = rows.groupBy("stay_id").agg(F.sum("value").alias(study.urine_column))
+    agg = rows.groupBy("stay_id").agg(exact_sum(F.col("value")).alias(study.urine_column))
     return _with_all_stays(stays, agg, [study.urine_column])
 
 

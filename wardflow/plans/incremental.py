@@ -24,6 +24,9 @@ from wardflow.presets import AKI, AkiStudy
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.tables import read_if_written
 
+COHORT_TABLES = ("diagnoses_icd", "icustays", "patients", "labevents")
+FEATURE_TABLES = COHORT_TABLES + ("admissions", "chartevents", "outputevents")
+
 
 class KeyedTable:
     """Merge-on-read table of change records keyed by ``key``."""
@@ -126,15 +129,14 @@ class IncrementalStudy:
         return counts
 
     def _labelled(self, who: DataFrame) -> DataFrame:
-        t = {n: self.inputs.table(n, who) for n in
-             ("icustays", "patients", "diagnoses_icd", "labevents")}
+        t = {n: self.inputs.table(n, who) for n in COHORT_TABLES}
         cohort = self._hold(C.build_cohort(t["icustays"], t["patients"], t["diagnoses_icd"],
                                            t["labevents"], self.study))
         return O.label_outcome(cohort, t["labevents"], self.study)
 
     def _features_for(self, who: DataFrame) -> DataFrame:
         lab = self._hold(self._labelled(who))
-        t = {n: self.inputs.table(n, who) for n in SCHEMAS if n not in ("d_items", "model_scores")}
+        t = {n: self.inputs.table(n, who) for n in FEATURE_TABLES}
         # admissions are keyed by hadm_id; restrict through their subject_id
         return FT.build_feature_table(lab, t["patients"], t["admissions"], t["diagnoses_icd"],
                                       t["labevents"], t["chartevents"], t["outputevents"], self.study)

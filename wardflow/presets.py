@@ -32,6 +32,9 @@ class AkiStudy:
     rise_span: str = "INTERVAL 48 HOURS"
     rise_delta: float = 0.3
     ratio_factor: float = 1.5
+    # KDIGO urine rules, in ml per kg and hour: low output, and the limit of the highest stage.
+    low_urine_rate: float = 0.5
+    very_low_urine_rate: float = 0.3
     # Feature window: the first 24 hours of the stay.
     feature_window: str = "INTERVAL 24 HOURS"
     # Vital signs, averaged: feature name -> chartevents itemid.

@@ -28,6 +28,8 @@ CHARTEVENTS = _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("careg
 OUTPUTEVENTS = _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("caregiver_id", L),
                        ("charttime", TS), ("storetime", TS), ("itemid", L), ("value", D),
                        ("valueuom", S))
+WEIGHTEVENTS = _schema(("subject_id", L), ("hadm_id", L), ("stay_id", L), ("caregiver_id", L),
+                       ("charttime", TS), ("storetime", TS), ("weight_type", S), ("weight_kg", D))
 D_ITEMS = _schema(("itemid", L), ("label", S), ("abbreviation", S), ("linksto", S),
                   ("category", S), ("unitname", S))
 MODEL_SCORES = _schema(("model", S), ("stay_id", L), ("score", D), ("predicted", I),
@@ -41,6 +43,7 @@ SCHEMAS = {
     "labevents": LABEVENTS,
     "chartevents": CHARTEVENTS,
     "outputevents": OUTPUTEVENTS,
+    "weightevents": WEIGHTEVENTS,
     "d_items": D_ITEMS,
     "model_scores": MODEL_SCORES,
 }
