@@ -99,23 +99,47 @@ def test_single_stump_matches_newton_formula(spark):
     assert imp.tolist() == [1.0]
 
 
-def test_split_search_paths_agree(planted, monkeypatch):
-    """One partition (search inside the histogram task), several partitions
-    summed on the driver, and several partitions searched on executors must
-    grow the same trees."""
+def test_growth_in_tasks_and_in_passes_agree(planted, monkeypatch):
+    """Boosters grown whole in a task, in passes summed on the driver, and in passes searched on executors have the same trees."""
     from wardflow.models import boosting as B
 
     train, _, _, _ = planted
     ps = [BoostParams(n_trees=3, max_depth=3, gain="count"),
           BoostParams(n_trees=3, max_depth=3, gain="hessian", init="zero", reg_lambda=1.0,
-                      min_hessian_leaf=1.0)]
-    fused = fit_boosted(train, FEATS, "aki_outcome", ps)
+                      min_hessian_leaf=1.0),
+          BoostParams(n_trees=3, max_depth=4, gain="hessian", min_rows_leaf=20, max_leaves=6)]
+    in_tasks = fit_boosted(train, FEATS, "aki_outcome", ps)
+    monkeypatch.setattr(B, "TASK_ROWS", 0)
     monkeypatch.setattr(B, "right_sized", lambda df, n: df.repartition(3))
     on_driver = fit_boosted(train, FEATS, "aki_outcome", ps)
     monkeypatch.setattr(B, "DIRECT_SUM_ENTRIES", 0)
     on_executors = fit_boosted(train, FEATS, "aki_outcome", ps)
     for other in (on_driver, on_executors):
-        for a, b in zip(fused, other):
+        for a, b in zip(in_tasks, other):
+            assert np.allclose(a.gains, b.gains)
             for ta, tb in zip(a.trees, b.trees):
                 assert ta.feature == tb.feature and ta.threshold == tb.threshold
                 assert np.allclose(ta.value, tb.value)
+
+
+def test_grid_search_equals_separate_fits(planted, monkeypatch):
+    from wardflow.models import boosting as B
+    from wardflow.models.tuning import cross_validate_grid, grid_settings
+
+    train = planted[0].withColumn("fold", planted[0]["stay_id"] % 3)
+    grid = {"n_trees": [2, 5], "max_depth": [2, 3], "learning_rate": [0.3], "min_leaf": [5, 20]}
+
+    def searched():
+        rows = cross_validate_grid(train, FEATS, "aki_outcome", "fold", grid, 3).collect()
+        return {(r["n_trees"], r["max_depth"], r["learning_rate"], r["min_leaf"]): r["mean_auc"] for r in rows}
+
+    found = searched()
+    assert len(found) == len(grid_settings(grid))
+    for s in ((2, 2, 0.3, 5), (5, 3, 0.3, 20)):
+        aucs = []
+        for fold in range(3):
+            model = fit_boosted(train.filter(f"fold <> {fold}"), FEATS, "aki_outcome", [BoostParams(n_trees=s[0], max_depth=s[1], learning_rate=s[2], min_rows_leaf=s[3])])[0]
+            aucs.append(_auc(score_frame(train.filter(f"fold = {fold}"), [model], ["stay_id", "aki_outcome"], names=["score"])))
+        assert found[s] == pytest.approx(np.mean(aucs), abs=0.02)  # bins come from all folds here
+    monkeypatch.setattr(B, "TASK_ROWS", 0)
+    assert searched() == pytest.approx(found)

@@ -247,7 +247,7 @@ def tune_gbm_grid(spark: SparkSession, root: str) -> DataFrame:
     s = study_for(spark, root)
     train, test, feats, label = _parts(s)
     folded = train.join(s.folds.select("stay_id", "fold"), "stay_id")
-    per_setting, _ = cross_validate_grid(folded, feats, label, "fold", GRID)
+    per_setting = cross_validate_grid(folded, feats, label, "fold", GRID)
     w = Window.orderBy(F.col("mean_auc").desc())
     ranked = per_setting.withColumn("rank", F.rank().over(w).cast("int")).select(
         F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), "learning_rate",

@@ -7,7 +7,8 @@ aggregate). The driver receives only these histograms, whose size is bounded
 by models x nodes x features x bins, chooses the splits, and broadcasts the
 grown trees in the next pass. Features are binned once; row margins live in an array column that is
 refreshed after every tree, with the lineage cut by a reliable checkpoint
-every few trees.
+every few trees. Where all training rows fit into one task (``TASK_ROWS``), each booster is grown
+whole in a task of its own instead (``tree_growth``), in a single pass for all of them.
 
 Several boosters (different settings or training folds) are grown in the
 same passes. Variants are expressed by parameters:
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.models.tree_growth import SortedRows, sigmoid
 from wardflow.operators.joins import right_sized
 from wardflow.session import checkpoint_root
 
@@ -37,6 +39,9 @@ from wardflow.session import checkpoint_root
 # Largest number of partial-histogram entries summed on the driver directly.
 DIRECT_SUM_ENTRIES = 2_000_000
 
+#: Up to as many training rows, a booster is grown in one task.
+TASK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class BoostParams:
@@ -110,6 +115,9 @@ class BoostedModel:
         return score_frame(df, [self], keep, n_trees=n_trees, names=["score"])
 
 
+TREE_FIELDS = ("feature", "threshold", "left", "right", "value", "depth")
+
+
 def _bins(x: np.ndarray, cuts: list) -> np.ndarray:
     out = np.empty(x.shape, dtype=np.int32)
     for j, c in enumerate(cuts):
@@ -128,9 +136,43 @@ def _binned(base: DataFrame, features: list, cuts: list, n_bins: int) -> DataFra
     def run(batches):
         for pdf in batches:
             bins = _bins(pdf[features].to_numpy(dtype=float), cuts).astype(np.min_scalar_type(n_bins - 1))
-            yield pdf[["_y", "_fold", "_m"]].assign(_b=[row.tobytes() for row in bins])
+            yield pdf[["_k", "_y", "_fold", "_m"]].assign(_b=[row.tobytes() for row in bins])
+
+    return base.mapInPandas(run, "_k long, _y double, _fold int, _m array<double>, _b binary")
+
+
+def holdout_scores(data: DataFrame, features: list, label: str, key: str, params: list, masks: list, fold_col: str, stages: list) -> DataFrame:
+    """Scores of the rows that each booster's fold holds out, after each number of trees in ``stages``: model (its place in
+    ``params``), n_trees, key, outcome, score. The boosters themselves are not kept where each is grown in one task."""
+    stages = sorted(stages)
+    schema = "model int, n_trees int, key long, outcome int, score double"
+    base, models, n_rows, n_bins = _prepared(data, features, label, params, masks, fold_col, key)
+
+    def staged_scores(model, trees, bins, y, keys):
+        margin = np.full(len(y), models[model].init_margin)
+        for number, tree in enumerate(trees, 1):
+            margin += params[model].learning_rate * tree.predict(bins)
+            if number in stages:
+                yield pd.DataFrame({"model": model, "n_trees": number, "key": keys, "outcome": y.astype(int), "score": sigmoid(margin)})
+
+    def grow(model, bins, y, fold, keys):
+        out = fold == masks[model]
+        trees = (tree for tree, _ in grow_booster(bins[~out], y[~out], params[model], models[model].init_margin))
+        return staged_scores(model, trees, bins[out], y[out], keys[out])
+
+    binned = _binned(base.withColumn("_m", F.array().cast("array<double>")), features, models[0].cuts, n_bins)
+    if n_rows <= TASK_ROWS:
+        return in_one_task_each(binned, len(params), len(features), n_bins, grow, schema)
+    fitted = fit_boosted(data, features, label, params, masks, fold_col)
+
+    def score(batches):
+        for pdf in batches:
+            bins = _row_bins(pdf["_b"], len(features), n_bins)
+            for model, booster in enumerate(fitted):
+                out = (pdf["_fold"] == masks[model]).to_numpy()
+                yield from staged_scores(model, booster.trees, bins[out], pdf["_y"].to_numpy()[out], pdf["_k"].to_numpy()[out])
 
-    return base.mapInPandas(run, "_y double, _fold int, _m array<double>, _b binary")
+    return binned.mapInPandas(score, schema)
 
 
 def score_frame(df: DataFrame, models: list, keep: list, n_trees=None, names=None) -> DataFrame:
@@ -165,42 +207,145 @@ def _leaf_value(G, H, p: BoostParams) -> float:
     return float(-G / den) if abs(den) > 1e-150 else 0.0
 
 
-def fit_boosted(data: DataFrame, features: list, label: str, params: list,
-                masks: list | None = None, fold_col: str | None = None,
-                checkpoint_every: int = 10) -> list:
-    """Fit one booster per entry of ``params``. ``masks[i]`` is None (train on
-    all rows) or a fold number whose rows are held out (needs ``fold_col``)."""
-    spark = data.sparkSession
-    m_count = len(params)
-    masks = masks or [None] * m_count
-    fold_col = fold_col or "_nofold"
-    base = data.select(F.col(label).cast("double").alias("_y"),
-                       (F.col(fold_col) if fold_col in data.columns else F.lit(-1)).cast("int").alias("_fold"),
+def _gain_of(p: BoostParams):
+    """What a set of rows contributes to a gain, from its gradient, hessian and count."""
+    if p.gain == "count":
+        return lambda g, h, c: np.where(c > 0, g * g / np.maximum(c, 1), 0.0)
+    return lambda g, h, c: g * g / (h + p.reg_lambda)
+
+
+def _grow_level(tree: Tree, found: list, p: BoostParams, tree_gain: np.ndarray) -> list:
+    """Apply the best splits found for some nodes, best first; returns the new nodes that may be split further."""
+    cands, frontier = [], []
+    for r in found:
+        if r["node"] == 0:
+            tree.value[0] = _leaf_value(r["Gt"], r["Ht"], p)
+        if r["gain"] > 1e-12 and r["f"] >= 0:
+            sums = ((r["GL"], r["HL"], r["CL"]), (r["GR"], r["HR"], r["CR"]))
+            cands.append((r["gain"], int(r["node"]), int(r["f"]), int(r["b"]), sums))
+    n_leaves = sum(f < 0 for f in tree.feature)
+    for gain, node, f, b, sums in sorted(cands, key=lambda c: (-c[0], c[1])):
+        if p.max_leaves is not None and n_leaves >= p.max_leaves:
+            break
+        lid, rid = len(tree.feature), len(tree.feature) + 1
+        tree.feature[node], tree.threshold[node] = f, b
+        tree.left[node], tree.right[node] = lid, rid
+        for (g_c, h_c, c_c), cid in zip(sums, (lid, rid)):
+            tree.feature.append(-1)
+            tree.threshold.append(0)
+            tree.left.append(-1)
+            tree.right.append(-1)
+            tree.value.append(_leaf_value(g_c, h_c, p))
+            tree.depth.append(tree.depth[node] + 1)
+            if tree.depth[cid] < p.max_depth and c_c >= 2 * p.min_rows_leaf:
+                frontier.append(cid)
+        tree_gain[f] += gain
+        n_leaves += 1
+    return frontier
+
+
+# ---- boosters grown in one task each ----------------------------------------------
+
+def grow_booster(bins: np.ndarray, y: np.ndarray, p: BoostParams, init: float):
+    """Yields each tree and its gain by feature, from binned training rows."""
+    rows = SortedRows(bins)
+    margin = np.full(len(y), init)
+    for _ in range(p.n_trees):
+        prob = sigmoid(margin)
+        g, h = prob - y, prob * (1 - prob)
+        tree, gains = Tree(), np.zeros(bins.shape[1])
+        node, frontier = np.zeros(len(y), np.int64), [0]
+        for _ in range(p.max_depth):
+            slots = np.full(len(tree.feature), -1)
+            slots[frontier] = np.arange(len(frontier))
+            found = list(rows.splits(slots[node], frontier, g, h, _gain_of(p), (max(p.min_rows_leaf, 1), p.min_hessian_leaf)))
+            frontier = _grow_level(tree, found, p, gains)
+            feature, threshold, left, right, value = tree.arrays()
+            split = np.flatnonzero(feature[node] >= 0)
+            at = node[split]
+            node[split] = np.where(bins[split, feature[at]] <= threshold[at], left[at], right[at])
+            if not frontier:
+                break
+        margin += p.learning_rate * np.asarray(tree.value, float)[node]
+        yield tree, gains
+
+
+def in_one_task_each(binned: DataFrame, n_models: int, d: int, n_bins: int, work, schema: str) -> DataFrame:
+    """Run ``work(model, bins, y, fold, key)`` for each model, each in a task that holds all rows of ``binned``.
+
+    The rows travel packed into one row, a few megabytes at most."""
+    def pack(batches):
+        parts = [pdf for pdf in batches if len(pdf)]
+        if parts:
+            rows = pd.concat(parts, ignore_index=True)
+            yield pd.DataFrame({"y": [rows["_y"].to_numpy(np.float64).tobytes()], "fold": [rows["_fold"].to_numpy(np.int32).tobytes()],
+                                "key": [rows["_k"].to_numpy(np.int64).tobytes()], "b": [b"".join(rows["_b"])]})
+
+    def run(batches):
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                yield from work(r.model, _row_bins([r.b], d, n_bins), np.frombuffer(r.y), np.frombuffer(r.fold, np.int32), np.frombuffer(r.key, np.int64))
+
+    packed = binned.coalesce(1).mapInPandas(pack, "y binary, fold binary, key binary, b binary")
+    models = packed.select(F.explode(F.sequence(F.lit(0), F.lit(n_models - 1))).alias("model"), "*")
+    return models.repartition(n_models).mapInPandas(run, schema)
+
+
+def _fit_in_tasks(binned: DataFrame, models: list, masks: list, d: int, n_bins: int) -> None:
+    params, inits = [m.params for m in models], [m.init_margin for m in models]
+
+    def grow(model, bins, y, fold, key):
+        rows = np.ones(len(y), bool) if masks[model] is None else fold != masks[model]
+        for number, (tree, gains) in enumerate(grow_booster(bins[rows], y[rows], params[model], inits[model])):
+            yield pd.DataFrame({"model": [model], "number": [number], "gains": [gains.tolist()], **{x: [getattr(tree, x)] for x in TREE_FIELDS}})
+
+    fields = ", ".join(f"{x} array<{'double' if x == 'value' else 'int'}>" for x in TREE_FIELDS)
+    grown = in_one_task_each(binned, len(models), d, n_bins, grow, f"model int, number int, gains array<double>, {fields}")
+    for r in sorted(grown.collect(), key=lambda r: (r["model"], r["number"])):
+        m = models[r["model"]]
+        m.trees.append(Tree(**{x: list(r[x]) for x in TREE_FIELDS}))
+        m.gains = np.vstack([m.gains, r["gains"]])
+
+
+def _prepared(data: DataFrame, features: list, label: str, params: list, masks: list, fold_col: str | None, key: str | None = None):
+    """Rows to fit on, the untrained models with their bins and start values, and the numbers of rows and bins."""
+    base = data.select((F.col(key) if key else F.lit(0)).cast("long").alias("_k"), F.col(label).cast("double").alias("_y"),
+                       (F.col(fold_col) if fold_col else F.lit(-1)).cast("int").alias("_fold"),
                        *[F.col(c).cast("double").alias(c) for c in features])
     # All models share one binning, so none gets more value ranges than it allows.
-    max_bins = min(p.max_bins for p in params)
-    cuts = quantile_cuts(base, features, max_bins)
-    n_bins = max(len(c) for c in cuts) + 1
-    d = len(features)
-
-    # Initial margins: training log-odds (per model mask) or zero.
+    cuts = quantile_cuts(base, features, min(p.max_bins for p in params))
     fold_stats = {r["_fold"]: (r["n"], r["pos"]) for r in base.groupBy("_fold").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("pos")).collect()}
     models = []
     for p, mk in zip(params, masks):
+        # Start margin: the log-odds of the rows that the model is fitted on, or zero.
         n = sum(v[0] for f, v in fold_stats.items() if mk is None or f != mk)
         pos = sum(v[1] for f, v in fold_stats.items() if mk is None or f != mk)
         prior = min(max(pos / n, 1e-12), 1 - 1e-12) if n else 0.5
         init = math.log(prior / (1 - prior)) if p.init == "prior" else 0.0
         models.append(BoostedModel(params=p, features=list(features), cuts=cuts, init_margin=init,
-                                   gains=np.zeros((0, d))))
-    inits = np.array([m.init_margin for m in models])
-    n_rows = sum(v[0] for v in fold_stats.values())
+                                   gains=np.zeros((0, len(features)))))
+    return base, models, sum(v[0] for v in fold_stats.values()), max(len(c) for c in cuts) + 1
+
+
+def fit_boosted(data: DataFrame, features: list, label: str, params: list,
+                masks: list | None = None, fold_col: str | None = None,
+                checkpoint_every: int = 10) -> list:
+    """Fit one booster per entry of ``params``. ``masks[i]`` is None (train on
+    all rows) or a fold number whose rows are held out (needs ``fold_col``)."""
+    m_count = len(params)
+    masks = masks or [None] * m_count
+    base, models, n_rows, n_bins = _prepared(data, features, label, params, masks, fold_col)
+    d, cuts = len(features), models[0].cuts
+    if n_rows <= TASK_ROWS:
+        _fit_in_tasks(_binned(base.withColumn("_m", F.array().cast("array<double>")), features, cuts, n_bins), models, masks, d, n_bins)
+        return models
+    inits = [m.init_margin for m in models]
     start = base.withColumn("_m", F.array(*[F.lit(float(v)) for v in inits]))
     state = right_sized(_binned(start, features, cuts, n_bins), n_rows).persist()
     state.count()
     mask_arr = np.array([-10**9 if mk is None else mk for mk in masks])
-    checkpoint_root(spark)
+    checkpoint_root(data.sparkSession)
     max_trees = max(p.n_trees for p in params)
 
     pending = {i: [] for i in range(m_count)}    # trees not yet folded into the margins
@@ -219,36 +364,8 @@ def fit_boosted(data: DataFrame, features: list, label: str, params: list,
             hist = _histogram_pass(state, d, n_bins, trees, want, mask_arr, pending, params)
             new_frontier = {i: [] for i in active}
             for i, nodes in want.items():
-                p, tree = params[i], trees[i]
-                cands = []
-                for node in nodes:
-                    r = hist.get((i, node))
-                    if r is None:            # no training row reached the node
-                        continue
-                    if node == 0:
-                        tree.value[0] = _leaf_value(r["Gt"], r["Ht"], p)
-                    if r["gain"] > 1e-12 and r["f"] >= 0:
-                        sums = ((r["GL"], r["HL"], r["CL"]), (r["GR"], r["HR"], r["CR"]))
-                        cands.append((r["gain"], node, int(r["f"]), int(r["b"]), sums))
-                cands.sort(key=lambda c: (-c[0], c[1]))
-                n_leaves = sum(1 for k in range(len(tree.feature)) if tree.feature[k] < 0)
-                for gain, node, f, b, sums in cands:
-                    if p.max_leaves is not None and n_leaves >= p.max_leaves:
-                        break
-                    lid, rid = len(tree.feature), len(tree.feature) + 1
-                    tree.feature[node], tree.threshold[node] = f, b
-                    tree.left[node], tree.right[node] = lid, rid
-                    for (g_c, h_c, c_c), cid in zip(sums, (lid, rid)):
-                        tree.feature.append(-1)
-                        tree.threshold.append(0)
-                        tree.left.append(-1)
-                        tree.right.append(-1)
-                        tree.value.append(_leaf_value(g_c, h_c, p))
-                        tree.depth.append(tree.depth[node] + 1)
-                        if tree.depth[cid] < p.max_depth and c_c >= 2 * p.min_rows_leaf:
-                            new_frontier[i].append(cid)
-                    tree_gain[i][f] += gain
-                    n_leaves += 1
+                found = [hist[i, node] for node in nodes if (i, node) in hist]  # others: no training row reached them
+                new_frontier[i] = _grow_level(trees[i], found, params[i], tree_gain[i])
             frontier = new_frontier
         for i in active:
             models[i].trees.append(trees[i])
@@ -317,19 +434,6 @@ def _histogram_pass(state: DataFrame, d, n_bins, trees, want, mask_arr, pending,
         if parts:
             yield pd.concat(parts, ignore_index=True)
 
-    def run_and_split(batches):
-        # A single partition holds every row, so its histograms are complete:
-        # search the splits here and return one row per node.
-        for hist in run(batches):
-            rows = [r for i, g in hist.groupby("model")
-                    for r in _model_splits(int(i), g, d, n_bins, params[int(i)])]
-            if rows:
-                yield pd.DataFrame(rows)
-
-    if state.rdd.getNumPartitions() == 1:
-        found = state.mapInPandas(run_and_split, SPLIT_SCHEMA).toPandas().to_dict("records")
-        return {(int(r["model"]), int(r["node"])): r for r in found}
-
     schema = "model int, node int, feat int, bin int, G double, H double, C double"
     partials = state.mapInPandas(run, schema)
     # Partial histograms are bounded by partitions x (nodes x features x bins).

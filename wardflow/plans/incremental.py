@@ -60,12 +60,12 @@ class KeyedTable:
         """Replace the rows of the affected scope (``scope`` holds the distinct
         ``scope_col`` values) by ``fresh``: write only changed rows (upserts)
         and rows that disappeared (deletes). Returns the change counts."""
-        current = self.current().join(scope, scope_col, "left_semi").select(*self.columns)
-        fresh = fresh.select(*self.columns)
-        upserts = fresh.subtract(current).withColumn("_op", F.lit("upsert"))
-        gone = current.join(fresh.select(self.key), self.key, "left_anti").withColumn(
-            "_op", F.lit("delete"))
-        changes = upserts.unionByName(gone).persist()
+        others = [c for c in self.columns if c != self.key]
+        old = self.current().join(scope, scope_col, "left_semi").select(self.key, F.struct(*others).alias("_old"))
+        new = fresh.select(self.key, F.struct(*others).alias("_new"))
+        changed = new.join(old, self.key, "full").filter(~F.col("_new").eqNullSafe(F.col("_old")))
+        changes = changed.withColumn("_row", F.coalesce("_new", "_old")).select(
+            self.key, "_row.*", F.when(F.col("_new").isNull(), "delete").otherwise("upsert").alias("_op")).persist()
         counts = {r["_op"]: r["n"] for r in changes.groupBy("_op").agg(
             F.count(F.lit(1)).alias("n")).collect()}
         if counts:
@@ -129,7 +129,7 @@ class IncrementalStudy:
         return counts
 
     def _labelled(self, who: DataFrame) -> DataFrame:
-        t = {n: self.inputs.table(n, who) for n in COHORT_TABLES}
+        t = {n: self._hold(self.inputs.table(n, who)) for n in COHORT_TABLES}
         cohort = self._hold(C.build_cohort(t["icustays"], t["patients"], t["diagnoses_icd"],
                                            t["labevents"], self.study))
         return O.label_outcome(cohort, t["labevents"], self.study)
@@ -158,10 +158,10 @@ class IncrementalStudy:
         """Merge one batch into the labelled cohort; returns change counts."""
         self.inputs.add(batch)
         who = self._hold(touched_patients(batch))
-        return self._release(self.cohort_table().merge(self._labelled(who), who, "subject_id"))
+        return self._release(self.cohort_table().merge(self._hold(self._labelled(who)), who, "subject_id"))
 
     def apply_feature_batch(self, batch: dict) -> dict:
         """Merge one batch into the feature table; returns change counts."""
         self.inputs.add(batch)
         who = self._hold(touched_patients(batch))
-        return self._release(self.feature_table().merge(self._features_for(who), who, "subject_id"))
+        return self._release(self.feature_table().merge(self._hold(self._features_for(who)), who, "subject_id"))
