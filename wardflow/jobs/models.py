@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.jobs.study import Study, study_for
 from wardflow.models import classifiers as M
 from wardflow.models.boosting import BoostParams, fit_boosted, score_frame
+from wardflow.models.risk_model import RiskModel, fit_risk_model
 from wardflow.plans import evaluation as E
 from wardflow.session import work_dir
 
@@ -267,3 +268,26 @@ def tune_gbm_grid(spark: SparkSession, root: str) -> DataFrame:
             label, "outcome")).first()["auc"]
         _write_report(s, s.spark.createDataFrame([{**g, "test_auc": auc}]), "tuned_gbm")
     return ranked
+
+
+def fit_study_model(s: Study, train: DataFrame) -> RiskModel:
+    """Preparation and the published shallow model, fitted on the given rows of the feature table alone."""
+    p = s.preset
+    return fit_risk_model(train, p.text_columns, p.candidate_features, p.label, BOOSTERS["gbm_shallow"], p.sparse_threshold)
+
+
+def stored_risk_model(s: Study) -> str:
+    """Folder of the risk model fitted on the training stays; written when first asked for."""
+    if "risk_model" not in s.outputs:
+        train = s.features.join(s.split.filter("part = 'train'").select("stay_id"), "stay_id", "left_semi")
+        path = work_dir(s.spark, "risk_model")
+        fit_study_model(s, train).save(s.spark, path)
+        s.outputs["risk_model"] = path
+    return s.outputs["risk_model"]
+
+
+def score_new_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the test stays by a stored model that was fitted, preparation included, without them."""
+    s = study_for(spark, root)
+    new = s.features.join(s.split.filter("part = 'test'").select("stay_id"), "stay_id", "left_semi")
+    return RiskModel.load(spark, stored_risk_model(s)).score(new, ["stay_id", s.preset.label])

@@ -83,7 +83,7 @@ class ChainedImputerModel:
         for j, coef, icpt in self.steps[: len(self.steps) if n_steps is None else n_steps]:
             rows = miss[:, j]
             if rows.any():
-                x[rows, j] = x[rows] @ coef + icpt
+                x[rows, j] = (x[rows] * coef).sum(1) + icpt  # row by row: a matrix product may round a row differently among others
         return x
 
     def transform(self, df: DataFrame, keep: list, long: bool = False) -> DataFrame:

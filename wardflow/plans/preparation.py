@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +20,23 @@ MISSING_TEXT = "nan"
 
 # ---- category codes ---------------------------------------------------------
 
+def category_values(table: DataFrame, columns) -> dict:
+    """The distinct values of each text column, by code point (Spark compares text by its UTF-8 bytes, which
+    gives the same order). NULL is the text 'nan'."""
+    filled = table.fillna(MISSING_TEXT, subset=list(columns))
+    row = filled.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first() if columns else {}
+    return {c: list(row[c]) for c in columns}
+
+
+def category_indexer(values: dict):
+    """An MLlib model that gives each value its place in the list as code."""
+    return StringIndexerModel.from_arrays_of_labels(list(values.values()), inputCols=list(values), outputCols=[f"{c}_code" for c in values], handleInvalid="keep")
+
+
 def fit_category_codes(table: DataFrame, columns):
     """Codes 0..k-1 in sorted text order (case, spaces significant); NULL is
-    coded as the text 'nan'. Returns the fitted MLlib model (reusable)."""
-    filled = table.fillna(MISSING_TEXT, subset=list(columns))
-    indexer = StringIndexer(inputCols=list(columns), outputCols=[f"{c}_code" for c in columns],
-                            stringOrderType="alphabetAsc", handleInvalid="keep")
-    return indexer.fit(filled)
+    coded as the text 'nan'. Returns a fitted MLlib model (reusable)."""
+    return category_indexer(category_values(table, columns))
 
 
 def apply_category_codes(model, table: DataFrame, columns, replace: bool = False) -> DataFrame:
