@@ -11,8 +11,11 @@ from wardflow.jobs.study import Study, study_for
 from wardflow.models import classifiers as M
 from wardflow.models.boosting import BoostParams, fit_boosted, score_frame
 from wardflow.models.risk_model import RiskModel, fit_risk_model
+from wardflow.models.tuning import GRID, cross_validate_grid
 from wardflow.plans import evaluation as E
-from wardflow.session import work_dir
+from wardflow.session import results_root, work_dir
+from wardflow.sources.csv import write_single_csv
+from wardflow.sources.results import ResultStore
 
 # The four boosted models, grown together in shared passes.
 BOOSTERS = {
@@ -240,36 +243,65 @@ def replicate_paper_gbm(spark: SparkSession, root: str) -> DataFrame:
     return imp.filter(F.col("rank") <= 15).select("rank", "feature", "importance")
 
 
+def _tuned(s: Study) -> tuple[DataFrame, dict]:
+    """All settings with their mean AUC and rank, and the best one (first in grid order on a tie) with its AUC on the
+    test stays after a fit on all training rows; empty without any AUC."""
+    def build():
+        train, test, feats, label = _parts(s)
+        folded = train.join(s.folds.select("stay_id", "fold"), "stay_id")
+        per_setting = cross_validate_grid(folded, feats, label, "fold", GRID)
+        w = Window.orderBy(F.col("mean_auc").desc())  # one row per setting
+        ranked = per_setting.withColumn("rank", F.rank().over(w).cast("int")).select(*GRID, "mean_auc", "rank").persist()
+        first = ranked.filter("rank = 1 and mean_auc is not null").orderBy(*GRID).first()
+        if first is None:
+            return ranked, {}
+        model = fit_boosted(train, feats, label, [BoostParams(
+            n_trees=first["n_trees"], max_depth=first["max_depth"], learning_rate=first["learning_rate"],
+            gain="count", init="prior", min_rows_leaf=first["min_leaf"])])[0]
+        scored = score_frame(test, [model], ["stay_id", label], names=["score"])
+        auc = E.roc_auc(scored.withColumn("model", F.lit("gbm_tuned")).withColumnRenamed(label, "outcome")).first()
+        best = {**{x: float(first[x]) for x in GRID}, "cv_auc": first["mean_auc"], "test_auc": auc and auc["auc"]}
+        return ranked, best
+    return _cached(s, "tuned", build)
+
+
 def tune_gbm_grid(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold grid search of gradient boosting over 192 settings; the best
     setting is refitted on all training rows and its test AUC recorded."""
-    from wardflow.models.tuning import GRID, cross_validate_grid, grid_settings
-
     s = study_for(spark, root)
-    train, test, feats, label = _parts(s)
-    folded = train.join(s.folds.select("stay_id", "fold"), "stay_id")
-    per_setting = cross_validate_grid(folded, feats, label, "fold", GRID)
-    w = Window.orderBy(F.col("mean_auc").desc())
-    ranked = per_setting.withColumn("rank", F.rank().over(w).cast("int")).select(
-        F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), "learning_rate",
-        F.col("min_leaf").cast("int"), "mean_auc", "rank").persist()
-    # Refit the best setting (first in grid order on a tie) on all training rows.
-    best = {(r["n_trees"], r["max_depth"], r["learning_rate"], r["min_leaf"])
-            for r in ranked.filter("rank = 1").collect()}
-    order = [g for g in grid_settings(GRID)
-             if (g["n_trees"], g["max_depth"], g["learning_rate"], g["min_leaf"]) in best]
-    if order:
-        g = order[0]
-        model = fit_boosted(train, feats, label, [BoostParams(
-            n_trees=g["n_trees"], max_depth=g["max_depth"], learning_rate=g["learning_rate"],
-            gain="count", init="prior", min_rows_leaf=g["min_leaf"])])[0]
-        scored = score_frame(test, [model], ["stay_id", label], names=["score"])
-        auc = E.roc_auc(scored.withColumn("model", F.lit("tuned_gbm")).withColumnRenamed(
-            label, "outcome")).first()["auc"]
-        _write_report(s, s.spark.createDataFrame([{**g, "test_auc": auc}]), "tuned_gbm")
+    ranked, best = _tuned(s)
+    if best:
+        _write_report(s, long_report(s, "tuning", {"gbm_tuned": best}), "tuned_gbm")
     return ranked
 
 
+REPORT = "report string, model string, metric string, value double"
+
+
+def long_report(s: Study, report: str, values: dict[str, dict]) -> DataFrame:
+    """One row per model and metric."""
+    return s.spark.createDataFrame([(report, model, metric, value) for model, metrics in values.items() for metric, value in metrics.items()], REPORT)
+
+
+def store_study_results(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the whole modelling study and store its results as the tables model_leaderboard (also as a headed CSV file,
+    best AUC first), published_model and best_setting below ``folder``. A rerun replaces them.
+
+    Returns the stored rows: report, model, metric, value. The default folder belongs to ``root`` and is the same in
+    every session that names a shared folder."""
+    s = study_for(spark, root)
+    store = ResultStore(spark, folder or f"{results_root(spark)}/study-{s.suffix}")
+    board = E.leaderboard(_scored_union(s, MODEL_NAMES)).persist()  # ten rows
+    rows = {r["model"]: {k: v for k, v in r.asDict().items() if k != "model"} for r in board.collect()}
+    store.replace("model_leaderboard", long_report(s, "leaderboard", rows))
+    path = store.new_folder("model_leaderboard_csv")
+    store.note("model_leaderboard_csv", write_single_csv(board, path, [F.col("auc").desc_nulls_last(), F.col("model")]))
+    published = rows.get("gbm_shallow", {})
+    store.replace("published_model", long_report(s, "published", {"gbm_shallow": {x: published[x] for x in ("auc", "accuracy", "sensitivity", "specificity") if x in published}}))
+    store.replace("best_setting", long_report(s, "tuning", {"gbm_tuned": _tuned(s)[1]}))
+    return store.read("model_leaderboard").unionByName(store.read("published_model")).unionByName(store.read("best_setting"))
+
+
 def fit_study_model(s: Study, train: DataFrame) -> RiskModel:
     """Preparation and the published shallow model, fitted on the given rows of the feature table alone."""
     p = s.preset

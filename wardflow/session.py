@@ -67,3 +67,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def results_root(spark: SparkSession) -> str:
+    """The folder for results that later sessions read: the one that ``spark.checkpoint.dir`` names itself,
+    not this application's part of it. A local session without that setting has only its own folder."""
+    named = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    return (named or checkpoint_root(spark)).rstrip("/")
