@@ -8,8 +8,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from wardflow.llm import mixing, quality, shingle_join, tokens, toxicity, wavelet
+from wardflow.llm import labels, mixing, quality, shingle_join, tokens, toxicity, wavelet
+from wardflow.llm.tables import staged
 
 DOCS = "doc_id long, text string, source string, size string"
 ODD = ["", None, "   ", "It's  a\ttest\nÅngström é 12 <|endoftext|> x!!", "one two", "日本 語 ΑΣ", "a b c d e f g h " * 300, "a b c d e f g h " * 300]
@@ -124,12 +126,14 @@ def test_toxicity_on_held_out_texts(spark):
 
 
 def letter_ratios(spark, texts):
-    counts = toxicity.count_letters(spark.createDataFrame(texts, "text string, label int"))
-    return toxicity.log_ratios(counts)
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "doc_id long, text string, label int").persist()
+    written = staged(toxicity.word_blocks(docs), "test-words")
+    labelled = toxicity.text_places(written).join(docs, F.col("doc") == F.col("doc_id")).select("block", "place", "label")
+    return toxicity.log_ratios(toxicity.count_letters(written, labelled))
 
 
 def evidence_of(spark, texts, ratios):
-    found = toxicity.text_evidence(spark.createDataFrame([(t,) for t in texts], "text string"), ratios)
+    found = toxicity.text_evidence(staged(toxicity.word_blocks(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")), "test-words"), ratios)
     ids = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.text_id("text").alias("of"))
     return {r["text"]: r["total"] for r in ids.join(found, ids["of"] == found["id"]).collect()}
 
@@ -180,3 +184,30 @@ def test_empty_tables(spark, spec, docs, tmp_dir):
     assert wavelet.read_token_shards(spark, f"{tmp_dir}/none").count() == 0
     assert [r["score"] for r in toxicity_of(docs, labels)] == [0] * len(ODD)
     assert quality.fit_quality(docs, labels).score(pa.array(["a", None])).tolist() == [1, 1]
+
+
+def test_even_odds_count_as_toxic(spark, tmp_dir):
+    """Without texts of both classes in every fold no curve is fitted, and a text without words scores one half."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["you grobian", "good day", None, ""] * 2)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([(1, 0), (4, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    rows = toxicity.toxic_documents(spark, tmp_dir).collect()
+    assert {(r["score"], r["predicted"]) for r in rows if r["doc_id"] % 4 > 1} == {(0.5, 1)}
+    assert len(rows) == 8 and all(r["predicted"] == (r["score"] >= 0.5) for r in rows)
+
+
+def test_samples_stay_near_their_bound(spark):
+    ids = spark.range(100_000)
+    assert 4500 < labels.sampled(ids, "id", 5000, 100_000).count() < 5500
+    assert labels.sampled(ids, "id", 5000, 4000).count() == 100_000
+
+
+def test_texts_longer_than_a_block(spark):
+    rng = np.random.default_rng(8)
+    words = np.array([f"w{i}" for i in range(5000)])
+    long = " ".join(rng.choice(words, 900_000))
+    docs = spark.createDataFrame([(0, long), (1, "w1 w2"), (2, None)], "doc_id long, text string")
+    written = staged(toxicity.word_blocks(docs), "test-words").collect()
+    kinds = np.concatenate([toxicity.unpack(r["kinds"]) for r in written])
+    assert sorted(kinds.tolist()) == [1, 2, 5000]  # an empty text counts as one empty word
+    assert sum(int(toxicity.unpack(r["times"]).sum()) for r in written) == 900_003

@@ -12,10 +12,15 @@ def fold(key: str | Column, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary") if isinstance(key, str) else key.cast("string").cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """doc_id, text and label of the documents that have one. Only these columns take part."""
-    known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").alias("of")).agg(F.max(label).cast("int").alias("label"))
-    return docs.select("doc_id", F.col("text")).join(known, F.col("doc_id") == F.col("of")).select("doc_id", "text", "label")
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """of (a document's id) and label, for labels of 0 or 1; 1 where an id has both."""
+    return labels.filter(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").alias("of")).agg(F.max(label).cast("int").alias("label"))
+
+
+def sampled(rows: DataFrame, key: str, most: int, of: int) -> DataFrame:
+    """About ``most`` of the ``of`` rows, chosen by a threshold on the hash of ``key``."""
+    share = min(1.0, most / max(of, 1))
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2, rounds: int = 50) -> np.ndarray:

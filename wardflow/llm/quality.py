@@ -8,7 +8,7 @@ very shallow trees, one measure after the other in cycles, and then the pairs th
 explain most of what is left. Scoring is therefore a row of additions, and each
 table can be read and plotted.
 
-The model is fitted on at most ``TRAINING_TEXTS`` labelled texts, chosen by a hash of
+The model is fitted on about ``TRAINING_TEXTS`` labelled texts at most, chosen by a hash of
 their id; scoring covers every text whole.
 
 Defined results: NULL and empty texts have the measures 0 and a score like others;
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.llm.labels import fold, labelled_texts
+from wardflow.llm.labels import fold, known_labels, sampled
 from wardflow.llm.tables import read_input
 
 TRAINING_TEXTS = 30_000
@@ -159,8 +159,11 @@ def fit_additive(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, label: str = "quality") -> AdditiveModel:
     """Learn from the labelled documents outside the held-out fold."""
     measure = F.arrow_udf(lambda texts: pa.array([measures(t.as_py()) for t in texts], pa.list_(pa.float64())), T.ArrayType(T.DoubleType()))
-    known = labelled_texts(docs, labels, label).filter(fold("doc_id", folds) != held_out)
-    rows = known.select("label", F.xxhash64("doc_id").alias("h"), measure("text").alias("x")).orderBy("h").limit(TRAINING_TEXTS).select("label", "x").toPandas()
+    known = known_labels(labels, label).filter(fold("of", folds) != held_out)
+    # The ids are chosen before any text is read; their number is bounded, so they can go to every task.
+    chosen = sampled(known, "of", TRAINING_TEXTS, known.count())
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
+    rows = texts.select("label", "doc_id", measure("text").alias("x")).toPandas().sort_values("doc_id", kind="stable")
     return fit_additive(np.array(rows["x"].tolist()), rows["label"].to_numpy(np.float64)) if len(rows) else AdditiveModel()
 
 

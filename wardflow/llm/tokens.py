@@ -42,6 +42,8 @@ PLAIN_WORD = r"^[!-~À-ÖØ-öø-ÿ]+$"
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|\n|[^a-z0-9ß-öø-ÿ\n]+")
 #: Larger blocks repeat more words; a block's arrays take about ten times its size.
 BLOCK_BYTES = 16 << 20
+#: Texts and ids go through encoding and decoding in smaller blocks, as a task may have a worker for each.
+STEP_BYTES = 4 << 20
 MAX_PARTS = 300_000
 
 
@@ -185,7 +187,7 @@ def encode_texts(df: DataFrame, spec: str, text: str = "text", ids: str = "ids",
         table = word_table(shared.value)
         for batch in batches:
             at = 0
-            for part in blocks(batch.column(len(keep))):
+            for part in blocks(batch.column(len(keep)), STEP_BYTES):
                 rows = batch.slice(at, len(part))
                 at += len(part)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], packed(*table.encode(part))], names=[*keep, ids])
@@ -203,7 +205,7 @@ def decode_ids(df: DataFrame, spec: str, ids: str = "ids", text: str = "decoded"
         pieces = piece_table(shared.value)
         for batch in batches:
             at = 0
-            for part in blocks(batch.column(len(keep)), BLOCK_BYTES // 2):
+            for part in blocks(batch.column(len(keep)), STEP_BYTES):
                 rows = batch.slice(at, len(part))
                 at += len(part)
                 flat, starts = unpacked(part)

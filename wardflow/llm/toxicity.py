@@ -11,10 +11,11 @@ The score of a text is the difference of its two log-likelihoods, as a sum and n
 by length, and that of its most toxic word, which a long text would drown out, put through
 a logistic curve fitted on texts that the models did not see.
 
-All labelled training texts are counted, in Spark, and every n-gram counted stays in a
-written table, with what each history leaves to n-grams that never followed it. Texts
-are scored by a join of that table with the distinct n-grams of each block of texts, so
-nothing that grows with the corpus is held by one process.
+Texts are read once and written as blocks of their distinct words, a fraction of their
+size. Labels join the documents' places in these blocks, not the texts. All labelled training
+texts are counted, in Spark, and every n-gram counted stays in a written table, with what each
+history leaves to n-grams that never followed it. Texts are scored by a join of that table with
+the distinct n-grams of each block, so nothing that grows with the corpus is held by one process.
 
 Defined results: a NULL or empty text has no evidence and gets the score of a text
 whose likelihoods are equal; without any labelled text of one class, every score is
@@ -32,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.labels import fit_logistic, fold, labelled_texts
+from wardflow.llm.labels import fit_logistic, fold, known_labels, sampled
 from wardflow.llm.tables import read_input, staged
 from wardflow.llm.tokens import BLOCK_BYTES, blocks
 
@@ -42,8 +43,10 @@ DISCOUNT = 0.75
 STRENGTH = 10.0
 #: Training texts scored to fit the logistic curve, at most.
 CURVE_TEXTS = 20_000
+#: Texts are split into words in parts of this size; larger blocks repeat more n-grams.
+PART_BYTES = 4 << 20
 #: Words whose letters are hashed at a time.
-WORDS = 1 << 17
+WORDS = 1 << 15
 FACTOR = 0x9E3779B97F4A7C15
 #: Tells the key of a history from that of an n-gram with the same letters.
 HISTORY_MARK = 0x5851F42D4C957F2D
@@ -84,29 +87,34 @@ def block_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return at.dictionary, at.indices.to_numpy(zero_copy_only=False), offsets - offsets[0]
 
 
-def count_letters(texts: DataFrame) -> DataFrame:
-    """Class counts of all n-grams in ``texts`` (text, label): gram, history, lower, lower_history, toxic, ordinary."""
+def count_letters(written: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Class counts of all n-grams in the labelled texts: gram, history, lower, lower_history, toxic, ordinary.
+
+    ``written`` has the blocks of ``word_blocks``, and ``labelled`` the block, place and label of texts in them."""
     names = ["gram", "history", "lower", "lower_history", "toxic", "ordinary"]
 
-    def run(batches):
-        for batch in batches:
-            at = 0
-            for part in blocks(batch.column(0)):
-                labels = batch.column(1).slice(at, len(part)).to_numpy()
-                at += len(part)
-                words, codes, starts = block_words(part)
-                if not len(words):
-                    continue
-                # A word counts once for each text, or one repetitive text would make its words distinctive.
-                pairs = np.unique(np.repeat(np.arange(len(part)), np.diff(starts)) * len(words) + codes)
-                codes, toxic = pairs % len(words), labels[pairs // len(words)]
-                uses = np.stack([np.bincount(codes, toxic, len(words)), np.bincount(codes, 1 - toxic, len(words))])
-                word, keep, *hashes = letter_hashes(words)
+    def run(texts: pa.Table, block: pa.Table) -> pa.Table:
+        out = [pa.table([pa.array([], pa.int64())] * len(names), names=names)]
+        if texts.num_rows and block.num_rows:
+            row = {x: block[x][0].as_py() for x in block.column_names}
+            kinds, codes = unpack(row["kinds"]), np.cumsum(unpack(row["codes"]), dtype=np.uint32)
+            known = np.full(len(kinds), -1)
+            known[texts["place"].to_numpy()] = texts["label"].to_numpy()
+            label = np.repeat(known, kinds)
+            # A word counts once for each text, or one repetitive text would make its words distinctive.
+            words = word_list(row["words"])
+            uses = np.stack([np.bincount(codes[label == x], minlength=len(words)) for x in (1, 0)])
+            met = np.flatnonzero(uses.any(0))
+            for at in range(0, len(met), WORDS):
+                some = met[at:at + WORDS]
+                word, keep, *hashes = letter_hashes(words.take(pa.array(some)))
                 grams, first, place = np.unique(hashes[0][keep], return_index=True, return_inverse=True)
-                counts = [np.bincount(place, x[word[keep]]).astype(np.int64) for x in uses]
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), *[pa.array(x[keep][first].view(np.int64)) for x in hashes[1:]], *map(pa.array, counts)], names=names)
+                counts = [np.bincount(place, x[some][word[keep]]).astype(np.int64) for x in uses]
+                out.append(pa.table([grams.view(np.int64), *[x[keep][first].view(np.int64) for x in hashes[1:]], *counts], names=names))
+        return pa.concat_tables(out)
 
-    found = texts.select("text", "label").mapInArrow(run, ", ".join(f"{x} long" for x in names))
+    found = labelled.select("block", "place", "label").groupBy("block").cogroup(written.select("block", "words", "kinds", "codes").groupBy("block")).applyInArrow(
+        run, ", ".join(f"{x} long" for x in names))
     return found.groupBy("gram").agg(*[F.first(x).alias(x) for x in names[1:4]], F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
@@ -149,48 +157,69 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
-def word_blocks(texts: DataFrame) -> DataFrame:
-    """Blocks of ``texts`` as distinct words, and per text its id, the number of its distinct words, which they are, and how often each comes."""
+def word_list(packed: bytes) -> pa.Array:
+    return pa.array(zlib.decompress(packed).decode().split("\n"), pa.string())
+
+
+def word_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Blocks of texts as distinct words, and per text its id and document, the number of its distinct words, which they are, and how often each comes."""
+    columns = ["block", "words", "ids", "docs", "kinds", "codes", "times"]
 
-    def parts(batches) -> Iterator[pa.Table]:  # larger blocks repeat more n-grams
-        held, size = [], 0
+    def packed(number: int, held: list[tuple]) -> pa.RecordBatch:
+        lists, codes, kinds, times, ids, docs = zip(*held)
+        words = pa.concat_arrays(lists).dictionary_encode()  # of all parts
+        starts = np.cumsum([0, *map(len, lists[:-1])])
+        codes = words.indices.to_numpy()[np.concatenate([c + start for c, start in zip(codes, starts)])]
+        row = [zlib.compress("\n".join(words.dictionary.to_pylist()).encode(), 1), b"".join(ids), b"".join(docs), pack(np.concatenate(kinds)),
+               pack(np.diff(codes.astype(np.uint32), prepend=np.uint32(0))), pack(np.concatenate(times))]
+        return pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + number]), *[pa.array([x], pa.binary()) for x in row]], names=columns)
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        held, size, number = [], 0, 0
         for batch in batches:
             at = 0
-            for part in blocks(batch.column(1)):
-                held.append(batch.slice(at, len(part)))
+            for part in blocks(batch.column(2), PART_BYTES):
+                rows = batch.slice(at, len(part))
                 at, size = at + len(part), size + part.nbytes
+                words, codes, starts = block_words(part)
+                n = max(len(words), 1)
+                pairs, times = np.unique(np.repeat(np.arange(len(part)), np.diff(starts)) * n + codes, return_counts=True)
+                # A NULL document id is never looked up.
+                docs = pc.fill_null(rows.column(1), np.iinfo(np.int64).min).to_numpy().tobytes()
+                held.append((words, pairs % n, np.bincount(pairs // n, minlength=len(part)), times, b"".join(rows.column(0).to_pylist()), docs))
                 if size >= 2 * BLOCK_BYTES:
-                    yield pa.Table.from_batches(held).combine_chunks()
-                    held, size = [], 0
+                    yield packed(number, held)
+                    held, size, number = [], 0, number + 1
         if held:
-            yield pa.Table.from_batches(held).combine_chunks()
+            yield packed(number, held)
+
+    source = docs.select(text_id(text).alias("id"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    return source.mapInArrow(run, "block long, " + ", ".join(f"{x} binary" for x in columns[1:]))
 
+
+def text_places(written: DataFrame) -> DataFrame:
+    """Where each document's text is: doc, id (of the text), block and place."""
     def run(batches):
-        for number, part in enumerate(parts(batches)):
-            words, codes, starts = block_words(pa.concat_arrays(part.column(1).chunks))
-            size = max(len(words), 1)
-            pairs, times = np.unique(np.repeat(np.arange(len(part)), np.diff(starts)) * size + codes, return_counts=True)
-            packed = [zlib.compress("\n".join(words.to_pylist()).encode(), 1), b"".join(part.column(0).to_pylist()), pack(np.bincount(pairs // size, minlength=len(part))),
-                      pack(np.diff((pairs % size).astype(np.uint32), prepend=np.uint32(0))), pack(times)]
-            yield pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + number]), *[pa.array([x], pa.binary()) for x in packed]],
-                                             names=["block", "words", "ids", "kinds", "codes", "times"])
+        for batch in batches:
+            for block, ids, docs in zip(*(c.to_pylist() for c in batch.columns)):
+                docs = np.frombuffer(docs, np.int64)
+                yield pa.RecordBatch.from_arrays([docs, pa.array([ids[i:i + 16] for i in range(0, len(ids), 16)], pa.binary()), np.full(len(docs), block), np.arange(len(docs))],
+                                                 names=["doc", "id", "block", "place"])
 
-    return texts.select(text_id("text").alias("id"), "text").mapInArrow(run, "block long, words binary, ids binary, kinds binary, codes binary, times binary")
+    return written.select("block", "ids", "docs").mapInArrow(run, "doc long, id binary, block long, place long")
 
 
 def word_keys(packed: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """For the letters of packed words, some words at a time: the keys of the n-gram and of its history, the word, and how many words these are."""
-    words = pa.array(zlib.decompress(packed).decode().split("\n"))
+    words = word_list(packed)
     for at in range(0, len(words), WORDS):
         part = words[at:at + WORDS]
         word, keep, gram, history, *_ = letter_hashes(part)
         yield gram[keep].view(np.int64), history[keep].view(np.int64) ^ HISTORY_MARK, word[keep], len(part)
 
 
-def text_evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+def text_evidence(written: DataFrame, ratios: DataFrame) -> DataFrame:
     """Per distinct text: id, the sum of its letters' log ratios (total), that of its most toxic word (strongest; at least 0) and its number of words."""
-    written = staged(word_blocks(texts), "text-words")
-
     def wanted(batches):
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -219,7 +248,7 @@ def text_evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
                          "words": np.bincount(text, times, len(kinds)).astype(np.int64)})
 
     found = written.select("block", "words").mapInArrow(wanted, "block long, wanted long").join(ratios, F.col("wanted") == F.col("key")).select("block", "key", "ratio")
-    sums = found.groupBy("block").cogroup(written.groupBy("block")).applyInArrow(add_up, "id binary, total double, strongest double, words long")
+    sums = found.groupBy("block").cogroup(written.drop("docs").groupBy("block")).applyInArrow(add_up, "id binary, total double, strongest double, words long")
     return staged(sums.groupBy("id").agg(*[F.max(x).alias(x) for x in ("total", "strongest", "words")]), "text-evidence")
 
 
@@ -228,20 +257,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5,
 
     Learns from the labelled documents outside fold 0: the last fold fits the curve, the others are counted. If either
     part lacks a class that the other has, all are counted, and a text is toxic if its likelihood as a toxic one is higher."""
-    known = labelled_texts(docs, labels, label).withColumn("fold", fold("doc_id", held_out_folds)).filter("fold > 0")
+    written = staged(word_blocks(docs), "text-words")
+    known = known_labels(labels, label).withColumn("fold", fold("of", held_out_folds)).filter("fold > 0")
     for_curve = F.col("fold") == held_out_folds - 1
-    classes = {(x["for_curve"], x["label"]) for x in known.select(for_curve.alias("for_curve"), "label").distinct().collect()}
-    if len({label for _, label in classes}) < 2:
+    labelled = staged(text_places(written).join(known, F.col("doc") == F.col("of")).select("id", "block", "place", "label", "fold", "of"), "labelled-texts")
+    counted = {(x["for_curve"], x["label"]): x["count"] for x in labelled.groupBy(for_curve.alias("for_curve"), "label").count().collect()}
+    if len({label for _, label in counted}) < 2:
         return docs.select(text_id("text").alias("id")).distinct().withColumn("score", F.lit(0.0))
-    fitted = len(classes) == 4
-    counts = staged(count_letters(known.filter(~for_curve) if fitted else known), "letter-counts")
-    evidence = text_evidence(docs, staged(log_ratios(counts), "letter-ratios"))
+    fitted = len(counted) == 4
+    counts = staged(count_letters(written, labelled.filter(~for_curve) if fitted else labelled), "letter-counts")
+    evidence = text_evidence(written, staged(log_ratios(counts), "letter-ratios"))
     n = F.greatest("words", F.lit(1))
     if not fitted:
         return evidence.select("id", (1 / (1 + F.exp(-F.col("total") / n))).alias("score"))
     features = [F.col("total") / n, F.col("total") / F.sqrt(n), F.col("total"), F.col("strongest"), F.log(n)]
-    sample = known.filter(for_curve).select("label", text_id("text").alias("of"), F.xxhash64("doc_id").alias("h"))
-    rows = sample.join(evidence, F.col("of") == F.col("id")).select("label", F.array(*features).alias("x"), "h").orderBy("h").limit(CURVE_TEXTS).collect()
+    sample = sampled(labelled.filter(for_curve), "of", CURVE_TEXTS, counted[True, 0] + counted[True, 1]).select("label", F.col("id").alias("text"), "of")
+    rows = sample.join(evidence, F.col("text") == F.col("id")).select("label", F.array(*features).alias("x"), "of").collect()
+    rows.sort(key=lambda x: x["of"])
     x = np.array([x["x"] for x in rows])
     mean, spread = x.mean(0), x.std(0) + 1e-9
     *weights, constant = fit_logistic((x - mean) / spread, np.array([x["label"] for x in rows]))
@@ -255,4 +287,4 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_input(spark, root, "documents")
     scores = toxicity_scores(docs, read_input(spark, root, "labels"))
     return docs.select("doc_id", text_id("text").alias("of")).join(scores, F.col("of") == F.col("id")).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score").withColumn("predicted", (F.col("score") > 0.5).cast("int"))
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
