@@ -22,7 +22,7 @@ from wardflow.llm.toxicity import text_id, toxicity_scores
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents with a toxicity score of at most one half."""
     toxic = toxicity_scores(docs, read_input(spark, sf_dir, "labels")).filter("score > 0.5").select("id")
-    return docs.join(staged(toxic, "toxic-texts").withColumnRenamed("id", "toxic_text"), text_id("text") == F.col("toxic_text"), "left_anti")
+    return docs.join(staged(toxic, "toxic-texts").withColumnRenamed("id", "__toxic"), text_id("text") == F.col("__toxic"), "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +34,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group. Texts without words are not copies of each other and stay."""
     groups = near_duplicate_groups(docs)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("copy"), "left_anti")
+    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("__copy")).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col("__copy"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix takes it; documents without words have no part in it."""
-    times = mix_sources(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max(F.when(F.col("size") > 0, F.col("times")).otherwise(0)).cast("int").alias("times"))
-    taken = docs.join(times.filter("times > 0"), F.col("doc_id") == F.col("of"))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*[taken[c] for c in docs.columns])
+    times = mix_sources(docs).groupBy(F.col("doc_id").alias("__of")).agg(F.max(F.when(F.col("size") > 0, F.col("times")).otherwise(0)).cast("int").alias("__times"))
+    taken = docs.join(times.filter("__times > 0"), F.col("doc_id") == F.col("__of"))
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*[taken[c] for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
