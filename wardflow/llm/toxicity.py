@@ -23,7 +23,6 @@ whose likelihoods are equal; without any labelled text of one class, every score
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -148,17 +147,26 @@ def text_id(text: str | Column) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")))
 
 
+def squeeze(data: bytes) -> bytes:
+    """Compressed, with the length in front."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
+def expand(squeezed: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), asbytes=True)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """32-bit numbers, compressed with their first, second, third and fourth bytes together."""
-    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
+    return squeeze(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(expand(packed), np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
 def word_list(packed: bytes) -> pa.Array:
-    return pa.array(zlib.decompress(packed).decode().split("\n"), pa.string())
+    return pa.array(expand(packed).decode().split("\n"), pa.string())
 
 
 def word_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,9 +177,12 @@ def word_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         lists, codes, kinds, times, ids, docs = zip(*held)
         words = pa.concat_arrays(lists).dictionary_encode()  # of all parts
         starts = np.cumsum([0, *map(len, lists[:-1])])
+        kinds = np.concatenate(kinds)
         codes = words.indices.to_numpy()[np.concatenate([c + start for c, start in zip(codes, starts)])]
-        row = [zlib.compress("\n".join(words.dictionary.to_pylist()).encode(), 1), b"".join(ids), b"".join(docs), pack(np.concatenate(kinds)),
-               pack(np.diff(codes.astype(np.uint32), prepend=np.uint32(0))), pack(np.concatenate(times))]
+        order = np.lexsort((codes, np.repeat(np.arange(len(kinds)), kinds)))  # small steps between a text's words pack well
+        codes, times = codes[order], np.concatenate(times)[order]
+        row = [squeeze("\n".join(words.dictionary.to_pylist()).encode()), b"".join(ids), b"".join(docs), pack(kinds),
+               pack(np.diff(codes.astype(np.uint32), prepend=np.uint32(0))), pack(times)]
         return pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + number]), *[pa.array([x], pa.binary()) for x in row]], names=columns)
 
     def run(batches) -> Iterator[pa.RecordBatch]:
