@@ -13,9 +13,10 @@ a logistic curve fitted on texts that the models did not see.
 
 Texts are read once and written as blocks of their distinct words, a fraction of their
 size. Labels join the documents' places in these blocks, not the texts. All labelled training
-texts are counted, in Spark, and every n-gram counted stays in a written table, with what each
-history leaves to n-grams that never followed it. Texts are scored by a join of that table with
-the distinct n-grams of each block, so nothing that grows with the corpus is held by one process.
+texts are counted, in Spark, and the counts of every n-gram stay in a written table. Texts are
+scored by a join of its ratios, and of what each history leaves to n-grams that never followed
+it, with the distinct n-grams of each block. Nothing that grows with the corpus is held by one
+process.
 
 Defined results: a NULL or empty text has no evidence and gets the score of a text
 whose likelihoods are equal; without any labelled text of one class, every score is
@@ -277,7 +278,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5,
         return docs.select(text_id("text").alias("id")).distinct().withColumn("score", F.lit(0.0))
     fitted = len(counted) == 4
     counts = staged(count_letters(written, labelled.filter(~for_curve) if fitted else labelled), "letter-counts")
-    evidence = text_evidence(written, staged(log_ratios(counts), "letter-ratios"))
+    evidence = text_evidence(written, log_ratios(counts))
     n = F.greatest("words", F.lit(1))
     if not fitted:
         return evidence.select("id", (1 / (1 + F.exp(-F.col("total") / n))).alias("score"))
