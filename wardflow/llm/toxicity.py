@@ -150,7 +150,7 @@ def text_id(text: str | Column) -> Column:
 
 def squeeze(data: bytes) -> bytes:
     """Compressed, with the length in front."""
-    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=12).compress(data, asbytes=True)
 
 
 def expand(squeezed: bytes) -> bytes:
@@ -278,7 +278,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5,
         return docs.select(text_id("text").alias("id")).distinct().withColumn("score", F.lit(0.0))
     fitted = len(counted) == 4
     counts = staged(count_letters(written, labelled.filter(~for_curve) if fitted else labelled), "letter-counts")
-    evidence = text_evidence(written, log_ratios(counts))
+    evidence = text_evidence(written, staged(log_ratios(counts), "letter-ratios"))  # written, so that the joins before it free their disk
     n = F.greatest("words", F.lit(1))
     if not fitted:
         return evidence.select("id", (1 / (1 + F.exp(-F.col("total") / n))).alias("score"))
