@@ -4,7 +4,6 @@ import base64
 import hashlib
 
 import numpy as np
-import regex
 from pyspark.sql import functions as F
 
 from wardflow.llm import archive, extraction, vector_dedup, vector_search
@@ -45,12 +44,48 @@ def test_main_text(spark):
     assert sum(found[i]["matched"] for i in range(30)) >= 25
 
 
-def test_main_text_where_templates_differ():
+def test_main_text_where_templates_differ(spark):
     story = "<body><div>Side</div><article><p>Story</p></article></body>"
     plain = "<body><div>All there is</div></body>"
-    for pages in ([story, plain], [plain, story]):
-        wrapper = regex.compile(extraction.infer_wrapper(pages))
-        assert [extraction.main_text(x, wrapper) for x in (story, plain)] == [("Story", True), ("All there is", True)]
+    rows = [(i, "http://a.example/", page, "x") for i, page in enumerate([story, plain])]
+    assert sorted((r["text"], r["matched"]) for r in extraction.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()) == [("All there is", True), ("Story", True)]
+
+
+def test_text_that_a_host_repeats_in_every_article_is_template(spark):
+    notice = "<div class='x1'>Read us on paper, too.</div>"
+
+    def page(i):
+        parts = "".join(f"<p>Part {k} of {i}, which no other page of this host has, however many it has.</p>" for k in range(1 + i % 3))
+        return f"<body><article><h1>Title {i}</h1><h2>Summary</h2>{parts}{notice}<p>End of {i}.</p></article></body>"
+
+    def text(i):
+        return "\n".join([f"Title {i}", "Summary", *[f"Part {k} of {i}, which no other page of this host has, however many it has." for k in range(1 + i % 3)], f"End of {i}."])
+
+    copy = "<article><h1>News</h1><p>The same story.</p><p>Changed in place {}.</p></article>"
+    few = f"<article><p>A story.</p>{notice}</article>"
+    rows = [(i, "http://a.example/x", page(i), "x") for i in range(20)] + [(100 + i, "http://copies.example/", copy.format(i), "x") for i in range(20)]
+    rows += [(200, "http://few.example/", few, "x")]
+    found = {r["page_id"]: r["text"] for r in extraction.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(found[i] == text(i) for i in range(20))
+    assert all(found[100 + i] == f"News\nThe same story.\nChanged in place {i}." for i in range(20))  # copies of an article stay whole
+    assert found[200] == "A story.\nRead us on paper, too."
+
+
+def test_main_text_in_odd_markup():
+    cases = {
+        '<article><p>A</p><img class="banner"><p>B</p></article>': "A\nB",
+        "<form><nav>Menu</nav><article><p>A</p></article></form>": "A",
+        "<article><header><h1>Title</h1><p>by Someone</p></header><p>A</p></article>": "Title\nA",
+        "<main><p>A</p></main><aside><article>Read next</article></aside>": "A",
+        '<article><p class="ad">Buy<p>A <span class="share">Send <i>it</i> on</span> B</article>': "A B",
+        '<div class="ad">' * 5000 + "<p>Buy": "",
+        "<p>" * 5000 + "A": "A",
+    }
+    assert {page: extraction.main_text(page, None)[0] for page in cases} == cases
+
+
+def test_main_text_of_no_pages(spark):
+    assert extraction.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
 def vectors(spark, rows):
