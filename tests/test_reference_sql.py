@@ -8,9 +8,10 @@ import pytest
 from wardflow.jobs import cohort as jc
 from wardflow.jobs import evaluation as je
 from wardflow.jobs import features as jf
+from wardflow.jobs import forecast as jt
 from wardflow.jobs import monitoring as jm
 from wardflow.jobs import reports as jr
-from wardflow.plans import cohort_sql, evaluation_sql, monitoring_sql, reports_sql
+from wardflow.plans import cohort_sql, evaluation_sql, forecast_sql, monitoring_sql, reports_sql
 from wardflow.testing import duckdb_views, frames_equal
 
 CASES = [
@@ -60,6 +61,8 @@ CASES = [
     (jm.cohort_table_one_numeric, monitoring_sql.COHORT_TABLE_ONE_NUMERIC_SQL),
     (jm.auc_difference_tests, monitoring_sql.AUC_DIFFERENCE_TESTS_SQL),
     (jm.roc_auc_by_group, monitoring_sql.ROC_AUC_BY_GROUP_SQL),
+    (jt.aki_by_diagnosis, forecast_sql.AKI_BY_DIAGNOSIS_SQL),
+    (jt.landmark_risk_table, forecast_sql.LANDMARK_RISK_TABLE_SQL),
 ]
 
 

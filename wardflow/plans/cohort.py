@@ -68,15 +68,13 @@ def _rule_flags(icustays: DataFrame, patients: DataFrame, diagnoses: DataFrame,
     )
 
 
-def _eligible(icustays, patients, diagnoses, study: AkiStudy) -> DataFrame:
-    """Eligible stays (no ranking): semi join to qualifying admissions, inner
-    join to known patients, anti join to excluded patients, age and length."""
-    included = pancreatitis_admissions(diagnoses, study).select("hadm_id")
+def stays_by_rules(icustays, patients, diagnoses, study: AkiStudy = AKI) -> DataFrame:
+    """The given stays that meet the rules on patients, age and length, whatever
+    the diagnosis: inner join to known patients, anti join to excluded ones."""
     excluded = renal_history_patients(diagnoses, study).select("subject_id")
     p = patients.select("subject_id", "anchor_age", "anchor_year")
     s = (icustays.select("stay_id", "subject_id", "hadm_id", "intime", "outtime")
          .filter(F.col("intime").isNotNull())
-         .join(included, "hadm_id", "left_semi")
          .join(excluded, "subject_id", "left_anti")
          .join(p, "subject_id", "inner")
          .withColumn("admission_age", age_at("intime", "anchor_year", "anchor_age"))
@@ -85,6 +83,12 @@ def _eligible(icustays, patients, diagnoses, study: AkiStudy) -> DataFrame:
                     (F.col("los_hours") >= study.min_stay_hours))
 
 
+def _eligible(icustays, patients, diagnoses, study: AkiStudy) -> DataFrame:
+    """Eligible stays (no ranking): those by the rules, of qualifying admissions."""
+    included = pancreatitis_admissions(diagnoses, study).select("hadm_id")
+    return stays_by_rules(icustays.join(included, "hadm_id", "left_semi"), patients, diagnoses, study)
+
+
 def eligible_stays(icustays, patients, diagnoses, study: AkiStudy = AKI) -> DataFrame:
     """All eligible stays, ranked per patient by intime then stay_id. The rank
     is computed inside calendar-month buckets of intime plus each bucket's
