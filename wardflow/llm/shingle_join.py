@@ -31,7 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,6 @@ from wardflow.llm.tokens import blocks
 
 WORDS, PERCENT = 5, 75
 SLOT_BITS = 22
-#: Bytes of a shingle's hash in whole sets. With 5, two sets of 1,000 seem to share one shingle more than they do once in a million pairs.
-SET_BYTES = 5
 #: Rounds of comparing sets with leaders of other groups, and partners of a set in each, before all other pairs.
 LEADER_ROUNDS, PARTNERS = 2, 4
 #: Counts below this within a block of texts are left out of the hashed counts.
@@ -184,41 +182,35 @@ def could_be_first(n, m, left, right):
     return may_link(n, m, F.least(n - left, m - right))
 
 
-def pack_set(hashes: np.ndarray) -> bytes:
-    """The first ``SET_BYTES`` bytes of each hash. Whole sets are most of what is written and shuffled."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - SET_BYTES:].tobytes()
-
-
-def unpack_set(packed: bytes) -> np.ndarray:
-    hashes = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
-    hashes[:, 8 - SET_BYTES:] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
-    return hashes.view("<u8").reshape(-1)
-
-
 @F.arrow_udf(T.LongType())
 def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Shingles that two packed sets share."""
-    return pa.array([len(np.intersect1d(unpack_set(a.as_py()), unpack_set(b.as_py()), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
+    """Shingles that two whole sets share."""
+    return pa.array([len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
 
 
-def whole_sets(texts: DataFrame, wanted_sets: DataFrame) -> DataFrame:
-    """set and all (its packed shingles) for the sets wanted, and a few others."""
-    slots = wanted_sets.select(F.shiftrightunsigned("set", 64 - SLOT_BITS).alias("slot")).distinct().toPandas()
-    wanted = np.zeros(1 << SLOT_BITS, bool)  # at most a row for each slot has come to the driver
-    wanted[slots["slot"].to_numpy(np.int64)] = True
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+def whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """set and all (its shingles) for the sets of the documents wanted (column doc), and a few others.
+
+    Only texts whose id may be among them are split again. The filter has a fixed size; with very many documents wanted it
+    lets more texts through than needed, and never fewer."""
+    def slot(key: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(key), 64 - SLOT_BITS)
+
+    found = wanted.select(slot("doc").alias("slot")).distinct().toPandas()
+    chosen = np.zeros(1 << SLOT_BITS, bool)  # at most a row for each slot has come to the driver
+    chosen[found["slot"].to_numpy(np.int64)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(chosen))
 
     def run(batches):
         chosen = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for part in blocks(batch.column(0)):
+            for part in blocks(batch.column(0).filter(pa.array(chosen[batch.column(1).to_numpy()]))):
                 hashes, starts = shingle_sets(part)
                 names = set_names(hashes, starts)
                 keep = np.unique(names, return_index=True)[1]
-                keep = keep[chosen[names[keep].view(np.uint64) >> np.uint64(64 - SLOT_BITS)]]
-                yield pa.RecordBatch.from_arrays([pa.array(names[keep]), pa.array([pack_set(hashes[starts[i]:starts[i + 1]]) for i in keep], pa.binary())], names=["set", "all"])
+                yield pa.RecordBatch.from_arrays([pa.array(names[keep]), pa.array([hashes[starts[i]:starts[i + 1]].tobytes() for i in keep], pa.binary())], names=["set", "all"])
 
-    return staged(texts.select("text").mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
+    return staged(texts.select("text", slot("doc_id")).mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
 
 
 def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -231,7 +223,8 @@ def linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame
     """The pairs (a, b, n, m) that link. Sketches rule most others out, so few sets are written and compared whole."""
     possible = staged(with_both(pairs, sketches, "sketch").filter(
         may_link(F.col("n"), F.col("m"), most_shared("left", "right"))).select("a", "b", "n", "m"), "possible-links")
-    sets = whole_sets(texts, possible.select(F.explode(F.array("a", "b")).alias("set")))
+    wanted = possible.select(F.col("a").alias("wanted")).unionAll(possible.select("b")).distinct()
+    sets = whole_sets(texts, sketches.join(wanted, F.col("set") == F.col("wanted"), "left_semi"))
     return with_both(possible, sets, "all").filter(may_link(F.col("n"), F.col("m"), overlap("left", "right"))).select("a", "b")
 
 
@@ -262,7 +255,7 @@ def near_duplicate_groups(texts: DataFrame) -> DataFrame:
     rows = staged(set_rows(texts, levels), "shingle-heads")
     heads = rows.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("head").alias("head"))
     entries = staged(shared_entries(heads), "shared-shingles")
-    sketches = staged(rows.filter("n > 0").groupBy("set").agg(F.first("sketch").alias("sketch")), "sketches")
+    sketches = staged(rows.filter("n > 0").groupBy("set").agg(F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc")), "sketches")
 
     with_leader = entries.filter("set <> leader.set").filter(may_link(F.col("n"), F.col("leader.n"), F.least("n", "leader.n"))).groupBy(
         F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m")).agg(F.count("*").alias("overlap"))
