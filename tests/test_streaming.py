@@ -2,12 +2,15 @@
 or repeats from their checkpoint."""
 
 import os
+from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from wardflow.jobs.study import study_for
 from wardflow.plans import features as FT
-from wardflow.sources.schemas import LABEVENTS
+from wardflow.presets import AKI
+from wardflow.sources.schemas import LABEVENTS, SCHEMAS
 from wardflow.streaming import jobs as SJ
 
 
@@ -45,3 +48,29 @@ def test_alerts_are_the_positive_stays(spark, data_dir):
     cohort = SJ.stream_cohort_entry(spark, root)
     want = s.cohort.drop("baseline_scr")
     assert cohort.exceptAll(want).count() == 0 and want.exceptAll(cohort).count() == 0
+
+
+# ---- tables of many small files (rows made up for the tests) ------------------------
+
+DAY = datetime(2150, 1, 1)
+STAY = "stay_id long, subject_id long, intime timestamp_ntz, baseline_scr double"
+
+
+def many_files(spark, root, name, rows, files=12):
+    """Write rows given as dicts, dealt to so many part files."""
+    fields = SCHEMAS[name]
+    full = [tuple(r.get(f.name) for f in fields) for r in rows]
+    spark.createDataFrame(full, fields).repartition(files).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+
+def batches(ckpt):
+    return len([x for x in os.listdir(f"{ckpt}/commits") if x.isdigit()])
+
+
+def test_creatinine_alerts_take_many_files_at_once(spark, tmp_dir):
+    many_files(spark, tmp_dir, "labevents", [
+        {"labevent_id": i, "subject_id": i % 8, "itemid": 50912, "charttime": DAY + timedelta(hours=1 + i // 8), "valuenum": 1.0 + (i // 8) * (i % 8 == 3)} for i in range(24)])
+    stays = spark.createDataFrame([(100 + i, i, DAY, 1.0) for i in range(8)], STAY)
+    SJ.run_creatinine_alerts(spark, tmp_dir, stays, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    assert [r["stay_id"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()] == [103]
+    assert batches(f"{tmp_dir}/ckpt") == 1
