@@ -74,3 +74,13 @@ def test_creatinine_alerts_take_many_files_at_once(spark, tmp_dir):
     SJ.run_creatinine_alerts(spark, tmp_dir, stays, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
     assert [r["stay_id"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()] == [103]
     assert batches(f"{tmp_dir}/ckpt") == 1
+
+
+def test_urine_stream_takes_many_files_at_once(spark, tmp_dir):
+    rows = [{"stay_id": i % 3, "charttime": DAY + timedelta(minutes=i), "itemid": 226559, "value": float(i)} for i in range(24)]
+    many_files(spark, tmp_dir, "outputevents", rows + rows[:5])
+    stays = spark.createDataFrame([(i, i, DAY, 1.0) for i in range(3)], STAY)
+    SJ.run_first_day_urine(spark, tmp_dir, stays, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    found = {r["stay_id"]: r["urineoutput_24hr"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    assert found == {i: float(sum(range(i, 24, 3))) for i in range(3)}
+    assert batches(f"{tmp_dir}/ckpt") == 1
