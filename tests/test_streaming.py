@@ -84,3 +84,12 @@ def test_urine_stream_takes_many_files_at_once(spark, tmp_dir):
     found = {r["stay_id"]: r["urineoutput_24hr"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
     assert found == {i: float(sum(range(i, 24, 3))) for i in range(3)}
     assert batches(f"{tmp_dir}/ckpt") == 1
+
+
+def test_vitals_stream_takes_many_files_at_once(spark, tmp_dir):
+    name, item = AKI.vitals[0]
+    many_files(spark, tmp_dir, "chartevents", [{"stay_id": i % 3, "charttime": DAY + timedelta(minutes=i), "itemid": item, "valuenum": float(i)} for i in range(24)])
+    stays = spark.createDataFrame([(i, i, DAY, 1.0) for i in range(3)], STAY)
+    SJ.run_first_day_vitals(spark, tmp_dir, stays, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    assert {r["stay_id"]: r[name] for r in spark.read.parquet(f"{tmp_dir}/out").collect()} == {i: i + 10.5 for i in range(3)}
+    assert batches(f"{tmp_dir}/ckpt") == 1
