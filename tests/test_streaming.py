@@ -93,3 +93,18 @@ def test_vitals_stream_takes_many_files_at_once(spark, tmp_dir):
     SJ.run_first_day_vitals(spark, tmp_dir, stays, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
     assert {r["stay_id"]: r[name] for r in spark.read.parquet(f"{tmp_dir}/out").collect()} == {i: i + 10.5 for i in range(3)}
     assert batches(f"{tmp_dir}/ckpt") == 1
+
+
+def test_lab_stream_keeps_its_state_in_files(spark, tmp_dir):
+    """New files after a restart count once, and the session's own settings stay as they were."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    rows = [{"labevent_id": i, "subject_id": i % 5, "itemid": 50912, "charttime": DAY, "valuenum": 1.0} for i in range(24)]
+    many_files(spark, tmp_dir, "labevents", rows[:20])
+    SJ.run_lab_results(spark, tmp_dir, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    many_files(spark, tmp_dir, "labevents", rows[10:], 3)
+    SJ.run_lab_results(spark, tmp_dir, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    assert sorted(r["labevent_id"] for r in spark.read.schema(LABEVENTS).parquet(f"{tmp_dir}/out").collect()) == list(range(24))
+    assert batches(f"{tmp_dir}/ckpt") == 2
+    assert list(Path(tmp_dir, "ckpt", "state").rglob("*.zip")) or list(Path(tmp_dir, "ckpt", "state").rglob("*.changelog"))
+    assert spark.conf.get(provider, None) == before

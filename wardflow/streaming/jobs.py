@@ -31,7 +31,7 @@ def run_lab_results(spark: SparkSession, root: str, out: str, checkpoint: str) -
     watermark: late rows are kept whatever their delay; the streaming
     de-duplication state remembers every id seen."""
     src = table_stream(spark, root, "labevents").dropDuplicates(["labevent_id"])
-    run_available(src.writeStream.format("parquet").option("path", out).outputMode("append"),
+    run_available(spark, src.writeStream.format("parquet").option("path", out).outputMode("append"),
                   checkpoint)
 
 
@@ -62,7 +62,7 @@ def run_first_day_vitals(spark, root, stays: DataFrame, out: str, checkpoint: st
     agg = rows.groupBy("stay_id").agg(*[
         F.avg(F.when(F.col("itemid") == item, F.col("valuenum"))).alias(name)
         for name, item in study.vitals])
-    run_available(agg.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
+    run_available(spark, agg.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
                   checkpoint)
 
 
@@ -82,7 +82,7 @@ def run_first_day_urine(spark, root, stays: DataFrame, out: str, checkpoint: str
                         study: AkiStudy = AKI) -> None:
     rows = _first_day_stream(spark, root, "outputevents", stays, study)
     agg = rows.groupBy("stay_id").agg(F.sum("value").alias(study.urine_column))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
+    run_available(spark, agg.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
                   checkpoint)
 
 
@@ -116,7 +116,7 @@ def run_cohort_entry(spark, root, out: str, checkpoint: str, study: AkiStudy = A
         "intime", "stay_id", "hadm_id", "outtime", "admission_age")).alias("_f"))
     out_rows = first.select("subject_id", "_f.hadm_id", "_f.stay_id", "_f.intime", "_f.outtime",
                             "_f.admission_age")
-    run_available(out_rows.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
+    run_available(spark, out_rows.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
                   checkpoint)
 
 
@@ -202,7 +202,7 @@ def run_creatinine_alerts(spark, root, cohort: DataFrame, out: str, checkpoint:
                     micros("charttime").alias("ts_us"), micros("intime").alias("intime_us")))
     alerts = meas.groupBy("stay_id").applyInPandasWithState(
         _alert_fn(study), ALERT_OUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(alerts.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
+    run_available(spark, alerts.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out)),
                   checkpoint)
 
 
