@@ -108,3 +108,13 @@ def test_lab_stream_keeps_its_state_in_files(spark, tmp_dir):
     assert batches(f"{tmp_dir}/ckpt") == 2
     assert list(Path(tmp_dir, "ckpt", "state").rglob("*.zip")) or list(Path(tmp_dir, "ckpt", "state").rglob("*.changelog"))
     assert spark.conf.get(provider, None) == before
+
+
+def test_cohort_entry_takes_many_files_at_once(spark, tmp_dir):
+    spark.createDataFrame([(i, "F", 60, 2150, None) for i in range(6)], SCHEMAS["patients"]).write.parquet(f"{tmp_dir}/patients.parquet")
+    spark.createDataFrame([(i, i, 1, "5770", 9) for i in range(6)], SCHEMAS["diagnoses_icd"]).write.parquet(f"{tmp_dir}/diagnoses_icd.parquet")
+    many_files(spark, tmp_dir, "icustays", [
+        {"stay_id": i, "subject_id": i % 6, "hadm_id": i % 6, "intime": DAY + timedelta(days=9 - i // 6), "outtime": DAY + timedelta(days=30)} for i in range(24)])
+    SJ.run_cohort_entry(spark, tmp_dir, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    assert sorted(r["stay_id"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == list(range(18, 24))
+    assert batches(f"{tmp_dir}/ckpt") == 1
