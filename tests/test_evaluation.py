@@ -6,8 +6,8 @@ import itertools
 import numpy as np
 import pytest
 
-from wardflow.plans.evaluation import (_score_bucket, best_model, classification_metrics,
-                                       confusion_counts, leaderboard, roc_auc, roc_curve_points)
+from wardflow.plans.evaluation import (best_model, classification_metrics, confusion_counts, leaderboard,
+                                       roc_auc, roc_curve_points, score_bucket)
 
 # Published hold-out results: (tp, fn, tn, fp) and
 # (sensitivity, specificity, ppv, npv, accuracy), one row per model.
@@ -65,7 +65,7 @@ def test_crowded_scores_spread_over_ordered_buckets(spark):
     rng = np.random.default_rng(8)
     tiny = 10.0 ** rng.uniform(-12, -1, 4000)
     scores = np.sort(np.concatenate([tiny, 1 - tiny, rng.random(2000), [0.0, 1.0, 0.5]]))
-    df = spark.createDataFrame([(float(x),) for x in scores], "score double").withColumn("bucket", _score_bucket("score"))
+    df = spark.createDataFrame([(float(x),) for x in scores], "score double").withColumn("bucket", score_bucket("score"))
     buckets = [r["bucket"] for r in df.orderBy("score").collect()]
     assert buckets == sorted(buckets)
     assert max(np.unique(buckets, return_counts=True)[1]) < len(scores) / 100
