@@ -1,13 +1,15 @@
 """Batches merged into stored tables give what a full build gives, and a repeated batch changes nothing."""
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from wardflow.functions import exact_mean, exact_sum
 from wardflow.jobs import incremental
 from wardflow.plans import cohort_sql
-from wardflow.plans.incremental import COHORT_TABLES, FEATURE_TABLES, IncrementalStudy
+from wardflow.plans.incremental import COHORT_TABLES, FEATURE_TABLES, IncrementalStudy, KeyedTable
+from wardflow.sources.schemas import SCHEMAS
 from wardflow.testing import duckdb_views, frames_equal
 
 NONE = {"upserts": 0, "deletes": 0}
@@ -48,3 +50,20 @@ def test_sums_do_not_depend_on_order(spark):
     assert abs(total - sum(x for x in values if x and x != 1e17)) < 1e-6 and mean == total / 240
     assert abs(rows.agg(exact_sum(F.col("x"))).first()[0] - 4e18) < 1e10
     assert tuple(rows.filter("x is null").agg(exact_sum(F.col("x")), exact_mean(F.col("x"))).first()) == (None, None)
+
+
+def test_merge_starts_from_files(spark, tmp_dir, monkeypatch):
+    """What a merge compares is read from files: its plan does not hold the steps before. Rows made up for the test."""
+    plans = []
+    merge = KeyedTable.merge
+
+    def watched(self, fresh, scope, scope_col):
+        plans.append(fresh._jdf.queryExecution().toString())
+        return merge(self, fresh, scope, scope_col)
+
+    monkeypatch.setattr(KeyedTable, "merge", watched)
+    day = datetime(2150, 1, 1)
+    rows = {"diagnoses_icd": [(1, 1, 1, "5770", 9)], "icustays": [(1, 1, 1, "MICU", "MICU", day, day + timedelta(days=3), 3.0)], "patients": [(1, "F", 60, 2150, None)], "labevents": []}
+    batch = {name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in COHORT_TABLES}
+    assert IncrementalStudy(spark, tmp_dir).apply_cohort_batch(batch) == {"upserts": 1, "deletes": 0}
+    assert len(plans[0]) < 5_000 and "Join" not in plans[0]

@@ -21,6 +21,7 @@ from wardflow.plans import cohort as C
 from wardflow.plans import features as FT
 from wardflow.plans import outcome as O
 from wardflow.presets import AKI, AkiStudy
+from wardflow.session import work_dir
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.tables import read_if_written
 
@@ -116,30 +117,26 @@ class IncrementalStudy:
         self.path = path
         self._cohort = None
         self._features = None
-        self._held: list = []
 
-    def _hold(self, df: DataFrame) -> DataFrame:
-        """Keep a frame that a merge uses several times, until ``_release``."""
-        self._held.append(df.persist())
-        return df
-
-    def _release(self, counts: dict) -> dict:
-        while self._held:
-            self._held.pop().unpersist()
-        return counts
-
-    def _labelled(self, who: DataFrame) -> DataFrame:
-        t = {n: self._hold(self.inputs.table(n, who)) for n in COHORT_TABLES}
-        cohort = self._hold(C.build_cohort(t["icustays"], t["patients"], t["diagnoses_icd"],
-                                           t["labevents"], self.study))
-        return O.label_outcome(cohort, t["labevents"], self.study)
-
-    def _features_for(self, who: DataFrame) -> DataFrame:
-        lab = self._hold(self._labelled(who))
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        """A frame that a merge uses several times, computed once and read from files. Later plans
+        then start at the files; they do not hold all the steps before, once for each use."""
+        path = work_dir(self.spark, f"merge-{name}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _labelled(self, who: DataFrame, keep=lambda df, name: df) -> DataFrame:
+        t = {n: self.inputs.table(n, who) for n in COHORT_TABLES}
+        cohort = keep(C.build_cohort(t["icustays"], t["patients"], t["diagnoses_icd"],
+                                     t["labevents"], self.study), "cohort")
+        return keep(O.label_outcome(cohort, t["labevents"], self.study), "labelled")
+
+    def _features_for(self, who: DataFrame, keep=lambda df, name: df) -> DataFrame:
+        lab = self._labelled(who, keep)
         t = {n: self.inputs.table(n, who) for n in FEATURE_TABLES}
         # admissions are keyed by hadm_id; restrict through their subject_id
-        return FT.build_feature_table(lab, t["patients"], t["admissions"], t["diagnoses_icd"],
-                                      t["labevents"], t["chartevents"], t["outputevents"], self.study)
+        return keep(FT.build_feature_table(lab, t["patients"], t["admissions"], t["diagnoses_icd"],
+                                           t["labevents"], t["chartevents"], t["outputevents"], self.study), "features")
 
     def cohort_table(self) -> KeyedTable:
         if self._cohort is None:
@@ -157,11 +154,11 @@ class IncrementalStudy:
     def apply_cohort_batch(self, batch: dict) -> dict:
         """Merge one batch into the labelled cohort; returns change counts."""
         self.inputs.add(batch)
-        who = self._hold(touched_patients(batch))
-        return self._release(self.cohort_table().merge(self._hold(self._labelled(who)), who, "subject_id"))
+        who = self._written(touched_patients(batch), "patients")
+        return self.cohort_table().merge(self._labelled(who, self._written), who, "subject_id")
 
     def apply_feature_batch(self, batch: dict) -> dict:
         """Merge one batch into the feature table; returns change counts."""
         self.inputs.add(batch)
-        who = self._hold(touched_patients(batch))
-        return self._release(self.feature_table().merge(self._hold(self._features_for(who)), who, "subject_id"))
+        who = self._written(touched_patients(batch), "patients")
+        return self.feature_table().merge(self._features_for(who, self._written), who, "subject_id")
