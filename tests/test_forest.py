@@ -3,6 +3,7 @@
 import numpy as np
 
 from wardflow.models.forest import NODE, fit_forest, grow_tree, leaf_shares
+from wardflow.operators.joins import right_sized
 
 
 def test_tree_separates_different_rows():
@@ -35,3 +36,7 @@ def test_forest_does_not_depend_on_partitions(spark):
         found.append({r["stay_id"]: r["score"] for r in forest.scores(data.filter("stay_id >= 400"), "stay_id").collect()})
     assert found[0] == found[1] and sorted(found[0]) == list(range(400, 600))
     assert np.mean([(score > 0.5) == (x[i, 2] > 0) for i, score in found[0].items()]) > 0.9
+
+
+def test_rows_of_iterative_fits_are_spread(spark):
+    assert right_sized(spark.range(0, 90_000, 1, 40), 90_000).rdd.getNumPartitions() == 9
