@@ -120,3 +120,16 @@ def test_duplicates_equal_brute_force(spark):
     wanted = [(i, int(close[i].sum()), int(label[i]), bool(label[i] == i)) for i in range(len(data))] + [(500, 0, 500, True), (501, 0, 501, True)]
     rows = [(i, x.tolist(), "x", "y") for i, x in enumerate(data)] + [(500, None, "x", "y"), (501, [0.0] * 16, "x", "y")]
     assert sorted(map(tuple, vector_dedup.near_duplicates(vectors(spark, rows)).collect())) == wanted
+
+
+def test_constant_text_on_pages_without_a_common_template(spark):
+    """200 made-up pages of one host, no two built alike: the notice that all share is still no part of an article."""
+    tags = "section div blockquote pre ul ol dl table figure details fieldset address center dir listing hgroup".split()
+
+    def page(i):
+        blocks = "".join(f"<{tag}>part {i} {k} of a long enough text</{tag}>" for k, tag in enumerate(tags[2 * k + (i >> k & 1)] for k in range(8)))
+        return f"<html><body><article><p>Read our terms.</p>{blocks}</article></body></html>"
+
+    rows = spark.createDataFrame([(i, f"https://made.example/{i}", page(i)) for i in range(200)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extraction.extract_main_text(rows).collect()}
+    assert found == {i: "\n".join(f"part {i} {k} of a long enough text" for k in range(8)) for i in range(200)}

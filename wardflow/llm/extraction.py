@@ -15,8 +15,8 @@ Only text that at least ``CONSTANT`` per cent of a host's different pages share
 constant; it is counted over all of them, and hosts with fewer than ``LEAST_PAGES`` have none.
 Headings are never template. If constant text makes up a quarter of an article or more, the pages
 are copies of each other, and the article stays whole. A stream that less than one in a hundred
-pages of its host have is no template of its own. A page that the wrapper does not accept is
-read by its tags alone.
+pages of its host have is no template of its own. On a page that the wrapper does not accept,
+the host's constant texts are left out wherever they stand.
 
 Defined results: a NULL or empty page has an empty text; a NULL URL belongs to the host '';
 pages without an article or main element are read whole but for the parts named above; an
@@ -31,7 +31,7 @@ import html as entities
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
@@ -303,15 +303,19 @@ def infer_wrapper(shapes: list[list]) -> list:
     return wrapper
 
 
-def main_text(page: str | None, wrapper: Wrapper | None) -> tuple[str, bool]:
-    """The main text, and whether the wrapper matched."""
+def main_text(page: str | None, wrapper: Wrapper | None, known: Collection[str] = ()) -> tuple[str, bool]:
+    """The main text, and whether the wrapper matched; ``known`` has the host's constant texts for pages that it does not."""
     outline = page_outline(page or "")
-    constant = wrapper.constants(with_texts(outline)) if wrapper else None
+    kinds = with_texts(outline)
+    constant = wrapper.constants(kinds) if wrapper else None
+    matched = constant is not None
+    if not matched and known:
+        constant = {at for at, kind in enumerate(kinds) if kind in known}
     if constant:
         left_out = sum(len(text) for at, text, _ in outline.texts if at in constant)
         if 4 * left_out >= sum(len(text) for _, text, _ in outline.texts):
-            return "\n".join(text for _, text, _ in outline.texts), True
-    return "\n".join(text for at, text, _ in outline.texts if not constant or at not in constant), constant is not None
+            return "\n".join(text for _, text, _ in outline.texts), matched
+    return "\n".join(text for at, text, _ in outline.texts if not constant or at not in constant), matched
 
 
 def _tuples(items):
@@ -329,7 +333,7 @@ def stream_shape(kinds: pa.Array, constant: pa.Array) -> pa.Array:
 
 
 def host_wrappers(hosted: DataFrame) -> DataFrame:
-    """of (a host) and wrapper (as JSON) from the columns host and html."""
+    """of (a host), wrapper (as JSON) and constant (its constant texts) from the columns host and html; hosts may lack either."""
     def outlines(batches):
         for batch in batches:
             streams = [with_texts(page_outline(page)) for page in batch.column(1).to_pylist()]
@@ -350,7 +354,8 @@ def host_wrappers(hosted: DataFrame) -> DataFrame:
         wrapper = infer_wrapper([_tuples(json.loads(x)) for x in rows["shape"].to_pylist()])
         return pa.table({"of": rows["host"][:1], "wrapper": pa.array([json.dumps(wrapper)])})
 
-    return staged(templates.select("host", "shape", "count").groupBy("host").applyInArrow(infer, "of string, wrapper string"), "wrappers")
+    wrappers = templates.select("host", "shape", "count").groupBy("host").applyInArrow(infer, "of string, wrapper string")
+    return staged(wrappers.join(constant, "of", "full"), "wrappers")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -362,16 +367,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         known: dict[str, Wrapper | None] = {None: None}
         for batch in batches:
             texts = []
-            for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for page, wrapper, constant in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
                 if wrapper not in known:
                     if len(known) > 2_000:
                         known = {None: None}
                     known[wrapper] = Wrapper(_tuples(json.loads(wrapper)))
-                texts.append(main_text(page, known[wrapper]))
+                texts.append(main_text(page, known[wrapper], constant or ()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([x for x, _ in texts], pa.string()), pa.array([x for _, x in texts], pa.bool_())],
                                              names=["page_id", "url", "text", "matched"])
 
-    joined = hosted.join(host_wrappers(hosted), F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "wrapper")
+    joined = hosted.join(host_wrappers(hosted), F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "wrapper", "constant")
     return joined.mapInArrow(read, "page_id long, url string, text string, matched boolean")
 
 
