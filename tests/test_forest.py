@@ -1,7 +1,10 @@
 """Trees grown in tasks: pure leaves, the planted feature found, and the same forest however the rows arrive. Rows are made up."""
 
+import tracemalloc
+
 import numpy as np
 
+from wardflow.models import boosting
 from wardflow.models.forest import NODE, fit_forest, grow_tree, leaf_shares
 from wardflow.operators.joins import right_sized
 
@@ -40,3 +43,15 @@ def test_forest_does_not_depend_on_partitions(spark):
 
 def test_rows_of_iterative_fits_are_spread(spark):
     assert right_sized(spark.range(0, 90_000, 1, 40), 90_000).rdd.getNumPartitions() == 9
+
+
+def test_growing_a_booster_needs_little_beyond_its_rows():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, 200, (100_000, 20)).astype(np.uint8)
+    y = (bins[:, 4] > 120).astype(float)
+    tracemalloc.start()
+    tree, gains = next(boosting.grow_booster(bins, y, boosting.BoostParams(), 0.0))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (tree.feature[0], tree.threshold[0], gains.argmax()) == (4, 120, 4)
+    assert most < 10 * bins.nbytes
