@@ -45,6 +45,13 @@ def test_rows_of_iterative_fits_are_spread(spark):
     assert right_sized(spark.range(0, 90_000, 1, 40), 90_000).rdd.getNumPartitions() == 9
 
 
+def test_boosters_on_many_rows_grow_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_histogram_pass", None)  # a pass over all partitions for each level of each tree
+    rows = spark.range(60_000).selectExpr("int(id % 7 > 3) y", "double(id % 7) a", "double(id % 11) b")
+    model = boosting.fit_boosted(rows, ["a", "b"], "y", [boosting.BoostParams(n_trees=2, max_depth=2)])[0]
+    assert [(t.feature[0], t.threshold[0]) for t in model.trees] == [(0, 3), (0, 3)]
+
+
 def test_growing_a_booster_needs_little_beyond_its_rows():
     rng = np.random.default_rng(2)
     bins = rng.integers(0, 200, (100_000, 20)).astype(np.uint8)
