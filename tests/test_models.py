@@ -1,5 +1,7 @@
 """Classifiers on a planted signal, and small exact oracles."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -56,6 +58,20 @@ def test_models_find_planted_signal(planted):
         assert val == pytest.approx(sum(m[key] for m in members) / 3, abs=1e-12)
 
 
+def test_svm_fits_its_folds_side_by_side(planted, monkeypatch):
+    train, test, _, _ = planted
+    together, fit = threading.Barrier(3), M.RandomFeatureSvm._svc
+
+    def waiting(self, rows):
+        together.wait(timeout=60)  # fails unless all three fits have begun
+        return fit(self, rows)
+
+    monkeypatch.setattr(M.RandomFeatureSvm, "_svc", waiting)
+    folds = train.selectExpr("stay_id", "cast(stay_id % 2 as int) as fold")
+    scored = M.RandomFeatureSvm(FEATS, "aki_outcome", n_components=100).fit(train, folds).scores(test)
+    assert _auc(scored) > 0.8
+
+
 def test_knn_matches_brute_force(planted):
     train, test, X, y = planted
     got = {r["stay_id"]: r["score"] for r in
