@@ -4,6 +4,8 @@ import os
 import re
 import struct
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm import labels, mixing, quality, shingle_join, tokens, toxicity, wavelet
-from wardflow.llm.tables import staged
+from wardflow.llm.tables import staged, staged_within
 
 DOCS = "doc_id long, text string, source string, size string"
 ODD = ["", None, "   ", "It's  a\ttest\nÅngström é 12 <|endoftext|> x!!", "one two", "日本 語 ΑΣ", "a b c d e f g h " * 300, "a b c d e f g h " * 300]
@@ -99,6 +101,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == similar_groups(texts)
 
 
+def test_sets_with_many_common_shingles_meet_once(spark):
+    entries = [(c, s, 60, c, s) for s in (1, 2) for c in range(8)] + [(c, 3, 60, c - 5, 3) for c in range(5, 12)]
+    met = shingle_join.pairs_across(spark.createDataFrame(entries, "column long, set long, n long, place long, group long"))
+    assert sorted((r["a"], r["b"]) for r in met.collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
+def test_frequent_shingles_are_known_in_many_small_parts(spark):
+    texts = spark.createDataFrame([(f"{i} {i} {i} {i} {i} a passage of all texts",) for i in range(90)], "text string")
+    levels = shingle_join.column_levels(texts.repartition(30))
+    hashes, _ = shingle_join.shingle_sets(pa.array(["a passage of all texts"]))
+    assert levels[int(hashes[0]) >> (64 - shingle_join.SLOT_BITS)] >= 5
+
+
+def test_files_of_a_block_go_at_its_end(spark):
+    with staged_within(spark.range(5), "test-numbers") as numbers:
+        folder = Path(urlparse(numbers.inputFiles()[0]).path).parent
+        assert numbers.count() == 5 and folder.exists()
+        beside = staged(numbers, "test-numbers")
+    assert not folder.exists() and folder.parent.exists() and beside.count() == 5
+
+
 def labelled(spark, marked, plain, label):
     rng, rows = np.random.default_rng(5), []
     for i in range(1500):

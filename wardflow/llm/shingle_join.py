@@ -16,7 +16,8 @@ each shingle; its product with its own transpose has the sizes of all overlaps.
   it are compared with some other leaders.
 * Then, in columns where sets of different components still meet, the product is
   formed for the pairs of different components whose sizes and places in the column
-  still allow enough overlap, so no link between them is lost.
+  still allow enough overlap, so no link between them is lost. A pair is not formed
+  again in a column that follows another one of the same two sets.
 
 Texts with equal sets are one row of the matrix throughout. Words are split at ASCII
 white space, and A to Z count as lower case. Shingles are held as 64-bit hashes.
@@ -36,15 +37,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.llm.components import connected_components, drawn_together
-from wardflow.llm.tables import read_input, staged
+from wardflow.llm.tables import read_input, staged, staged_within
 from wardflow.llm.tokens import blocks
 
 WORDS, PERCENT = 5, 75
 SLOT_BITS = 22
 #: Rounds of comparing sets with leaders of other groups, and partners of a set in each, before all other pairs.
 LEADER_ROUNDS, PARTNERS = 2, 4
-#: Counts below this within a block of texts are left out of the hashed counts.
-LEAST_COUNT = 8
+#: Last columns of a set that tell whether a pair has met before.
+EARLIER = 2
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,6 +82,13 @@ def shingle_sets(texts: pa.Array, levels: np.ndarray | None = None) -> tuple[np.
     return hashes, np.searchsorted(text, np.arange(len(lengths) + 1))
 
 
+def least_count(shingles: int) -> int:
+    """Counts below this are left out of the hashed counts of a block with so many shingles: most are of one shingle or chance.
+
+    It falls with the block, so that what is frequent over all texts is also seen where they lie in many small parts."""
+    return 2 + (shingles >> (SLOT_BITS - 3))
+
+
 def column_levels(texts: DataFrame) -> np.ndarray:
     """For each slot of shingle hashes, the binary logarithm of its count over all texts; 0 for rare ones."""
     def run(batches):
@@ -88,7 +96,7 @@ def column_levels(texts: DataFrame) -> np.ndarray:
             for part in blocks(batch.column(0)):
                 hashes, _ = shingle_sets(part)
                 counts = np.bincount((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
-                slots = np.flatnonzero(counts >= LEAST_COUNT)
+                slots = np.flatnonzero(counts >= least_count(len(hashes)))
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
 
     found = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.log2(F.sum("n")).cast("int").alias("level")).toPandas()
@@ -210,7 +218,7 @@ def whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 keep = np.unique(names, return_index=True)[1]
                 yield pa.RecordBatch.from_arrays([pa.array(names[keep]), pa.array([hashes[starts[i]:starts[i + 1]].tobytes() for i in keep], pa.binary())], names=["set", "all"])
 
-    return staged(texts.select("text", slot("doc_id")).mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all")), "shingle-sets")
+    return texts.select("text", slot("doc_id")).mapInArrow(run, "set long, all binary").groupBy("set").agg(F.first("all").alias("all"))
 
 
 def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -224,8 +232,8 @@ def linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame
     possible = staged(with_both(pairs, sketches, "sketch").filter(
         may_link(F.col("n"), F.col("m"), most_shared("left", "right"))).select("a", "b", "n", "m"), "possible-links")
     wanted = possible.select(F.col("a").alias("wanted")).unionAll(possible.select("b")).distinct()
-    sets = whole_sets(texts, sketches.join(wanted, F.col("set") == F.col("wanted"), "left_semi"))
-    return with_both(possible, sets, "all").filter(may_link(F.col("n"), F.col("m"), overlap("left", "right"))).select("a", "b")
+    with staged_within(whole_sets(texts, sketches.join(wanted, F.col("set") == F.col("wanted"), "left_semi")), "shingle-sets") as sets:
+        return staged(with_both(possible, sets, "all").filter(may_link(F.col("n"), F.col("m"), overlap("left", "right"))).select("a", "b"), "links-found")
 
 
 def grouped(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -249,28 +257,37 @@ def other_leaders(entries: DataFrame, number: int) -> DataFrame:
     return pairs.withColumn("at", F.row_number().over(best)).filter(F.col("at") <= PARTNERS).select("a", "b", "n", "m")
 
 
+def pairs_across(entries: DataFrame) -> DataFrame:
+    """All pairs (a, b, n, m) of sets of different groups that may link, formed where they first meet; a few come twice.
+
+    If the last columns of both sets before this one have one in common, they have met there."""
+    before = Window.partitionBy("set").orderBy("place").rowsBetween(-EARLIER, -1)
+    entries = entries.withColumn("earlier", F.collect_list("column").over(before))
+    left = entries.select("column", F.col("set").alias("a"), "n", F.col("place").alias("left"), F.col("group").alias("g"), F.col("earlier").alias("met"))
+    right = entries.select(F.col("column").alias("c"), F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("right"), F.col("group").alias("h"), "earlier")
+    across = left.join(right, (F.col("column") == F.col("c")) & (F.col("a") < F.col("b")) & (F.col("g") != F.col("h")) & could_be_first(
+        F.col("n"), F.col("m"), F.col("left"), F.col("right")) & ~F.arrays_overlap("met", "earlier"))
+    return across.select("a", "b", "n", "m")
+
+
 def near_duplicate_groups(texts: DataFrame) -> DataFrame:
     """Per row of ``texts`` (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id of its group."""
     levels = texts.sparkSession.sparkContext.broadcast(column_levels(texts))
-    rows = staged(set_rows(texts, levels), "shingle-heads")
-    heads = rows.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("head").alias("head"))
-    entries = staged(shared_entries(heads), "shared-shingles")
-    sketches = staged(rows.filter("n > 0").groupBy("set").agg(F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc")), "sketches")
+    with staged_within(set_rows(texts, levels), "shingle-heads") as whole:
+        heads = whole.filter("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("head").alias("head"))
+        entries = staged(shared_entries(heads), "shared-shingles")
+        sketches = staged(whole.filter("n > 0").groupBy("set").agg(F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc")), "sketches")
+        rows = staged(whole.select("doc_id", "n", "set"), "set-names")
 
     with_leader = entries.filter("set <> leader.set").filter(may_link(F.col("n"), F.col("leader.n"), F.least("n", "leader.n"))).groupBy(
         F.col("leader.set").alias("a"), F.col("set").alias("b"), F.col("leader.n").alias("n"), F.col("n").alias("m")).agg(F.count("*").alias("overlap"))
     nearest = with_leader.groupBy("b").agg(F.max_by(F.struct("a", "n", "m"), F.struct("overlap", "a")).alias("x"))
-    links = drawn_together(staged(linked(nearest.select("x.a", "b", "x.n", "x.m"), texts, sketches), "leader-links"))
+    links = drawn_together(linked(nearest.select("x.a", "b", "x.n", "x.m"), texts, sketches))
     still_open = grouped(entries, links)
     for number in range(LEADER_ROUNDS):
-        links = drawn_together(links.unionAll(staged(linked(other_leaders(still_open, number), texts, sketches), "leader-links")))
+        links = drawn_together(links.unionAll(linked(other_leaders(still_open, number), texts, sketches)))
         still_open = grouped(still_open, links)
-
-    left = still_open.select("column", F.col("set").alias("a"), F.col("n"), F.col("place").alias("left"), F.col("group").alias("g"))
-    right = still_open.select(F.col("column").alias("c"), F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("right"), F.col("group").alias("h"))
-    across = left.join(right, (F.col("column") == F.col("c")) & (F.col("a") < F.col("b")) & (F.col("g") != F.col("h")) & could_be_first(
-        F.col("n"), F.col("m"), F.col("left"), F.col("right")))
-    groups = connected_components(links.unionAll(linked(across.select("a", "b", "n", "m").distinct(), texts, sketches)))
+    groups = connected_components(links.unionAll(linked(pairs_across(still_open).distinct(), texts, sketches)))
 
     named = rows.join(groups, F.col("set") == F.col("node"), "left").select("doc_id", "n", F.coalesce("component", "set").alias("group"))
     least = named.filter("n > 0").groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("first"))
