@@ -148,6 +148,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.97 and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_counts_of_letters_go_before_texts_are_scored(spark, monkeypatch):
+    left, score = [], toxicity.text_evidence
+
+    def scored(written, ratios):
+        folder = Path(urlparse(ratios.inputFiles()[0]).path).parent
+        left.extend(x.name.rsplit("-", 1)[0] for x in (folder, *folder.parent.glob("letter-counts-*")))
+        return score(written, ratios)
+
+    monkeypatch.setattr(toxicity, "text_evidence", scored)
+    assert toxicity_of(*labelled(spark, lambda words, rng: " ".join(words + ["grobian"]), " ".join, "toxic"))
+    assert left == ["letter-ratios"]
+
+
 def letter_ratios(spark, texts):
     docs = spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "doc_id long, text string, label int").persist()
     written = staged(toxicity.word_blocks(docs), "test-words")

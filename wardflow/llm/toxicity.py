@@ -13,8 +13,8 @@ a logistic curve fitted on texts that the models did not see.
 
 Texts are read once and written as blocks of their distinct words, a fraction of their
 size. Labels join the documents' places in these blocks, not the texts. All labelled training
-texts are counted, in Spark, and the counts of every n-gram stay in a written table. Texts are
-scored by a join of its ratios, and of what each history leaves to n-grams that never followed
+texts are counted, in Spark, and the counts of every n-gram lie in a written table until the
+ratios are known. Texts are scored by a join of its ratios, and of what each history leaves to n-grams that never followed
 it, with the distinct n-grams of each block. Nothing that grows with the corpus is held by one
 process.
 
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.labels import fit_logistic, fold, known_labels, sampled
-from wardflow.llm.tables import read_input, staged
+from wardflow.llm.tables import read_input, staged, staged_within
 from wardflow.llm.tokens import BLOCK_BYTES, blocks
 
 HISTORY = 5
@@ -277,8 +277,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_folds: int = 5,
     if len({label for _, label in counted}) < 2:
         return docs.select(text_id("text").alias("id")).distinct().withColumn("score", F.lit(0.0))
     fitted = len(counted) == 4
-    counts = staged(count_letters(written, labelled.filter(~for_curve) if fitted else labelled), "letter-counts")
-    evidence = text_evidence(written, staged(log_ratios(counts), "letter-ratios"))  # written, so that the joins before it free their disk
+    with staged_within(count_letters(written, labelled.filter(~for_curve) if fitted else labelled), "letter-counts") as counts:
+        ratios = staged(log_ratios(counts), "letter-ratios")  # so that the counts and the joins before it free their disk
+    evidence = text_evidence(written, ratios)
     n = F.greatest("words", F.lit(1))
     if not fitted:
         return evidence.select("id", (1 / (1 + F.exp(-F.col("total") / n))).alias("score"))
